@@ -1,8 +1,7 @@
 """Data-quality rules for normalized bars, and the reports built from them."""
 
 from collections.abc import Callable, Mapping
-from functools import reduce
-from operator import and_, ge, gt, le
+from operator import ge, gt, le
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame

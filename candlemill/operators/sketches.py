@@ -76,7 +76,8 @@ def heavy_tickers(bars: DataFrame, min_share: float = 0.001) -> DataFrame:
             F.call_function("approx_top_k_accumulate", F.col("ticker"), counters).alias("sketch"),
         )
     )
-    merged = partial.agg(
+    # Spark cannot combine an empty set of sketches, which an ungrouped aggregate would ask of it.
+    merged = partial.groupBy(F.lit("all")).agg(
         F.sum("n_rows").alias("total_rows"),
         F.call_function("approx_top_k_combine", F.col("sketch"), counters).alias("sketch"),
     )

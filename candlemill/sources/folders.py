@@ -7,14 +7,12 @@ from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from candlemill.errors import FolderConflictError, IncompleteFolderError
+
 SUCCESS_FLAG = "_SUCCESS"
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
-class IncompleteFolderError(RuntimeError):
-    """The folder is missing, or the job that was writing it did not finish."""
-
-
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
@@ -67,7 +65,7 @@ def require_apart(spark: SparkSession, *paths: str) -> None:
         file_system, location = _locate(spark, path)
         name = file_system.makeQualified(location).toString().rstrip("/") + "/"
         if any(name.startswith(other) or other.startswith(name) for other in seen):
-            raise ValueError(f"these folders must not overlap: {', '.join(paths)}")
+            raise FolderConflictError(f"these folders must not overlap: {', '.join(paths)}")
         seen.append(name)
 
 

@@ -6,6 +6,7 @@ replaced together with the plain one, while the files keep every ticker as it wa
 
 from pyspark.sql import DataFrame, SparkSession
 
+from candlemill.errors import FolderConflictError, IncompleteFolderError
 from candlemill.functions.text import tidy_ticker
 from candlemill.schemas import RAW_BARS
 from candlemill.sources import folders
@@ -25,7 +26,7 @@ def replace_tickers(bars: DataFrame, path: str) -> None:
     """Replace the tickers that occur in ``bars``; the files of all others stay untouched."""
     spark = bars.sparkSession
     if folders.exists(spark, f"{path}/{_STREAM_LOG}"):
-        raise ValueError(f"{path} is written by a stream, whose readers would miss a batch landing")
+        raise FolderConflictError(f"{path} belongs to a stream, whose log would hide these files")
     with folders.flag_until_done(spark, f"{path}/{_IN_PROGRESS}"):
         (
             by_ticker_folder(bars)
@@ -39,7 +40,7 @@ def replace_tickers(bars: DataFrame, path: str) -> None:
 def require_landed(spark: SparkSession, path: str) -> None:
     """Refuse a folder whose last landing was stopped, as it may mix two downloads."""
     if folders.exists(spark, f"{path}/{_IN_PROGRESS}"):
-        raise folders.IncompleteFolderError(f"the landing into {path} did not finish; run it again")
+        raise IncompleteFolderError(f"the landing into {path} did not finish; run it again")
 
 
 def read_landing(spark: SparkSession, path: str) -> DataFrame:
