@@ -7,19 +7,15 @@ from pyspark.sql import functions as F
 TIE_NUDGE = 1e-9
 
 
-def round_half_up(value: Column, decimals: int, nudge: float = TIE_NUDGE) -> Column:
-    """``round(value + nudge, decimals)``.
+def round_half_up(name: str, decimals: int, nudge: float = TIE_NUDGE) -> Column:
+    """``round(value + nudge, decimals)`` of a named column, never giving a negative zero.
 
-    Spark rounds doubles through a decimal string, which is slow. Floating-point rounding gives
-    the same double unless the value is within its own error of a tie, so only those go that way.
+    Spark rounds doubles through decimal strings in order to recognise ties, which is slow. Once
+    the nudge has moved values off the ties, floating-point rounding gives the same result.
     """
-    value = value + nudge
-    scale = 10.0**decimals
-    scaled = value * scale
-    nearest = F.rint(scaled)
-    clear_of_tie = F.abs(scaled - nearest) + F.abs(scaled) * 1e-15 < 0.5
-    without_negative_zero = nearest / scale + 0.0
-    return F.when(clear_of_tie, without_negative_zero).otherwise(F.round(value, decimals))
+    if not nudge:
+        return F.round(name, decimals)
+    return F.expr(f"rint(({name} + {nudge}D) * 1e{decimals}) / 1e{decimals} + 0D")
 
 
 def log_ratio(numerator: Column | str, denominator: Column | str) -> Column:

@@ -4,12 +4,23 @@ Use them on deduplicated bars only. A series then has at most one row per calend
 size is bounded by the calendar however many raw rows the ticker had.
 """
 
-from pyspark.sql import Column, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from candlemill.functions.numeric import log_ratio
 
 
+def spread_series(bars: DataFrame) -> DataFrame:
+    """Partition by ticker into the session's full number of shuffle partitions.
+
+    Adaptive execution merges partitions by their bytes. That leaves cores idle in steps whose
+    cost lies elsewhere, such as rolling windows or writing a file per ticker.
+    """
+    settings = bars.sparkSession.conf
+    initial = settings.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return bars.repartition(int(initial or settings.get("spark.sql.shuffle.partitions")), "ticker")
+
+
 def whole_series() -> WindowSpec:
     """All bars of the ticker."""
     return Window.partitionBy("ticker")

@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candlemill.functions.numeric import TIE_NUDGE, log_ratio, round_half_up
-from candlemill.functions.series import previous, trailing
+from candlemill.functions.rolling import Rolling
+from candlemill.functions.series import previous, spread_series
 from candlemill.settings import BARS_PER_YEAR, IndicatorPeriods
 
 SILVER_PERIODS = IndicatorPeriods()
@@ -49,12 +50,13 @@ def with_indicators(bars: DataFrame, periods: IndicatorPeriods = SILVER_PERIODS)
     """
     close, previous_close = F.col("close"), F.col("previous_close")
     moves = {"log_return": log_ratio(close, previous_close), **gain_and_loss(close, previous_close)}
-    daily_volatility = F.stddev_samp("log_return").over(trailing(periods.volatility))
-    rolling = {
-        **{f"sma_{n}": F.avg(close).over(trailing(n)) for n in (*periods.sma, periods.band)},
-        f"stddev_{periods.band}": F.stddev_samp(close).over(trailing(periods.band)),
-        "avg_gain": F.avg("gain").over(trailing(periods.rsi)),
-        "avg_loss": F.avg("loss").over(trailing(periods.rsi)),
+    rolling = Rolling()
+    daily_volatility = rolling.deviation("log_return", periods.volatility)
+    statistics = {
+        **{f"sma_{n}": rolling.mean("close", n) for n in (*periods.sma, periods.band)},
+        f"stddev_{periods.band}": rolling.deviation("close", periods.band),
+        "avg_gain": rolling.mean("gain", periods.rsi),
+        "avg_loss": rolling.mean("loss", periods.rsi),
         f"volatility_{periods.volatility}d": daily_volatility * math.sqrt(BARS_PER_YEAR),
     }
     middle = F.col(f"sma_{periods.band}")
@@ -65,19 +67,14 @@ def with_indicators(bars: DataFrame, periods: IndicatorPeriods = SILVER_PERIODS)
         "bb_width": 2 * half_width,
         f"rsi_{periods.rsi}": relative_strength(F.col("avg_gain"), F.col("avg_loss")),
     }
-    return (
-        bars.withColumn("previous_close", previous(close))
-        .withColumns(moves)
-        .withColumns(rolling)
-        .withColumns(derived)
-        .drop("previous_close")
-    )
+    series = spread_series(bars).withColumn("previous_close", previous(close)).withColumns(moves)
+    return rolling.add(series, statistics).withColumns(derived).drop("previous_close")
 
 
 def to_silver(bars: DataFrame, nudge: float = TIE_NUDGE) -> DataFrame:
     """Add the eight stored indicators, rounded once at the end."""
     rounded = [
-        round_half_up(F.col(name), decimals, nudge).alias(name)
+        round_half_up(name, decimals, nudge).alias(name)
         for name, decimals in SILVER_DECIMALS.items()
     ]
     return with_indicators(bars).select(*bars.columns, *rounded)

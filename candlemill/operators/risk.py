@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlemill.functions.numeric import pearson, total
-from candlemill.functions.series import bar_number, so_far, trailing, whole_series
+from candlemill.functions.rolling import Rolling
+from candlemill.functions.series import bar_number, so_far, spread_series, whole_series
 from candlemill.operators.market import sector_returns
 from candlemill.operators.returns import daily_returns, turnover
 from candlemill.schemas import BAR_KEY
@@ -61,24 +62,24 @@ def value_at_risk(bars: DataFrame, confidence: int = 95, min_returns: int = 20)
 
 def rolling_beta(bars: DataFrame, length: int = 60) -> DataFrame:
     """Beta and correlation against the equal-weight market over each ticker's last returns."""
-    returns = daily_returns(bars)
+    returns = daily_returns(spread_series(bars))
     # One row per calendar day, whatever the number of tickers.
     market = F.broadcast(returns.groupBy("date").agg(F.avg("log_return").alias("market_return")))
+    paired = returns.join(market, "date").withColumn("number", bar_number())
+    rolling = Rolling()
     moments = {
-        "number": bar_number(),
-        "covariance": F.covar_pop("log_return", "market_return").over(trailing(length)),
-        "own_variance": F.var_pop("log_return").over(trailing(length)),
-        "market_variance": F.var_pop("market_return").over(trailing(length)),
+        "covariance": rolling.covariance("log_return", "market_return", length),
+        "own_spread": rolling.deviation("log_return", length),
+        "market_spread": rolling.deviation("market_return", length),
     }
-    spread = F.sqrt(F.col("own_variance") * F.col("market_variance"))
+    per_market_spread = F.try_divide("covariance", "market_spread")
     return (
-        returns.join(market, "date")
-        .withColumns(moments)
+        rolling.add(paired, moments)
         .where(F.col("number") >= length)
         .select(
             *BAR_KEY,
-            F.try_divide("covariance", "market_variance").alias("beta"),
-            F.try_divide("covariance", spread).alias("correlation"),
+            F.try_divide(per_market_spread, "market_spread").alias("beta"),
+            F.try_divide(per_market_spread, "own_spread").alias("correlation"),
         )
     )
 

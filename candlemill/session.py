@@ -9,8 +9,8 @@ def build_session(master: str | None = None, **settings: str) -> SparkSession:
         map={
             "spark.ui.enabled": "false",
             "spark.sql.adaptive.enabled": "true",
-            # Rolling windows cost much per byte, so even a small shuffle should use every core.
-            "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+            # Recording the Python line of every expression doubles the time to build a plan.
+            "spark.python.sql.dataFrameDebugging.enabled": "false",
             **settings,
         }
     )

@@ -10,6 +10,12 @@ from pyspark.sql.types import StructType
 from candlemill.errors import FolderConflictError, IncompleteFolderError
 
 SUCCESS_FLAG = "_SUCCESS"
+# On a local disk Hadoop adds a checksum file to every data file, at a third of the cost of writing
+# small ones. Parquet pages carry their own checksums. Other file systems ignore these options.
+WITHOUT_CHECKSUM_FILES = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
@@ -108,6 +114,7 @@ def write_folder(rows: DataFrame, path: str, *partition_by: str) -> None:
         rows.write.mode("overwrite")
         .option("partitionOverwriteMode", "static")
         .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        .options(**WITHOUT_CHECKSUM_FILES)
         .partitionBy(*partition_by)
         .parquet(path)
     )

@@ -32,6 +32,7 @@ def replace_tickers(bars: DataFrame, path: str) -> None:
             by_ticker_folder(bars)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
+            .options(**folders.WITHOUT_CHECKSUM_FILES)
             .partitionBy(FOLDER_COLUMN)
             .parquet(path)
         )

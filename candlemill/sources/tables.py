@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from candlemill import schemas
+from candlemill.functions.series import spread_series
 from candlemill.operators.keys import keep_greatest, matching, not_matching
 from candlemill.sources import folders
 
@@ -82,7 +83,7 @@ class KeyedTable:
         """Make ``rows`` the whole table. Reads are refused until the write has finished."""
         rows = rows.select(self.schema.names)
         if self.by_ticker:
-            clustered = rows.repartition("ticker").sortWithinPartitions("ticker", self.day)
+            clustered = spread_series(rows).sortWithinPartitions("ticker", self.day)
             folders.write_folder(clustered, self.path, "ticker")
         else:
             folders.write_folder(rows.sortWithinPartitions(self.day), self.path)
