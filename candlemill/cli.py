@@ -53,7 +53,7 @@ _OPTIONS = {
     "--output": {"help": "write the result to this folder instead of showing its first rows"},
     "--every": {"help": "keep running at an interval such as '1 minute'"},
     "--files-per-batch": {"type": int, "help": "the most input files in one batch"},
-    "--large-files": {"action": "store_true", "help": "write a few large files, not one per ticker"},
+    "--large-files": {"action": "store_true", "help": "write large files, not one per ticker"},
     "--stop-on-failure": {"action": "store_true", "help": "write nothing if a check fails"},
 }
 

@@ -36,7 +36,7 @@ def risk_profiles(bars: DataFrame, min_returns: int = 200) -> DataFrame:
 def cluster_profiles(profiles: DataFrame, n_clusters: int = 5, seed: int = 0) -> DataFrame:
     """Add a ``cluster`` from k-means on the standardised features."""
     profiles = materialize(profiles)
-    if profiles.isEmpty():
+    if profiles.select(*_FEATURES).distinct().limit(2).count() < 2:
         return profiles.withColumn("cluster", F.lit(0))
     points = profiles.withColumn("point", array_to_vector(F.array(*_FEATURES)))
     scaler = StandardScaler(inputCol="point", outputCol="features", withMean=True)

@@ -42,7 +42,7 @@ def classify_sectors(bars: DataFrame, sector_map: DataFrame, min_bars: int = 201
     labels = sector_map.select("ticker", F.col("sector").alias("map_sector"))
     moves = materialize(_unit_moves(bars, min_bars).join(labels, "ticker", "left"))
     whole_sector = Window.partitionBy("sector")
-    centroids = (
+    centroids = materialize(
         moves.where(F.isnotnull("map_sector"))
         .groupBy(F.col("map_sector").alias("sector"), "day")
         .agg(F.sum("move").alias("sector_move"), F.count("*").alias("n_moves"))

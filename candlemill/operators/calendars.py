@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from candlemill.functions.series import following, whole_series
+from candlemill.functions.series import following, previous, whole_series
 from candlemill.schemas import BAR_KEY
 
 
@@ -42,25 +42,21 @@ def daily_coverage(bars: DataFrame, trading_days: DataFrame) -> DataFrame:
     A ticker counts as listed from its first bar to its last. The number listed is a running sum
     of listings and delistings, taken over one row per calendar day.
     """
-    lives = bars.groupBy("ticker").agg(F.min("date").alias("first"), F.max("date").alias("last"))
-    steps = F.stack(F.lit(2), "first", F.lit(1), F.date_add("last", 1), F.lit(-1))
-    listings = lives.select(steps.alias("trade_date", "listed"))
-    sightings = bars.select(F.col("date").alias("trade_date"), F.lit(True).alias("present"))
-    openings = trading_days.withColumn("open", F.lit(True))
-    days = (
-        listings.unionByName(sightings, allowMissingColumns=True)
-        .unionByName(openings, allowMissingColumns=True)
-        .groupBy("trade_date")
-        .agg(
-            F.sum("listed").alias("listed"),
-            F.count("present").alias("n_present"),
-            F.bool_or("open").alias("open"),
-        )
+    ends = {"first": previous("date").isNull(), "last": following("date").isNull()}
+    days = bars.withColumns(ends).groupBy(F.col("date").alias("trade_date")).agg(
+        F.count("*").alias("n_present"),
+        F.count_if("first").alias("n_listed"),
+        F.count_if("last").alias("n_delisted"),
+    )
+    remaining = F.sum(F.col("n_listed") - F.col("n_delisted")).over(Window.orderBy("trade_date"))
+    return (
+        days.join(trading_days.withColumn("open", F.lit(True)), "trade_date", "full")
+        .fillna(0)
+        .withColumn("n_expected", remaining + F.col("n_delisted"))
+        .where("open")
+        .select("trade_date", "n_expected", "n_present")
+        .withColumn("coverage", F.try_divide("n_present", "n_expected"))
     )
-    n_expected = F.coalesce(F.sum("listed").over(Window.orderBy("trade_date")), F.lit(0))
-    coverage = F.try_divide("n_present", "n_expected").alias("coverage")
-    counted = days.withColumn("n_expected", n_expected).where("open")
-    return counted.select("trade_date", "n_expected", "n_present", coverage)
 
 
 def period_bars(bars: DataFrame, periods: tuple[str, ...] = ("week", "month")) -> DataFrame:

@@ -6,40 +6,43 @@ from pyspark.sql import functions as F
 from candlemill.operators.keys import union_all
 from candlemill.sources.scratch import materialize
 
+# Joins between two materializations. Each pass multiplies the path length by one more than this.
+_JOINS_PER_PASS = 4
+
 
 def follow_links(links: DataFrame) -> DataFrame:
     """For links ``(node, target)``, one per node, the ``end`` of each path and its ``hops``.
 
-    Both are null for a path that runs into a cycle. Every pass extends each open path by the
-    path already known from its tip, which doubles its length. A pass that finishes no path
-    proves that the rest never end.
+    Both are null for a path that runs into a cycle. Open paths are extended by the whole path
+    already known from their tip, so they grow geometrically. Paths finish in order of length,
+    hence an extension that finishes none proves that the rest never end.
     """
-    open_paths = materialize(
-        links.withColumns({"hops": F.lit(1).cast("long"), "done": F.lit(False)})
-    )
-    finished: list[DataFrame] = []
+    done = F.col("done")
+    paths = materialize(links.withColumns({"hops": F.lit(1).cast("long"), "done": F.lit(False)}))
     while True:
-        extended = materialize(_extend(open_paths, union_all([open_paths, *finished])))
-        finished.append(extended.where("done"))
-        open_paths = extended.where("NOT done")
-        any_done, all_done = extended.agg(F.bool_or("done"), F.bool_and("done")).first()
-        if all_done or not any_done:
+        extended = paths.where(~done)
+        for _ in range(_JOINS_PER_PASS):
+            extended = _extend(extended, paths)
+        settled = paths.where(done).withColumn("just_done", F.lit(False))
+        paths = materialize(extended.unionByName(settled))
+        progressing, all_done = paths.agg(F.bool_or("just_done"), F.bool_and(done)).first()
+        if all_done or not progressing:
             break
-    done = F.col("done")
-    return union_all([open_paths, *finished]).select(
+    return paths.select(
         "node",
         F.when(done, F.col("target")).alias("end"),
         F.when(done, F.col("hops")).alias("hops"),
     )
 
 
-def _extend(open_paths: DataFrame, known: DataFrame) -> DataFrame:
-    onward = known.select("node", F.struct("target", "hops", "done")).toDF("target", "onward")
-    return open_paths.join(onward, "target", "left").select(
+def _extend(paths: DataFrame, known: DataFrame) -> DataFrame:
+    onward = known.selectExpr("node AS target", "struct(target, hops, done) AS onward")
+    return paths.join(onward, "target", "left").selectExpr(
         "node",
-        F.coalesce("onward.target", "target").alias("target"),
-        (F.col("hops") + F.coalesce("onward.hops", F.lit(0))).alias("hops"),
-        F.coalesce("onward.done", F.lit(True)).alias("done"),
+        "coalesce(onward.target, target) AS target",
+        "hops + coalesce(onward.hops, 0) AS hops",
+        "coalesce(onward.done, true) AS done",
+        "coalesce(onward.done, true) AND NOT done AS just_done",
     )
 
 

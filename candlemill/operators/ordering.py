@@ -28,8 +28,8 @@ def with_positions(
     """Add each row's ``position`` in its group, from 1, and the ``group_size``.
 
     Given ``value``, also add its ``previous_value`` and ``next_value`` in the group. The input
-    comes from :func:`slice_in_order`, filtered or not. Group columns must not be null, and
-    ``order`` must be unique within a group.
+    comes from :func:`slice_in_order`, filtered or not. Group columns must not be null, and rows
+    of a group that tie in ``order`` must be copies.
     """
     in_slice = Window.partitionBy(*group, "slice").orderBy(*order)
     whole_slice = in_slice.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

@@ -111,6 +111,6 @@ def sector_correlation(bars: DataFrame, sector_map: DataFrame, min_days: int = 3
 def top_traded_correlation(bars: DataFrame, n_tickers: int = 50, min_days: int = 30) -> DataFrame:
     """The covariance and correlation matrices of the ``n_tickers`` most traded tickers."""
     traded = bars.groupBy("ticker").agg(total(turnover()).alias("turnover"))
-    leaders = traded.orderBy(F.desc("turnover"), "ticker").limit(n_tickers)
-    returns = daily_returns(bars.join(F.broadcast(leaders), "ticker"))
+    leaders = traded.orderBy(F.desc("turnover"), "ticker").take(n_tickers)
+    returns = daily_returns(bars.where(F.col("ticker").isin([row.ticker for row in leaders])))
     return _correlation_matrix(returns, "ticker", "log_return", min_days)

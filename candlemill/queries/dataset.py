@@ -7,6 +7,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from candlemill import schemas
+from candlemill.functions.series import spread_series
 from candlemill.operators.cleaning import best_bars, normalize, with_lineage
 from candlemill.operators.feed import Download
 from candlemill.operators.indicators import to_silver
@@ -90,7 +91,7 @@ class Dataset:
 
     def usable_bars(self, *extra: str) -> DataFrame:
         """The key, close and ``extra`` columns of the bronze bars that are fit for analysis."""
-        return usable(self.closes(*extra), self.limits)
+        return spread_series(usable(self.closes(*extra), self.limits))
 
     def usable_silver(self, *extra: str) -> DataFrame:
         """The same bars with their silver indicators, which rest on the unfit bars too."""

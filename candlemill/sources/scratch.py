@@ -1,29 +1,48 @@
-"""Intermediate results, kept in the shared folder named by ``spark.checkpoint.dir``."""
+"""Intermediate results that are used more than once."""
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from candlemill.sources.folders import store
+
 
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not root:
-        if context.master.partition("[")[0] != "local":
-            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        root = tempfile.mkdtemp(prefix="candlemill-")
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(root)
-    return root.rstrip("/")
+    if root := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
+        return root.rstrip("/")
+    if context.master.partition("[")[0] != "local":
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="candlemill-"))
+    return context.getCheckpointDir()
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """A path in the shared folder that no other run uses."""
+    """A path that no other run uses, in the shared folder named by ``spark.checkpoint.dir``."""
     return f"{_shared_root(spark)}/candlemill-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once and cut their lineage, in a way that outlives any executor."""
-    _shared_root(rows.sparkSession)
-    return rows.checkpoint()
+    """Compute ``rows`` once and cut their lineage, in a way that outlives any executor.
+
+    Unlike a checkpoint, a written table tells Spark its true size, on which later joins base the
+    decision to broadcast.
+    """
+    return store(rows, scratch_folder(rows.sparkSession))
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Hold ``rows`` on the executors during the block, leaving nothing behind.
+
+    They are computed at once so that their size is known. Lost partitions are computed again.
+    """
+    rows.persist()
+    try:
+        rows.count()
+        yield rows
+    finally:
+        rows.unpersist()

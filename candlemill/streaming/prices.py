@@ -83,7 +83,8 @@ class SectorTurnover:
         daily = self._daily.create_if_absent()
 
         def apply(batch: DataFrame, _: int) -> None:
-            bars.upsert(changes_from(batch, bars, deduplicate))
+            with changes_from(batch, bars, deduplicate) as changes:
+                bars.upsert(changes)
             daily.upsert(
                 with_mapped_sector(bars.read_days_of(batch), sector_map)
                 .groupBy(*daily.key)

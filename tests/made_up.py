@@ -12,12 +12,13 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from candlemill.queries.dataset import TABLES
-from candlemill.schemas import BARS, FEED_NUMBERS
+from candlemill.schemas import BARS, FEED_NUMBERS, PRICES
 from candlemill.settings import QualityLimits
 
 LIMITS = QualityLimits(date(2024, 12, 31))
 WEEKDAYS = np.busday_offset("2023-03-01", np.arange(480)).tolist()
 HISTORY = WEEKDAYS[:290]
+DELIVERED_ON_REQUEST = ["ZEVQOR.AX", " 007.AX", "A/B.AX", "A/B.AX.AX", ".AX", "FLAT.AX", "C=D.AX"]
 
 
 def day(number: int) -> date:
@@ -31,7 +32,7 @@ def at(when: date, hour: int = 0) -> datetime:
 
 def bar(ticker, when, close=10.0, volume=100, **others) -> dict:
     """A row whose other prices equal its close unless they are given."""
-    prices = dict.fromkeys(("open", "high", "low", "close"), None if close is None else float(close))
+    prices = dict.fromkeys(PRICES.names, None if close is None else float(close))
     return {"ticker": ticker, "date": when, **prices, "volume": volume, "sector": "Ores", **others}
 
 
@@ -144,7 +145,7 @@ def _bar_updates() -> list[dict]:
 
 def _feed_bars() -> list[dict]:
     chance = random.Random(3)
-    symbols = ["ZEVQOR.AX", " 007.AX", "A/B.AX", "A/B.AX.AX", ".AX", "FLAT.AX", "C=D.AX", "EXTRA.AX"]
+    symbols = [*DELIVERED_ON_REQUEST, "EXTRA.AX"]
     bounds = [datetime(2021, 12, 31, 23), datetime(2022, 1, 1), datetime(2024, 12, 31)]
     rows = []
     for symbol in symbols:
@@ -210,7 +211,7 @@ def _lists() -> dict[str, list[tuple]]:
     links = [("OLDER", "OLD"), ("OLD", "A/B"), ("OLD", "007"), ("TWIN2", "007"), ("TWIN1", "007")]
     links += [("LOOP1", "LOOP2"), ("LOOP2", "LOOP1"), ("INTO", "LOOP1"), ("FLAT", "FLAT")]
     links += [(f"CODE{n}", f"CODE{n + 1}") for n in range(20)]
-    requested = ["ZEVQOR.AX", " 007.AX", "A/B.AX", "A/B.AX.AX", ".AX", "FLAT.AX", "C=D.AX", "NONE.AX"]
+    requested = [*DELIVERED_ON_REQUEST, "NONE.AX"]
     sectors = {"Ores": ["ZEVQOR", "A/B", "C=D", "TAB\t", "TWIN1"], "Fuels": ["007", "NOBARS"]}
     return {
         "corporate_actions": [(n, *action, None) for n, action in enumerate(actions)],
