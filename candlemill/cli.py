@@ -33,6 +33,7 @@ _DAY = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
 _OPTIONS = {
     "name": {"choices": sorted(QUERIES), "metavar": "NAME", "help": "a name shown by 'list'"},
     "job": {"choices": _STREAMS, "help": "the table to keep current"},
+    "layer": {"choices": ("bronze", "silver"), "help": "the kind of table"},
     "statement": {"help": f"SQL over the view {serving.STAGING_VIEW}"},
     "ticker": {"help": "the instrument's code"},
     "--data": {"required": True, "help": "folder of input tables, each called <name>.parquet"},
@@ -42,6 +43,7 @@ _OPTIONS = {
     "--silver": {"required": True, "help": "the silver folder"},
     "--updates": {"required": True, "help": "Parquet file or folder of bar updates"},
     "--files": {"required": True, "help": "end-of-day text files"},
+    "--source": {"required": True, "help": "folder to read"},
     "--target": {"required": True, "help": "folder to write"},
     "--set-aside": {"required": True, "help": "folder for what is not let through"},
     "--checkpoint": {"required": True, "help": "folder in which the stream keeps its progress"},
@@ -53,7 +55,7 @@ _OPTIONS = {
     "--output": {"help": "write the result to this folder instead of showing its first rows"},
     "--every": {"help": "keep running at an interval such as '1 minute'"},
     "--files-per-batch": {"type": int, "help": "the most input files in one batch"},
-    "--large-files": {"action": "store_true", "help": "write large files, not one per ticker"},
+    "--large-files": {"action": "store_true", "help": "large files instead of one per ticker"},
     "--stop-on-failure": {"action": "store_true", "help": "write nothing if a check fails"},
 }
 
@@ -141,6 +143,20 @@ def _compact(spark: SparkSession, args: Arguments) -> None:
     silver.compact_by_month(silver_table(spark, args.silver), args.target)
 
 
+def _export(spark: SparkSession, args: Arguments) -> None:
+    """Copy a table with all its merged changes to a plain folder that any tool can read."""
+    if args.layer == "bronze":
+        table = bronze.with_provenance(bronze_table(spark, args.source, not args.large_files))
+    else:
+        table = silver_table(spark, args.source, not args.large_files)
+    table.export(args.target)
+
+
+def _publish(spark: SparkSession, args: Arguments) -> None:
+    """Enter the staging view over the silver folder in the shared catalog."""
+    serving.register_staging(silver_table(spark, args.silver, not args.large_files))
+
+
 def _sql(spark: SparkSession, args: Arguments) -> None:
     """Publish the staging view over silver and run a statement on it."""
     serving.publish_staging(silver_table(spark, args.silver).read())
@@ -199,6 +215,8 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Arguments], None], str]] = {
     "merge": (_merge, "--updates --bronze --silver"),
     "backfill": (_backfill, "--bronze --silver --first --last"),
     "compact": (_compact, "--silver --target"),
+    "export": (_export, "layer --source --target --large-files"),
+    "publish": (_publish, "--silver --large-files"),
     "sql": (_sql, "statement --silver --output"),
     "latest": (_latest, "ticker --silver"),
     "stream": (_stream, "job --data --target --checkpoint --every --files-per-batch --run-date"),

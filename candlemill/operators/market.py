@@ -45,38 +45,43 @@ def top_movers(silver: DataFrame, places: int = 10) -> DataFrame:
     )
 
 
-def volatility_ranks(silver: DataFrame) -> DataFrame:
+def _ranked_by_volatility(levels: DataFrame) -> DataFrame:
+    """Replace ``count``, the number of bars that a row stands for, with the ranks of those bars."""
+
+    def bars_up_to(end: int, *group: str) -> Column:
+        calmest_first = Window.partitionBy(*group).orderBy("volatility_30d")
+        return F.sum("count").over(calmest_first.rangeBetween(Window.unboundedPreceding, end))
+
+    def rank(*group: str) -> Column:
+        everyone = bars_up_to(Window.unboundedFollowing, *group)
+        return 1 + everyone - bars_up_to(Window.currentRow, *group)
+
+    at_most = bars_up_to(Window.currentRow, "date")
+    ranks = {
+        "market_rank": rank("date"),
+        "sector_rank": rank("date", "sector"),
+        "market_percentile": at_most / bars_up_to(Window.unboundedFollowing, "date"),
+    }
+    return levels.withColumns(ranks).drop("count")
+
+
+def volatility_ranks(silver: DataFrame, max_window_rows: int = 100_000) -> DataFrame:
     """Each row's rank by volatility on its day, in the market and in its sector.
 
-    Stored volatility is rounded, so a day has a limited number of distinct values however many
-    tickers there are. Ranks are worked out on the counts of those values and joined back.
+    The rows are ranked directly only if no day has more than ``max_window_rows``. Beyond that,
+    ranks are worked out on the counts of each value and joined back: stored volatility is rounded,
+    so a day has a limited number of values however many tickers there are.
     """
-    level = ["date", "sector", "volatility_30d"]
     rows = materialize(
         silver.where(F.isnotnull("volatility_30d")).select(
             *BAR_KEY, sector_or_unknown().alias("sector"), "volatility_30d"
         )
     )
-
-    def at_most(*group: str) -> Column:
-        return F.sum("count").over(Window.partitionBy(*group).orderBy("volatility_30d"))
-
-    def size(*group: str) -> Column:
-        return F.sum("count").over(Window.partitionBy(*group))
-
-    ranks = {
-        "market_rank": 1 + F.col("market_size") - F.col("market_at_most"),
-        "sector_rank": 1 + size("date", "sector") - at_most("date", "sector"),
-        "market_percentile": F.col("market_at_most") / F.col("market_size"),
-    }
-    levels = (
-        rows.groupBy(level)
-        .count()
-        .withColumn("market_at_most", at_most("date"))
-        .withColumn("market_size", size("date"))
-        .withColumns(ranks)
-    )
-    return rows.join(levels, level).select(*rows.columns, *ranks)
+    if rows.groupBy("date").count().where(F.col("count") > max_window_rows).isEmpty():
+        return _ranked_by_volatility(rows.withColumn("count", F.lit(1)))
+    level = ["date", "sector", "volatility_30d"]
+    ranks = _ranked_by_volatility(rows.groupBy(level).count())
+    return rows.join(ranks, level).select("ticker", *ranks.columns)
 
 
 def sector_returns(bars: DataFrame, sector_map: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """Parquet folders on any file system that the cluster can reach."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Iterator, Mapping
+from contextlib import AbstractContextManager, contextmanager
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +24,12 @@ def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def absolute(spark: SparkSession, path: str) -> str:
+    """The path with its file system and all parent folders spelled out."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
     file_system, location = _locate(spark, path)
@@ -49,6 +55,12 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return exists(spark, f"{path}/{SUCCESS_FLAG}")
 
 
+def require_complete(spark: SparkSession, path: str) -> None:
+    """Refuse a folder whose write did not run to its end."""
+    if not is_complete(spark, path):
+        raise IncompleteFolderError(f"{path} is missing or half-written; run its job again")
+
+
 def create_empty(spark: SparkSession, path: str) -> None:
     """Make a complete folder without rows."""
     file_system, location = _locate(spark, f"{path}/{SUCCESS_FLAG}")
@@ -68,31 +80,28 @@ def require_apart(spark: SparkSession, *paths: str) -> None:
     """Refuse folders that contain one another, since replacing one would destroy the other."""
     seen: list[str] = []
     for path in paths:
-        file_system, location = _locate(spark, path)
-        name = file_system.makeQualified(location).toString().rstrip("/") + "/"
+        name = absolute(spark, path).rstrip("/") + "/"
         if any(name.startswith(other) or other.startswith(name) for other in seen):
             raise FolderConflictError(f"these folders must not overlap: {', '.join(paths)}")
         seen.append(name)
 
 
 @contextmanager
-def session_default(spark: SparkSession, key: str, value: str) -> Iterator[None]:
-    """Give a setting a value inside the block, unless the session has chosen its own."""
-    if spark.conf.get(key, None) is not None:
-        yield
-        return
-    spark.conf.set(key, value)
+def session_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply settings inside the block, except those for which the session has its own value."""
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, settings[key])
     try:
         yield
     finally:
-        spark.conf.unset(key)
+        for key in unset:
+            spark.conf.unset(key)
 
 
-@contextmanager
-def batched_listing(spark: SparkSession) -> Iterator[None]:
+def batched_listing(spark: SparkSession) -> AbstractContextManager[None]:
     """List many subfolders with a few tasks per core, where Spark would start a task for each."""
-    with session_default(spark, _LISTING_TASKS, str(2 * spark.sparkContext.defaultParallelism)):
-        yield
+    return session_defaults(spark, {_LISTING_TASKS: str(2 * spark.sparkContext.defaultParallelism)})
 
 
 def scan(spark: SparkSession, schema: StructType, *paths: str) -> DataFrame:
@@ -103,8 +112,7 @@ def scan(spark: SparkSession, schema: StructType, *paths: str) -> DataFrame:
 
 def read_folder(spark: SparkSession, schema: StructType, path: str) -> DataFrame:
     """The rows of a folder that a job wrote, provided that the job finished."""
-    if not is_complete(spark, path):
-        raise IncompleteFolderError(f"{path} is missing or half-written; run its job again")
+    require_complete(spark, path)
     return scan(spark, schema, path)
 
 

@@ -14,6 +14,11 @@ from candlemill.sources import folders
 FOLDER_COLUMN = "ticker_key"
 _IN_PROGRESS = "_LANDING"
 _STREAM_LOG = "_spark_metadata"
+# A landing task spends its time opening files, so it should get fewer bytes than usual.
+_SMALL_TASKS = {
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+}
 
 
 def by_ticker_folder(bars: DataFrame) -> DataFrame:
@@ -27,7 +32,10 @@ def replace_tickers(bars: DataFrame, path: str) -> None:
     spark = bars.sparkSession
     if folders.exists(spark, f"{path}/{_STREAM_LOG}"):
         raise FolderConflictError(f"{path} belongs to a stream, whose log would hide these files")
-    with folders.flag_until_done(spark, f"{path}/{_IN_PROGRESS}"):
+    with (
+        folders.flag_until_done(spark, f"{path}/{_IN_PROGRESS}"),
+        folders.session_defaults(spark, _SMALL_TASKS),
+    ):
         (
             by_ticker_folder(bars)
             .write.mode("overwrite")

@@ -6,8 +6,8 @@ it holds rather than what the table holds, and one that is stopped halfway is si
 A table has one writer at a time.
 """
 
+import dataclasses
 import uuid
-from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -32,7 +32,7 @@ class _ChangeSet(NamedTuple):
     path: str
 
 
-@dataclass(frozen=True)
+@dataclasses.dataclass(frozen=True)
 class KeyedTable:
     """A Parquet table that is unique on ``key``, null being a key value like any other.
 
@@ -58,6 +58,10 @@ class KeyedTable:
         """Whether nothing has been written since :meth:`create_if_absent`."""
         return folders.child_names(self.spark, self.path) == [folders.SUCCESS_FLAG]
 
+    def has_changes(self) -> bool:
+        """Whether the table differs from its last full load, which is all that other tools see."""
+        return bool(self._change_sets())
+
     def read(self) -> DataFrame:
         """The rows as they stand now. Later upserts do not alter the returned frame."""
         loaded = folders.read_folder(self.spark, self.schema, self.path)
@@ -99,6 +103,13 @@ class KeyedTable:
         both = rows.unionByName(vacated, allowMissingColumns=True)
         self._commit(keep_greatest(both, self.key, [~F.col("_deleted")]))
 
+    def export(self, path: str) -> "KeyedTable":
+        """Write the rows as they stand to another folder, as a full load without change sets."""
+        folders.require_apart(self.spark, self.path, path)
+        copy = dataclasses.replace(self, path=path)
+        copy.replace(self.read())
+        return copy
+
     def obsolete_folders(self) -> list[str]:
         """Merged and abandoned change sets, which may be removed while no job uses the table."""
         live = {change_set.path for change_set in self._change_sets()}

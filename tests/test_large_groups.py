@@ -8,8 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from candlemill.operators.graphs import connected_components, follow_links
+from candlemill.operators.market import volatility_ranks
 from candlemill.operators.ordering import slice_in_order, with_positions
 from candlemill.operators.similarity import correlation_groups, similar_pairs
+from candlemill.queries.dataset import Dataset
 from candlemill.queries.index import QUERIES, expected_sql
 from candlemill.schemas import SECTOR_MAP
 from tests.comparing import assert_same_rows, run_sql
@@ -43,6 +45,12 @@ def test_results_do_not_depend_on_the_slices(spark, awkward_market, configure, n
     assert_same_rows(QUERIES[name](spark, awkward_market), expected)
 
 
+def test_ranks_from_counts_equal_ranks_from_rows(spark, awkward_market):
+    silver = Dataset(spark, awkward_market).usable_silver("sector")
+    expected = run_sql(expected_sql("volatility_ranks"), awkward_market)
+    assert_same_rows(volatility_ranks(silver, max_window_rows=1), expected)
+
+
 def test_links_are_followed_to_their_end_or_found_to_cycle(spark):
     chance = random.Random(0)
     links = {node: chance.randrange(205) for node in range(200)}
