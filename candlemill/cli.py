@@ -24,7 +24,7 @@ from candlemill.sources.folders import require_apart, scan, write_folder
 from candlemill.sources.tables import bronze_table, silver_table
 from candlemill.sources.text_files import read_lines
 from candlemill.streaming import layers, monitors, prices
-from candlemill.streaming.running import run_every, run_to_end
+from candlemill.streaming.running import FILES_PER_BATCH, run_every, run_to_end
 
 Arguments = argparse.Namespace
 
@@ -54,7 +54,8 @@ _OPTIONS = {
     "--reports": {"help": "also keep the whole reports in this folder"},
     "--output": {"help": "write the result to this folder instead of showing its first rows"},
     "--every": {"help": "keep running at an interval such as '1 minute'"},
-    "--files-per-batch": {"type": int, "help": "the most input files in one batch"},
+    "--files-per-batch": {"type": int, "default": FILES_PER_BATCH, "help": "input files per batch"},
+    "--until": {"dest": "run_date", "default": date.max, "help": "run date, if any", **_DAY},
     "--large-files": {"action": "store_true", "help": "large files instead of one per ticker"},
     "--stop-on-failure": {"action": "store_true", "help": "write nothing if a check fails"},
 }
@@ -168,7 +169,7 @@ def _latest(spark: SparkSession, args: Arguments) -> None:
     latest_bars(silver_table(spark, args.silver).read(), args.ticker).show(truncate=False)
 
 
-def _stream_job(data: Dataset, job: str, path: str, files: int | None) -> DataStreamWriter:
+def _stream_job(data: Dataset, job: str, path: str, files: int) -> DataStreamWriter:
     if job == "raw":
         return layers.land_feed(data.download(data.stream("feed_bars", files)), path)
     spark, limits, updates = data.spark, data.limits, data.stream("bar_updates", files)
@@ -219,7 +220,7 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Arguments], None], str]] = {
     "publish": (_publish, "--silver --large-files"),
     "sql": (_sql, "statement --silver --output"),
     "latest": (_latest, "ticker --silver"),
-    "stream": (_stream, "job --data --target --checkpoint --every --files-per-batch --run-date"),
+    "stream": (_stream, "job --data --target --checkpoint --every --files-per-batch --until"),
     "query": (_query, "name --data --output --run-date"),
 }
 

@@ -11,8 +11,10 @@ from candlemill.sources.scratch import materialize
 
 # The least spread that each feature is given, so that a frozen series can still be scored.
 _MIN_SPREAD = {"move": 1e-3, "gap": 1e-3, "range": 1e-3, "volume": 0.05}
-# The distance between the quartiles of a standard normal distribution.
-_NORMAL_IQR = 1.349
+# Spread is read from outer quantiles, because most moves of a penny stock are exactly 0. In a
+# normal distribution they lie this many standard deviations apart.
+_QUANTILES = [0.05, 0.5, 0.95]
+_NORMAL_WIDTH = 3.29
 # Departures are cut at this many spreads while learning, so anomalies don't pass for normal.
 _LEARNING_LIMIT = 4.0
 
@@ -28,17 +30,17 @@ def _departures(bars: DataFrame) -> DataFrame:
         log_ratio("high", "low").alias("range"),
         (F.signum(volume) * F.log1p(F.abs(volume))).alias("volume"),
     )
-    quartiles = {
-        f"{name}_quartiles": F.percentile_approx(name, [0.25, 0.5, 0.75], 200).over(whole_series())
+    quantiles = {
+        f"{name}_quantiles": F.percentile_approx(name, _QUANTILES, 200).over(whole_series())
         for name in _MIN_SPREAD
     }
 
     def departure(name: str) -> Column:
-        lower, median, upper = (F.col(f"{name}_quartiles")[place] for place in range(3))
-        spread = F.greatest((upper - lower) / _NORMAL_IQR, F.lit(_MIN_SPREAD[name]))
+        lower, median, upper = (F.col(f"{name}_quantiles")[place] for place in range(3))
+        spread = F.greatest((upper - lower) / _NORMAL_WIDTH, F.lit(_MIN_SPREAD[name]))
         return F.coalesce((F.col(name) - median) / spread, F.lit(0.0)).alias(name)
 
-    return features.withColumns(quartiles).select(*BAR_KEY, "close", *map(departure, _MIN_SPREAD))
+    return features.withColumns(quantiles).select(*BAR_KEY, "close", *map(departure, _MIN_SPREAD))
 
 
 def _whitening(departures: DataFrame) -> np.ndarray:

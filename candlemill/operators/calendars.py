@@ -36,6 +36,14 @@ def calendar_gaps(bars: DataFrame, trading_days: DataFrame) -> DataFrame:
     )
 
 
+def closed_day_bars(bars: DataFrame, trading_days: DataFrame) -> DataFrame:
+    """The bars dated within the calendar's span on a day when the exchange was closed."""
+    first, last = (trading_days.agg(end("trade_date")).scalar() for end in (F.min, F.max))
+    open_days = F.broadcast(trading_days.toDF("date"))
+    covered = bars.where(F.col("date").between(first, last))
+    return covered.join(open_days, "date", "left_anti").select(bars.columns)
+
+
 def daily_coverage(bars: DataFrame, trading_days: DataFrame) -> DataFrame:
     """Per trading day, how many of the tickers listed at the time have a bar.
 

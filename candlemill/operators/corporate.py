@@ -1,9 +1,10 @@
 """Changes to the instruments themselves: splits, dividends, renames and moves between sectors."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from candlemill.functions.series import log_return, run_number, whole_series
+from candlemill.functions.numeric import log_ratio
+from candlemill.functions.series import log_return, run_number, spread_series, whole_series
 from candlemill.operators.graphs import follow_links
 from candlemill.operators.keys import keep_greatest, keep_least
 from candlemill.schemas import BAR_KEY
@@ -20,23 +21,31 @@ def standing_actions(actions: DataFrame) -> DataFrame:
     )
 
 
+def _timeline(bars: DataFrame, actions: DataFrame) -> DataFrame:
+    """Closes and actions as the rows of one series. Bars have no ``kind``, actions no ``close``."""
+    events = spread_series(actions.withColumnRenamed("ex_date", "date"))
+    return bars.select(*BAR_KEY, "close").unionByName(events, allowMissingColumns=True)
+
+
+def _forwards() -> WindowSpec:
+    """The order of a timeline, in which an action comes before the bar of its own day."""
+    return whole_series().orderBy("date", F.asc_nulls_last("kind"))
+
+
 def readjust(bars: DataFrame, actions: DataFrame) -> DataFrame:
     """Scale each close by the splits and dividends that came after it.
 
     A dividend takes its share of the last close before it, and is ignored if it would take all.
     Actions are sorted in among the bars, so there is no join of bars with later actions.
     """
-    events = standing_actions(actions).withColumnRenamed("ex_date", "date")
-    timeline = bars.select(*BAR_KEY, "close").unionByName(events, allowMissingColumns=True)
-    # An action takes effect before the bar of its own day, whose kind is null.
-    forwards = whole_series().orderBy("date", F.asc_nulls_last("kind"))
     backwards = whole_series().orderBy(F.desc("date"), F.desc_nulls_first("kind"))
-    close_before = F.last("close", ignorenulls=True).over(forwards)
+    close_before = F.last("close", ignorenulls=True).over(_forwards())
     kind, amount = F.col("kind"), F.col("amount")
     step = F.when(kind == "split", 1 / amount).otherwise(1 - F.try_divide(amount, close_before))
     valid_step = F.when(F.col("step") > 0, F.col("step")).otherwise(1.0)
     return (
-        timeline.withColumn("step", step)
+        _timeline(bars, standing_actions(actions))
+        .withColumn("step", step)
         .withColumn("factor", F.product(valid_step).over(backwards))
         .where(kind.isNull())
         .select(*BAR_KEY, "close", "factor")
@@ -44,6 +53,26 @@ def readjust(bars: DataFrame, actions: DataFrame) -> DataFrame:
     )
 
 
+def split_evidence(bars: DataFrame, actions: DataFrame) -> DataFrame:
+    """Every announced split beside the price step across its ex-date.
+
+    A split ``shows_in_prices`` if that step is nearer to its ratio than to no change. Adjusting
+    for one that does not would put a false jump into the history. Both are null for a split
+    without bars on either side.
+    """
+    splits = standing_actions(actions).where(F.col("kind") == "split")
+    step = F.lag("close").over(_forwards()) / F.lead("close").over(_forwards())
+    observed = F.col("observed_ratio")
+    shows = F.abs(log_ratio(observed, "amount")) < F.abs(F.log(observed))
+    return (
+        _timeline(bars, splits)
+        .withColumn("observed_ratio", step)
+        .where(F.isnotnull("kind"))
+        .select(*BAR_KEY, "amount", observed, shows.alias("shows_in_prices"))
+        .withColumnsRenamed({"date": "ex_date", "amount": "announced_ratio"})
+    )
+
+
 def sector_history(bars: DataFrame) -> DataFrame:
     """The periods in which each ticker had one known sector; ``valid_to`` is exclusive."""
     known = bars.where(~F.col("sector").isin("", UNKNOWN_SECTOR))

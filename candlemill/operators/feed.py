@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from candlemill.functions.clock import midnight
 from candlemill.functions.text import sector_or_unknown, ticker_of
+from candlemill.operators.keys import union_all
 from candlemill.schemas import FEED_NUMBERS, RAW_BARS
 from candlemill.settings import EXCHANGE_SUFFIX, HISTORY_START
 
@@ -63,12 +64,26 @@ def with_mapped_sector(rows: DataFrame, sector_map: DataFrame) -> DataFrame:
     return mapped.withColumn("sector", sector_or_unknown())
 
 
+def _mentions(**sources: DataFrame) -> DataFrame:
+    """The symbol of every row in the sources, with the source's name as its ``kind``."""
+    return union_all(
+        rows.select("symbol", F.lit(kind).alias("kind")) for kind, rows in sources.items()
+    )
+
+
 def accepted_symbols(download: Download) -> DataFrame:
     """The requested symbols that raised no error, once each, with their ticker and sector."""
-    symbols = download.universe.join(download.errors, "symbol", "left_anti")
-    tickers = symbols.select("symbol", ticker_of("symbol", download.suffix).alias("ticker"))
-    tagged = with_mapped_sector(tickers, download.sector_map)
-    return tagged.select("symbol", "ticker", "sector").distinct()
+    symbols = (
+        _mentions(request=download.universe, error=download.errors)
+        .groupBy("symbol")
+        .agg(F.bool_or(F.col("kind") == "error").alias("failed"))
+        .where("NOT failed")
+    )
+    # Spark splits a skewed join only if both sides are shuffled for it, so the list must not stay
+    # partitioned by symbol.
+    tickers = symbols.withColumn("ticker", ticker_of("symbol", download.suffix))
+    tagged = with_mapped_sector(tickers.repartition("ticker"), download.sector_map)
+    return tagged.select("symbol", "ticker", "sector")
 
 
 def to_raw(download: Download) -> DataFrame:
@@ -83,17 +98,11 @@ def to_raw(download: Download) -> DataFrame:
 
 def symbol_outcomes(download: Download) -> DataFrame:
     """Per requested symbol, the rows delivered and a status of ``ok``, ``empty`` or ``error``."""
-
-    def evidence(rows: DataFrame, kind: str) -> DataFrame:
-        return rows.select("symbol", F.lit(kind).alias("kind"))
-
     kind = F.col("kind")
     n_rows = F.count_if(kind == "bar")
     status = F.when(F.bool_or(kind == "error"), "error").when(n_rows == 0, "empty").otherwise("ok")
     return (
-        evidence(download.bars_in_range(), "bar")
-        .unionByName(evidence(download.errors, "error"))
-        .unionByName(evidence(download.universe, "request"))
+        _mentions(bar=download.bars_in_range(), error=download.errors, request=download.universe)
         .groupBy("symbol")
         .agg(
             n_rows.alias("n_rows"),

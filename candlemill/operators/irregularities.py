@@ -1,9 +1,19 @@
 """Usable bars that pass the fixed checks but stand out within their own series."""
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from candlemill.functions.series import bar_number, in_date_order, run_number, whole_series
+from candlemill.functions.numeric import log_ratio
+from candlemill.functions.series import (
+    bar_number,
+    following,
+    in_date_order,
+    previous,
+    run_number,
+    whole_series,
+)
 from candlemill.operators.returns import daily_returns
 from candlemill.schemas import BAR_KEY
 
@@ -41,6 +51,24 @@ def return_outliers(bars: DataFrame, max_score: float = 10.0, min_returns: int =
     )
 
 
+def unit_errors(bars: DataFrame, unit: float = 100.0, leeway: float = 2.0) -> DataFrame:
+    """Single bars quoted in the wrong unit, such as cents for dollars, with the likely close.
+
+    Multiplied or divided by ``unit``, such a close comes within a factor of ``leeway`` of both its
+    neighbours. A split or a crash does not, because the price stays at its new level.
+    """
+
+    def fits(candidate: Column) -> Column:
+        distances = (F.abs(log_ratio(candidate, side)) for side in ("previous_close", "next_close"))
+        return F.greatest(*distances) < math.log(leeway)
+
+    neighbours = {"previous_close": previous("close"), "next_close": following("close")}
+    smaller, larger = F.col("close") / unit, F.col("close") * unit
+    likely = F.when(fits(smaller), smaller).when(fits(larger), larger)
+    judged = bars.withColumns(neighbours).withColumn("likely_close", likely)
+    return judged.select(*BAR_KEY, "close", *neighbours, "likely_close").dropna()
+
+
 def volume_spikes(bars: DataFrame, length: int = 20, multiple: float = 4.0) -> DataFrame:
     """Bars that traded more than ``multiple`` times the mean of the ``length`` bars before."""
     volume, usual = F.col("volume"), F.col("avg_volume")

@@ -90,3 +90,15 @@ def stale_price_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 def return_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Returns so far outside a ticker's usual spread that they suggest a unit error or a split."""
     return irregularities.return_outliers(Dataset(spark, data_dir).usable_bars())
+
+
+def unit_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Single bars that are a hundred times too large or too small, with their likely close."""
+    return irregularities.unit_errors(Dataset(spark, data_dir).closes().where("close > 0").dropna())
+
+
+def closed_day_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Usable bars dated on days when the exchange was closed, which shift every rolling window."""
+    data = Dataset(spark, data_dir)
+    bars = quality.usable(data.closes("volume"), data.limits)
+    return calendars.closed_day_bars(bars, data.table("trading_days"))

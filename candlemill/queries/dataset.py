@@ -15,7 +15,7 @@ from candlemill.operators.quality import usable
 from candlemill.settings import QualityLimits
 from candlemill.sources.folders import scan
 from candlemill.sources.scratch import scratch_folder
-from candlemill.streaming.running import read_stream
+from candlemill.streaming.running import FILES_PER_BATCH, read_stream
 
 RUN_DATE_SETTING = "spark.candlemill.runDate"
 DEFAULT_RUN_DATE = "2024-12-31"
@@ -55,7 +55,7 @@ class Dataset:
         """An input table under its declared schema."""
         return scan(self.spark, TABLES[name], self.path(name))
 
-    def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
+    def stream(self, name: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
         """An input table as a stream of its files."""
         return read_stream(self.spark, TABLES[name], self.path(name), files_per_batch)
 

@@ -1,5 +1,7 @@
 """What changed over time: restated and revised bars, corporate actions, renames and sectors."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from candlemill.operators import corporate, revisions
@@ -22,6 +24,19 @@ def bar_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish_table(versions, "bar_versions", data.work_path("bar_versions"))
 
 
+def bars_as_known(spark: SparkSession, data_dir: str, day: date | None = None) -> DataFrame:
+    """Bronze as it stood when a day began, by default the first of the run date's month."""
+    data = Dataset(spark, data_dir)
+    bronze, updates = best_bars(data.table("raw_bars")), data.table("bar_updates")
+    return revisions.as_known_before(bronze, updates, day or data.limits.run_date.replace(day=1))
+
+
+def split_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each announced split shows in the prices, to check before adjusting for it."""
+    data = Dataset(spark, data_dir)
+    return corporate.split_evidence(data.usable_bars(), data.table("corporate_actions"))
+
+
 def history_readjust(spark: SparkSession, data_dir: str) -> DataFrame:
     """Closes adjusted backwards for the splits and dividends announced since."""
     data = Dataset(spark, data_dir)

@@ -5,13 +5,18 @@ from pyspark.sql import functions as F
 
 from candlemill.functions.text import ticker_of, tidy_ticker
 from candlemill.operators import feed
-from candlemill.operators.cleaning import normalize
+from candlemill.operators.cleaning import deduplicate, normalize
+from candlemill.operators.feed_text import parse_lines
+from candlemill.operators.keys import matching
 from candlemill.operators.profiles import ticker_profile
+from candlemill.operators.revisions import disagreeing_closes
 from candlemill.plans.landing import ingest_lines, land_download
 from candlemill.queries.dataset import Dataset
 from candlemill.sources.landing import read_landing, replace_tickers
 from candlemill.sources.raw_files import read_raw
 
+_QUOTE = ["ticker", "date", "close", "volume"]
+
 
 def feed_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delivered rows of the covered days, with nested numbers brought up into columns."""
@@ -69,6 +74,18 @@ def feed_text_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return accepted.unionByName(rejected.drop("line_text"), allowMissingColumns=True)
 
 
+def text_feed_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Closes in the end-of-day text files that the download does not confirm, for its tickers."""
+    data = Dataset(spark, data_dir)
+    from_text = deduplicate(parse_lines(data.table("feed_lines")).select(_QUOTE))
+    delivered = feed.flatten(data.table("feed_bars")).withColumns(
+        {"ticker": ticker_of(), "date": F.col("date").cast("date")}
+    )
+    from_download = deduplicate(delivered.select(_QUOTE))
+    comparable = matching(from_text, delivered.select("ticker").distinct(), ["ticker"])
+    return disagreeing_closes(comparable, from_download, data.limits.price_tolerance)
+
+
 def union_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed bars and the updates as one raw table, although their files differ in columns."""
     data = Dataset(spark, data_dir)

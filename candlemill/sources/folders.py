@@ -1,7 +1,7 @@
 """Parquet folders on any file system that the cluster can reach."""
 
 from collections.abc import Iterator, Mapping
-from contextlib import AbstractContextManager, contextmanager
+from contextlib import AbstractContextManager, closing, contextmanager
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
@@ -61,19 +61,17 @@ def require_complete(spark: SparkSession, path: str) -> None:
         raise IncompleteFolderError(f"{path} is missing or half-written; run its job again")
 
 
-def create_empty(spark: SparkSession, path: str) -> None:
-    """Make a complete folder without rows."""
-    file_system, location = _locate(spark, f"{path}/{SUCCESS_FLAG}")
-    file_system.create(location).close()
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small file, creating the folders above it."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.create(location)) as file:
+        file.write(text.encode())
 
 
-@contextmanager
-def flag_until_done(spark: SparkSession, flag_path: str) -> Iterator[None]:
-    """Create an empty flag file, and take it away again only if the block succeeds."""
-    file_system, location = _locate(spark, flag_path)
-    file_system.create(location).close()
-    yield
-    file_system.delete(location, False)
+def is_empty_file(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file without contents at ``path``."""
+    file_system, location = _locate(spark, path)
+    return file_system.isFile(location) and file_system.getFileStatus(location).getLen() == 0
 
 
 def require_apart(spark: SparkSession, *paths: str) -> None:

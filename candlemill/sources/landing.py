@@ -4,6 +4,8 @@ There is one subfolder per ticker. It is named after the tidied ticker, so a pad
 replaced together with the plain one, while the files keep every ticker as it was delivered.
 """
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from candlemill.errors import FolderConflictError, IncompleteFolderError
@@ -12,7 +14,8 @@ from candlemill.schemas import RAW_BARS
 from candlemill.sources import folders
 
 FOLDER_COLUMN = "ticker_key"
-_IN_PROGRESS = "_LANDING"
+# Emptied when a landing starts and filled in when it ends. Other writers' folders have none.
+_RECEIPT = "_LANDED"
 _STREAM_LOG = "_spark_metadata"
 # A landing task spends its time opening files, so it should get fewer bytes than usual.
 _SMALL_TASKS = {
@@ -32,23 +35,21 @@ def replace_tickers(bars: DataFrame, path: str) -> None:
     spark = bars.sparkSession
     if folders.exists(spark, f"{path}/{_STREAM_LOG}"):
         raise FolderConflictError(f"{path} belongs to a stream, whose log would hide these files")
-    with (
-        folders.flag_until_done(spark, f"{path}/{_IN_PROGRESS}"),
-        folders.session_defaults(spark, _SMALL_TASKS),
-    ):
+    folders.write_text(spark, f"{path}/{_RECEIPT}", "")
+    with folders.session_defaults(spark, _SMALL_TASKS):
         (
             by_ticker_folder(bars)
             .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .options(**folders.WITHOUT_CHECKSUM_FILES)
+            .options(partitionOverwriteMode="dynamic", **folders.WITHOUT_CHECKSUM_FILES)
             .partitionBy(FOLDER_COLUMN)
             .parquet(path)
         )
+    folders.write_text(spark, f"{path}/{_RECEIPT}", datetime.now().astimezone().isoformat())
 
 
 def require_landed(spark: SparkSession, path: str) -> None:
     """Refuse a folder whose last landing was stopped, as it may mix two downloads."""
-    if folders.exists(spark, f"{path}/{_IN_PROGRESS}"):
+    if folders.is_empty_file(spark, f"{path}/{_RECEIPT}"):
         raise IncompleteFolderError(f"the landing into {path} did not finish; run it again")
 
 

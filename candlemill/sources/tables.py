@@ -51,7 +51,7 @@ class KeyedTable:
     def create_if_absent(self) -> "KeyedTable":
         """Start the table without rows unless its folder is already in use."""
         if not folders.child_names(self.spark, self.path):
-            folders.create_empty(self.spark, self.path)
+            folders.write_text(self.spark, f"{self.path}/{folders.SUCCESS_FLAG}", "")
         return self
 
     def is_blank(self) -> bool:

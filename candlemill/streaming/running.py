@@ -6,19 +6,19 @@ from pyspark.sql.types import StructType
 
 from candlemill.sources.folders import is_file
 
+# A backlog is worked off in steps, so that a stop does not throw all of the work away.
+FILES_PER_BATCH = 1000
+
 
 def read_stream(
-    spark: SparkSession, schema: StructType, path: str, files_per_batch: int | None = None
+    spark: SparkSession, schema: StructType, path: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """The Parquet files that appear in a folder, or a single file, under a declared schema."""
-    reader = spark.readStream.schema(schema)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if is_file(spark, path):
         # The file source takes only folders and patterns, so the file goes in as a pattern.
         folder, slash, name = path.rpartition("/")
         path = f"{folder}{slash}{{{name}}}"
-    return reader.parquet(path)
+    return spark.readStream.load(path, "parquet", schema, maxFilesPerTrigger=files_per_batch)
 
 
 def run_to_end(job: DataStreamWriter, checkpoint_path: str) -> None:

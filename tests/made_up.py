@@ -170,6 +170,7 @@ def _feed_lines() -> list[dict]:
         "A.AX,2024-12-02,1.5,2,1,1.75,100",
         " a.AX.AX , 2024-02-29 , ,,-1.0, 007.50 ,-999999999999999999",
         ".AX,2024-12-02,,,,,",
+        *(f"FLAT.AX,{when},,,,20.005,1" for when in WEEKDAYS[310:325]),
         "A.AX,2024-12-02,1,5,2,1,1,100",
         "A.AX,2024-12-02,1",
         " ,never,1,1,1,1,1",

@@ -66,7 +66,7 @@ def test_the_landed_range_includes_its_start_but_not_the_run_date(data):
 
 def test_rejected_lines_keep_their_text(data, tmp_path):
     _, rejected = ingest_lines(data.table("feed_lines"), f"{tmp_path}/good", f"{tmp_path}/bad")
-    assert ("monday.csv", 11, "A.AX,2024-12-02,1", "field_count") in rejected.collect()
+    assert ("monday.csv", 26, "A.AX,2024-12-02,1", "field_count") in rejected.collect()
 
 
 def test_the_bronze_load_reports_its_figures(data, bronze, caplog):
