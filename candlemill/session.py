@@ -3,6 +3,11 @@
 from pyspark.sql import SparkSession
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole session runs in one process on this machine."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def build_session(master: str | None = None, **settings: str) -> SparkSession:
     """A session on ``master``, or wherever ``spark-submit`` has put the job."""
     builder = SparkSession.builder.appName("candlemill").config(
@@ -16,4 +21,6 @@ def build_session(master: str | None = None, **settings: str) -> SparkSession:
     )
     spark = (builder.master(master) if master else builder).getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
+    if is_local(spark) and spark.conf.get("spark.sql.shuffle.partitions", None) is None:
+        spark.conf.set("spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism)
     return spark
