@@ -8,7 +8,6 @@ from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
 
 from candlemill.errors import JobError
 from candlemill.operators.feed import Download
@@ -24,7 +23,7 @@ from candlemill.sources.folders import require_apart, scan, write_folder
 from candlemill.sources.tables import bronze_table, silver_table
 from candlemill.sources.text_files import read_lines
 from candlemill.streaming import layers, monitors, prices
-from candlemill.streaming.running import FILES_PER_BATCH, run_every, run_to_end
+from candlemill.streaming.running import FILES_PER_BATCH, StreamJob
 
 Arguments = argparse.Namespace
 
@@ -34,7 +33,7 @@ _OPTIONS = {
     "name": {"choices": sorted(QUERIES), "metavar": "NAME", "help": "a name shown by 'list'"},
     "job": {"choices": _STREAMS, "help": "the table to keep current"},
     "layer": {"choices": ("bronze", "silver"), "help": "the kind of table"},
-    "statement": {"help": f"SQL over the view {serving.STAGING_VIEW}"},
+    "statement": {"help": "SQL over the staging view"},
     "ticker": {"help": "the instrument's code"},
     "--data": {"required": True, "help": "folder of input tables, each called <name>.parquet"},
     "--root": {"required": True, "help": "folder for raw, bronze, silver and the reports"},
@@ -51,6 +50,7 @@ _OPTIONS = {
     "--last": {"required": True, "help": "last day of the range", **_DAY},
     "--start": {"default": HISTORY_START, "help": "first day to land", **_DAY},
     "--run-date": {"default": date.today(), "help": "the day of the run (default: today)", **_DAY},
+    "--view": {"default": serving.STAGING_VIEW, "help": "name of the view (default: %(default)s)"},
     "--reports": {"help": "also keep the whole reports in this folder"},
     "--output": {"help": "write the result to this folder instead of showing its first rows"},
     "--every": {"help": "keep running at an interval such as '1 minute'"},
@@ -155,12 +155,12 @@ def _export(spark: SparkSession, args: Arguments) -> None:
 
 def _publish(spark: SparkSession, args: Arguments) -> None:
     """Enter the staging view over the silver folder in the shared catalog."""
-    serving.register_staging(silver_table(spark, args.silver, not args.large_files))
+    serving.register_staging(silver_table(spark, args.silver, not args.large_files), args.view)
 
 
 def _sql(spark: SparkSession, args: Arguments) -> None:
     """Publish the staging view over silver and run a statement on it."""
-    serving.publish_staging(silver_table(spark, args.silver).read())
+    serving.publish_staging(silver_table(spark, args.silver).read(), args.view)
     _deliver(spark.sql(args.statement), args.silver, args.output)
 
 
@@ -169,7 +169,7 @@ def _latest(spark: SparkSession, args: Arguments) -> None:
     latest_bars(silver_table(spark, args.silver).read(), args.ticker).show(truncate=False)
 
 
-def _stream_job(data: Dataset, job: str, path: str, files: int) -> DataStreamWriter:
+def _stream_job(data: Dataset, job: str, path: str, files: int) -> StreamJob:
     if job == "raw":
         return layers.land_feed(data.download(data.stream("feed_bars", files)), path)
     spark, limits, updates = data.spark, data.limits, data.stream("bar_updates", files)
@@ -179,25 +179,24 @@ def _stream_job(data: Dataset, job: str, path: str, files: int) -> DataStreamWri
         case "silver":
             return layers.keep_silver(updates, silver_table(spark, path))
         case "quality":
-            return monitors.QualityMonitor(spark, path).keep(updates, limits)
+            return monitors.watch_quality(updates, path, limits)
         case "silences":
-            return monitors.SilenceMonitor(spark, path).keep(updates)
+            return monitors.watch_silences(updates, path)
         case "current":
-            return prices.keep_current_bars(updates, prices.current_bars_table(spark, path), limits)
+            return prices.keep_current_bars(updates, path, limits)
         case "alerts":
-            return prices.raise_move_alerts(updates, prices.alerts_table(spark, path), limits)
+            return prices.alert_on_moves(updates, path, limits)
         case _:
-            sector_map = data.table("sector_map")
-            return prices.SectorTurnover(spark, path).keep(updates, sector_map, limits)
+            return prices.keep_sector_turnover(updates, path, data.table("sector_map"), limits)
 
 
 def _stream(spark: SparkSession, args: Arguments) -> None:
     """Keep a table current from arriving files, resuming from the checkpoint."""
     job = _stream_job(_dataset(spark, args), args.job, args.target, args.files_per_batch)
     if args.every:
-        run_every(job, args.checkpoint, args.every).awaitTermination()
+        job.run_every(args.every, args.checkpoint).awaitTermination()
     else:
-        run_to_end(job, args.checkpoint)
+        job.run_to_end(args.checkpoint).show(truncate=False)
 
 
 def _query(spark: SparkSession, args: Arguments) -> None:
@@ -217,8 +216,8 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Arguments], None], str]] = {
     "backfill": (_backfill, "--bronze --silver --first --last"),
     "compact": (_compact, "--silver --target"),
     "export": (_export, "layer --source --target --large-files"),
-    "publish": (_publish, "--silver --large-files"),
-    "sql": (_sql, "statement --silver --output"),
+    "publish": (_publish, "--silver --view --large-files"),
+    "sql": (_sql, "statement --silver --view --output"),
     "latest": (_latest, "ticker --silver"),
     "stream": (_stream, "job --data --target --checkpoint --every --files-per-batch --until"),
     "query": (_query, "name --data --output --run-date"),

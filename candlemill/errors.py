@@ -1,5 +1,7 @@
 """The ways in which a job refuses to go on."""
 
+from collections.abc import Collection, Iterable
+
 
 class JobError(RuntimeError):
     """A job stopped because carrying on would lose or spoil data."""
@@ -14,7 +16,7 @@ class FolderConflictError(JobError):
 
 
 class MissingColumnError(JobError):
-    """A source does not have all the columns of the raw schema."""
+    """A source does not have all the columns of its schema."""
 
 
 class QualityError(JobError):
@@ -23,3 +25,9 @@ class QualityError(JobError):
 
 class CopyMismatchError(JobError):
     """A copy does not hold the same rows as its source."""
+
+
+def require_columns(required: Iterable[str], present: Collection[str], source: str) -> None:
+    """Refuse a source that lacks required columns, naming them."""
+    if missing := [name for name in required if name not in present]:
+        raise MissingColumnError(f"{source} lacks the required column(s): {', '.join(missing)}")

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from candlemill.operators.feed import with_mapped_sector
@@ -18,7 +18,8 @@ from candlemill.operators.graphs import connected_components
 from candlemill.operators.vectors import in_chunks, unit_matrix
 from candlemill.sources.scratch import materialize
 
-BLOCK_SIZE = 1024
+# Tickers per block. A tile of two blocks and their products takes about 100 MB.
+BLOCK_SIZE = 2048
 _TILE = ["low_block", "high_block"]
 _SIGNATURE_BITS = 1024
 
@@ -71,15 +72,14 @@ class _Hyperplanes:
         return cls(np.array(bands), agree - slack, seed)
 
     def sign(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Each vector's signature, and the bucket that it falls into in every band."""
+        """Replace each vector's entries by its signature and its bucket in every band."""
         for vectors in in_chunks(batches):
             matrix, days = unit_matrix(vectors)
             bits = matrix @ np.array([self._coordinates(day) for day in days.tolist()]) > 0
             buckets = bits[:, self.bands] @ (1 << np.arange(self.bands.shape[1]))
             signatures = [row.tobytes() for row in np.packbits(bits, axis=1)]
-            yield pa.record_batch(
-                {"ticker": vectors["ticker"], "signature": signatures, "buckets": list(buckets)}
-            )
+            signed = vectors.drop_columns("entries").append_column("signature", signatures)
+            yield signed.append_column("buckets", list(buckets))
 
     def _coordinates(self, day: int) -> np.ndarray:
         return np.random.default_rng([self.seed, day % 2**32]).standard_normal(_SIGNATURE_BITS)
@@ -98,6 +98,26 @@ class _Hyperplanes:
         return left, right
 
 
+def _shortlisted_tiles(
+    vectors: DataFrame, group: Sequence[str], hashing: _Hyperplanes, block_size: int
+) -> GroupedData:
+    """The tiles of every bucket, cut down to the vectors that have a candidate in them.
+
+    The search shuffles only short signatures. Whole vectors are joined to what remains.
+    """
+
+    def shortlist(tile: pa.Table) -> pa.Table:
+        return tile.take(np.union1d(*hashing.candidates(tile)))
+
+    layout = f"{vectors.drop('entries').schema.toDDL()}, signature binary, buckets array<bigint>"
+    signed = materialize(vectors.mapInArrow(hashing.sign, layout))
+    members = signed.select("*", F.posexplode("buckets").alias("band", "bucket")).drop("buckets")
+    bucket = [*group, "band", "bucket"]
+    tiles = _tiles(members, bucket, block_size)
+    shortlisted = tiles.groupBy(bucket + _TILE).applyInArrow(shortlist, tiles.schema)
+    return shortlisted.join(vectors.select("ticker", "entries"), "ticker").groupBy(bucket + _TILE)
+
+
 def similar_pairs(
     vectors: DataFrame,
     threshold: float = 0.8,
@@ -108,15 +128,11 @@ def similar_pairs(
     """Pairs with a cosine of at least ``threshold``, found without comparing all with all.
 
     Every pair returned is true and has its exact cosine. A pair right at the threshold is missed
-    with a chance of about ``miss_rate``, closer pairs more rarely. The search shuffles only short
-    signatures; whole vectors travel just to the tiles where they have a candidate.
+    with a chance of about ``miss_rate``, closer pairs more rarely.
     """
     vectors = materialize(vectors)
     hashing = _Hyperplanes.tuned(vectors.count(), threshold, miss_rate, seed)
 
-    def shortlist(tile: pa.Table) -> pa.Table:
-        return tile.take(np.union1d(*hashing.candidates(tile)))
-
     def confirm(tile: pa.Table) -> pa.Table:
         left, right = hashing.candidates(tile)
         matrix, _ = unit_matrix(tile)
@@ -124,17 +140,8 @@ def similar_pairs(
         tickers = tile["ticker"]
         return pa.table({"a": tickers.take(left), "b": tickers.take(right), "similarity": cosines})
 
-    signed = materialize(
-        vectors.mapInArrow(hashing.sign, "ticker string, signature binary, buckets array<bigint>")
-    )
-    bucket = ["band", "bucket"]
-    members = signed.select("ticker", "signature", F.posexplode("buckets").alias(*bucket))
-    tiles = _tiles(members, bucket, block_size)
     return (
-        tiles.groupBy(bucket + _TILE)
-        .applyInArrow(shortlist, tiles.schema)
-        .join(vectors, "ticker")
-        .groupBy(bucket + _TILE)
+        _shortlisted_tiles(vectors, [], hashing, block_size)
         .applyInArrow(confirm, "a string, b string, similarity double")
         .where(F.col("similarity") >= threshold)
         .select(F.least("a", "b"), F.greatest("a", "b"), "similarity")
@@ -153,10 +160,10 @@ def _least_connected(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarr
     return least
 
 
-def _exact_links(vectors: DataFrame, threshold: float, block_size: int) -> DataFrame:
-    """Enough links to connect all similar vectors of a sector: at most one per row of a tile."""
+def _spanning_links(tiles: GroupedData, threshold: float) -> DataFrame:
+    """Enough links to connect the similar vectors of each tile: at most one per row."""
 
-    def spanning_links(tile: pa.Table) -> pa.Table:
+    def link(tile: pa.Table) -> pa.Table:
         tile = tile.sort_by("ticker")
         left, right, _ = _pairs_reaching(tile, unit_matrix(tile)[0], threshold)
         least = _least_connected(tile.num_rows, left, right)
@@ -164,22 +171,7 @@ def _exact_links(vectors: DataFrame, threshold: float, block_size: int) -> DataF
         tickers = tile["ticker"]
         return pa.table({"node": tickers.take(linked), "target": tickers.take(least[linked])})
 
-    tiles = _tiles(vectors, ["sector"], block_size).groupBy("sector", *_TILE)
-    return tiles.applyInArrow(spanning_links, "node string, target string")
-
-
-def _hashed_links(
-    vectors: DataFrame, threshold: float, block_size: int, miss_rate: float
-) -> DataFrame:
-    """The similar pairs within each sector that the hashed search finds."""
-    sectors = vectors.select("ticker", "sector")
-    pairs = similar_pairs(vectors.drop("sector"), threshold, miss_rate, block_size)
-    return (
-        pairs.toDF("node", "target", "similarity")
-        .join(sectors.toDF("node", "sector"), "node")
-        .join(sectors.toDF("target", "sector"), ["target", "sector"])
-        .select("node", "target")
-    )
+    return tiles.applyInArrow(link, "node string, target string")
 
 
 def correlation_groups(
@@ -197,9 +189,11 @@ def correlation_groups(
     """
     vectors = materialize(with_mapped_sector(vectors, sector_map))
     if miss_rate:
-        links = _hashed_links(vectors, threshold, block_size, miss_rate)
+        hashing = _Hyperplanes.tuned(vectors.count(), threshold, miss_rate, seed=0)
+        tiles = _shortlisted_tiles(vectors, ["sector"], hashing, block_size)
     else:
-        links = _exact_links(vectors, threshold, block_size)
+        tiles = _tiles(vectors, ["sector"], block_size).groupBy("sector", *_TILE)
+    links = _spanning_links(tiles, threshold)
     followers = connected_components(links).toDF("ticker", "group_ticker")
     sizes = followers.groupBy("group_ticker").agg((F.count("*") + 1).alias("group_size"))
     return (

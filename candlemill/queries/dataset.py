@@ -13,7 +13,7 @@ from candlemill.operators.feed import Download
 from candlemill.operators.indicators import to_silver
 from candlemill.operators.quality import usable
 from candlemill.settings import QualityLimits
-from candlemill.sources.folders import scan
+from candlemill.sources.inputs import find_table, read_table
 from candlemill.sources.scratch import scratch_folder
 from candlemill.streaming.running import FILES_PER_BATCH, read_stream
 
@@ -36,7 +36,7 @@ TABLES = {
 
 @dataclass(frozen=True)
 class Dataset:
-    """The tables in ``folder``, each a Parquet file or folder called ``<name>.parquet``."""
+    """The tables in ``folder``, each a file or folder called ``<name>.<format>``."""
 
     spark: SparkSession
     folder: str
@@ -49,11 +49,11 @@ class Dataset:
 
     def path(self, table: str) -> str:
         """Where an input table lies."""
-        return f"{self.folder}/{table}.parquet"
+        return find_table(self.spark, self.folder, table)
 
     def table(self, name: str) -> DataFrame:
         """An input table under its declared schema."""
-        return scan(self.spark, TABLES[name], self.path(name))
+        return read_table(self.spark, TABLES[name], self.path(name))
 
     def stream(self, name: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
         """An input table as a stream of its files."""

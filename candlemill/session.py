@@ -16,11 +16,18 @@ def build_session(master: str | None = None, **settings: str) -> SparkSession:
             "spark.sql.adaptive.enabled": "true",
             # Recording the Python line of every expression doubles the time to build a plan.
             "spark.python.sql.dataFrameDebugging.enabled": "false",
+            # Jobs repeat the same steps, whose generated code should stay compiled.
+            "spark.sql.codegen.cache.maxEntries": "2000",
             **settings,
         }
     )
     spark = (builder.master(master) if master else builder).getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
-    if is_local(spark) and spark.conf.get("spark.sql.shuffle.partitions", None) is None:
-        spark.conf.set("spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism)
+    if is_local(spark):
+        one_machine = {
+            "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
+            "spark.sql.files.openCostInBytes": "1m",
+        }
+        for key, value in one_machine.items():
+            spark.conf.set(key, spark.conf.get(key, value))
     return spark

@@ -10,6 +10,8 @@ from pyspark.sql.types import StructType
 from candlemill.errors import FolderConflictError, IncompleteFolderError
 
 SUCCESS_FLAG = "_SUCCESS"
+# Clearing a folder is not atomic, so its flag is overwritten with this before a replacement starts.
+_WITHDRAWN = "being replaced"
 # On a local disk Hadoop adds a checksum file to every data file, at a third of the cost of writing
 # small ones. Parquet pages carry their own checksums. Other file systems ignore these options.
 WITHOUT_CHECKSUM_FILES = {
@@ -36,10 +38,10 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def is_file(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` is a single file."""
+def file_size(spark: SparkSession, path: str) -> int | None:
+    """The bytes in a file; ``None`` if ``path`` is absent or a folder."""
     file_system, location = _locate(spark, path)
-    return file_system.isFile(location)
+    return file_system.getFileStatus(location).getLen() if file_system.isFile(location) else None
 
 
 def child_names(spark: SparkSession, path: str) -> list[str]:
@@ -52,7 +54,7 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
 
 def is_complete(spark: SparkSession, path: str) -> bool:
     """Whether the write of the folder ran to its end."""
-    return exists(spark, f"{path}/{SUCCESS_FLAG}")
+    return file_size(spark, f"{path}/{SUCCESS_FLAG}") not in (None, len(_WITHDRAWN))
 
 
 def require_complete(spark: SparkSession, path: str) -> None:
@@ -68,12 +70,6 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         file.write(text.encode())
 
 
-def is_empty_file(spark: SparkSession, path: str) -> bool:
-    """Whether there is a file without contents at ``path``."""
-    file_system, location = _locate(spark, path)
-    return file_system.isFile(location) and file_system.getFileStatus(location).getLen() == 0
-
-
 def require_apart(spark: SparkSession, *paths: str) -> None:
     """Refuse folders that contain one another, since replacing one would destroy the other."""
     seen: list[str] = []
@@ -116,6 +112,8 @@ def read_folder(spark: SparkSession, schema: StructType, path: str) -> DataFrame
 
 def write_folder(rows: DataFrame, path: str, *partition_by: str) -> None:
     """Replace the contents of a folder with ``rows``, as they are partitioned."""
+    if is_complete(rows.sparkSession, path):
+        write_text(rows.sparkSession, f"{path}/{SUCCESS_FLAG}", _WITHDRAWN)
     (
         rows.write.mode("overwrite")
         .option("partitionOverwriteMode", "static")

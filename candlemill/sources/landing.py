@@ -49,7 +49,7 @@ def replace_tickers(bars: DataFrame, path: str) -> None:
 
 def require_landed(spark: SparkSession, path: str) -> None:
     """Refuse a folder whose last landing was stopped, as it may mix two downloads."""
-    if folders.is_empty_file(spark, f"{path}/{_RECEIPT}"):
+    if folders.file_size(spark, f"{path}/{_RECEIPT}") == 0:
         raise IncompleteFolderError(f"the landing into {path} did not finish; run it again")
 
 

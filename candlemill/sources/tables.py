@@ -23,7 +23,7 @@ from candlemill.sources import folders
 # is rewritten a logarithmic number of times.
 _MERGE_FACTOR = 8
 # The longest list of days that is handed to the Parquet scan as a filter.
-_MAX_FILTER_DAYS = 256
+_MAX_FILTER_DAYS = 4096
 
 
 class _ChangeSet(NamedTuple):
@@ -62,26 +62,28 @@ class KeyedTable:
         """Whether the table differs from its last full load, which is all that other tools see."""
         return bool(self._change_sets())
 
-    def read(self) -> DataFrame:
-        """The rows as they stand now. Later upserts do not alter the returned frame."""
-        loaded = folders.read_folder(self.spark, self.schema, self.path)
+    def read(self, key_filter: Column | str = "true") -> DataFrame:
+        """The rows as they stand now, or those that meet a condition on the key columns.
+
+        Later upserts do not alter the returned frame.
+        """
+        loaded = folders.read_folder(self.spark, self.schema, self.path).where(key_filter)
         change_sets = self._change_sets()
         if not change_sets:
             return loaded
-        untouched = not_matching(loaded, self._scan_changes(change_sets), self.key)
-        changed = self._latest_changes(change_sets).where(~F.col("_deleted"))
-        return untouched.unionByName(changed.select(self.schema.names))
+        replaced = self._scan_changes(change_sets).where(key_filter)
+        changed = self._latest_changes(change_sets).where(key_filter).where(~F.col("_deleted"))
+        return not_matching(loaded, replaced, self.key).union(changed.select(self.schema.names))
 
     def read_days_of(self, rows: DataFrame) -> DataFrame:
-        """The stored rows on the days that occur in ``rows``."""
-        stored = self.read()
+        """The stored rows on the days that occur in ``rows``. The day must be part of the key."""
         days = rows.select(self.day).distinct()
         listed = [row[0] for row in days.select(F.unix_date(self.day)).take(_MAX_FILTER_DAYS + 1)]
         if len(listed) > _MAX_FILTER_DAYS:
-            return matching(stored, days, [self.day])
-        day = F.col(self.day)
-        wanted = day.isin([F.date_from_unix_date(F.lit(n)) for n in listed if n is not None])
-        return stored.where(wanted | day.isNull() if None in listed else wanted)
+            return matching(self.read(), days, [self.day])
+        literals = [f"date_from_unix_date({number})" for number in listed if number is not None]
+        wanted = f"{self.day} IN ({', '.join(literals)})" if literals else "false"
+        return self.read(f"{wanted} OR {self.day} IS NULL" if None in listed else wanted)
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table. Reads are refused until the write has finished."""

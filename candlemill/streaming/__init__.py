@@ -4,6 +4,4 @@ Bars are corrected years late, so no watermark could be set without losing rows.
 remember without limit is therefore kept in a stored table, not in Spark's state store. Every
 change to such a table is atomic and gives the same rows when repeated, so a batch that Spark
 replays after a stop does no harm.
-
-Each job returns a writer; :mod:`candlemill.streaming.running` starts it.
 """

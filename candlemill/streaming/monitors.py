@@ -1,10 +1,7 @@
 """Streams that watch the health of the update feed."""
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from candlemill.functions.clock import hour_start, seconds_between
 from candlemill.functions.series import whole_series
@@ -15,6 +12,7 @@ from candlemill.schemas import BOOLEAN, DATE, DOUBLE, LONG, MESSAGE, STRING, WAL
 from candlemill.settings import QualityLimits
 from candlemill.sources.tables import KeyedTable
 from candlemill.streaming.merging import merge_stream
+from candlemill.streaming.running import StreamJob
 
 _SEEN = schema(MESSAGE, delivery_date=DATE, date=DATE, close=DOUBLE, volume=LONG)
 _HOURS = schema(
@@ -52,76 +50,63 @@ def _judge_hours(seen: DataFrame, limits: QualityLimits) -> DataFrame:
     )
 
 
-@dataclass(frozen=True)
-class QualityMonitor:
-    """Fault counts per hour of arrival, kept under ``root`` beside the updates seen so far."""
+def hours_table(spark: SparkSession, root: str) -> KeyedTable:
+    """The fault counts and the verdict of every hour in which an update arrived."""
+    return KeyedTable(spark, f"{root}/hours", _HOURS, key=("hour_start",), day="hour_start")
+
 
-    spark: SparkSession
-    root: str
+def watch_quality(updates: DataFrame, root: str, limits: QualityLimits) -> StreamJob:
+    """Keep the updates seen so far under ``root``, and their fault counts per hour of arrival.
 
-    @property
-    def _hours(self) -> KeyedTable:
-        return KeyedTable(self.spark, f"{self.root}/hours", _HOURS, ("hour_start",), "hour_start")
+    Each day that a batch touches is counted anew, so that no redelivery counts twice.
+    """
+    spark, key = updates.sparkSession, ("delivery_date", "update_id")
+    seen = KeyedTable(spark, f"{root}/seen", _SEEN, key, day="delivery_date").create_if_absent()
+    hours = hours_table(spark, root).create_if_absent()
 
-    def keep(self, updates: DataFrame, limits: QualityLimits) -> DataStreamWriter:
-        """Count anew the days that a batch touches, so that no redelivery counts twice."""
-        key = ("delivery_date", "update_id")
-        seen = KeyedTable(self.spark, f"{self.root}/seen", _SEEN, key, "delivery_date")
-        seen.create_if_absent()
-        hours = self._hours.create_if_absent()
+    def apply(batch: DataFrame, _: int) -> None:
+        seen.upsert(batch.distinct())
+        hours.upsert(_judge_hours(seen.read_days_of(batch), limits))
 
-        def apply(batch: DataFrame, _: int) -> None:
-            seen.upsert(batch.distinct())
-            hours.upsert(_judge_hours(seen.read_days_of(batch), limits))
+    arrivals = normalize(updates).select("*", delivery_date()).select(_SEEN.names)
+    return StreamJob(arrivals.writeStream.foreachBatch(apply), hours.read)
 
-        arrivals = normalize(updates).select("*", delivery_date()).select(_SEEN.names)
-        return arrivals.writeStream.foreachBatch(apply)
 
-    def hours(self) -> DataFrame:
-        """The counts and the verdict of every hour with an update."""
-        return self._hours.read()
+def _active_days_table(spark: SparkSession, path: str) -> KeyedTable:
+    return KeyedTable(spark, path, _ACTIVE_DAYS, ("ticker", "delivery_date"), day="delivery_date")
 
 
-@dataclass(frozen=True)
-class SilenceMonitor:
-    """Signs of life, kept at ``path`` as each ticker's first and last arrival of every day.
+def watch_silences(updates: DataFrame, path: str) -> StreamJob:
+    """Keep each ticker's first and last arrival of every day.
 
-    That is enough to find every silence of a day or more exactly, in any order of arrival.
+    That is enough to find every silence of a day or more exactly, in any order of arrival. Updates
+    without a ticker are kept too, since they show how far the feed has come.
     """
+    spark = updates.sparkSession
+    table = _active_days_table(spark, path)
 
-    spark: SparkSession
-    path: str
-
-    @property
-    def _active_days(self) -> KeyedTable:
-        key = ("ticker", "delivery_date")
-        return KeyedTable(self.spark, self.path, _ACTIVE_DAYS, key, "delivery_date")
-
-    def keep(self, updates: DataFrame) -> DataStreamWriter:
-        """Record every update. Even one without a ticker shows how far the feed has come."""
-        table = self._active_days
-
-        def extent(rows: DataFrame) -> DataFrame:
-            return rows.groupBy(*table.key).agg(
-                F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen")
-            )
-
-        signs = normalize(updates).select("ticker", delivery_date(), "received_at", "received_at")
-        return merge_stream(signs.toDF(*_ACTIVE_DAYS.names), table, extent)
-
-    def silences(self, longer_than_hours: int = 168) -> DataFrame:
-        """Every long silence. One still going on is measured up to the newest update of all."""
-        if longer_than_hours < 24:
-            raise ValueError("silences shorter than a day are not recorded")
-        days = self._active_days.read()
-        now = days.agg(F.max("last_seen")).scalar()
-        resumed_at = F.lead("first_seen").over(whole_series().orderBy("delivery_date"))
-        length = seconds_between(F.col("silent_from"), F.coalesce("resumed_at", now))
-        return (
-            days.where(F.isnotnull("ticker"))
-            .select("ticker", "last_seen", resumed_at)
-            .toDF("ticker", "silent_from", "resumed_at")
-            .withColumn("silent_seconds", length)
-            .where(F.col("silent_seconds") > 3600 * longer_than_hours)
-            .withColumn("silent_seconds", F.floor("silent_seconds").cast("long"))
+    def extent(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*table.key).agg(
+            F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen")
         )
+
+    signs = normalize(updates).select("ticker", delivery_date(), "received_at", "received_at")
+    recording = merge_stream(signs.toDF(*_ACTIVE_DAYS.names), table, extent)
+    return StreamJob(recording.writer, lambda: read_silences(spark, path))
+
+
+def read_silences(spark: SparkSession, path: str, longer_than_hours: int = 168) -> DataFrame:
+    """Every long silence. One still going on is measured up to the newest update of all."""
+    if longer_than_hours < 24:
+        raise ValueError("silences shorter than a day are not recorded")
+    days = _active_days_table(spark, path).read()
+    now = days.agg(F.max("last_seen")).scalar()
+    resumed_at = F.lead("first_seen").over(whole_series().orderBy("delivery_date"))
+    length = seconds_between(F.col("silent_from"), F.coalesce("resumed_at", now))
+    return (
+        days.where(F.isnotnull("ticker"))
+        .select("ticker", F.col("last_seen").alias("silent_from"), resumed_at.alias("resumed_at"))
+        .withColumn("silent_seconds", length)
+        .where(F.col("silent_seconds") > 3600 * longer_than_hours)
+        .withColumn("silent_seconds", F.floor("silent_seconds").cast("long"))
+    )

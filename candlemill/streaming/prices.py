@@ -1,10 +1,7 @@
 """Streams that serve current prices, alerts and traded value."""
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from candlemill.operators.cleaning import deduplicate, normalize
 from candlemill.operators.feed import with_mapped_sector
@@ -15,6 +12,7 @@ from candlemill.schemas import BAR_KEY, DATE, DOUBLE, LONG, MESSAGE, STRING, sch
 from candlemill.settings import QualityLimits
 from candlemill.sources.tables import KeyedTable
 from candlemill.streaming.merging import changes_from, merge_stream
+from candlemill.streaming.running import StreamJob
 
 _TRADES = schema(ticker=STRING, date=DATE, close=DOUBLE, volume=LONG)
 _ALERTS = schema(schema(ticker=STRING, date=DATE), MESSAGE, ratio=DOUBLE)
@@ -26,21 +24,20 @@ def current_bars_table(spark: SparkSession, path: str) -> KeyedTable:
     return KeyedTable(spark, path, schema(_TRADES, MESSAGE), key=("ticker",))
 
 
-def keep_current_bars(
-    updates: DataFrame, table: KeyedTable, limits: QualityLimits
-) -> DataStreamWriter:
+def keep_current_bars(updates: DataFrame, path: str, limits: QualityLimits) -> StreamJob:
     """Keep each ticker's latest plausible bar; a correction of an older day does not displace it.
 
     One row per ticker is all there is to remember, so Spark's state store holds it.
     """
-    table.create_if_absent()
+    table = current_bars_table(updates.sparkSession, path).create_if_absent()
     credible = plausible_price(F.col("close"), limits) & (F.col("date") <= delivery_date())
     bars = addressed(normalize(updates)).where(credible).select(table.schema.names)
-    return (
+    writer = (
         keep_greatest(bars, table.key, ["date", "volume", "update_id"])
         .writeStream.outputMode("update")
         .foreachBatch(lambda changed, _: table.upsert(changed))
     )
+    return StreamJob(writer, table.read)
 
 
 def alerts_table(spark: SparkSession, path: str) -> KeyedTable:
@@ -48,9 +45,9 @@ def alerts_table(spark: SparkSession, path: str) -> KeyedTable:
     return KeyedTable(spark, path, _ALERTS)
 
 
-def raise_move_alerts(
-    updates: DataFrame, table: KeyedTable, limits: QualityLimits, max_move: float = 0.03
-) -> DataStreamWriter:
+def alert_on_moves(
+    updates: DataFrame, path: str, limits: QualityLimits, max_move: float = 0.03
+) -> StreamJob:
     """Store one alert per ticker and day with a live price over ``max_move`` from the open."""
     opening, close = F.col("open"), F.col("close")
     live = F.col("date") == delivery_date()
@@ -61,48 +58,43 @@ def raise_move_alerts(
         .where(~F.col("ratio").between(1 - max_move, 1 + max_move))
         .select(_ALERTS.names)
     )
+    table = alerts_table(updates.sparkSession, path)
     return merge_stream(triggers, table, lambda rows: keep_least(rows, BAR_KEY, ARRIVAL_ORDER))
 
 
-@dataclass(frozen=True)
-class SectorTurnover:
-    """Traded value per sector, kept under ``root`` as the best bars and their daily totals."""
-
-    spark: SparkSession
-    root: str
-
-    @property
-    def _daily(self) -> KeyedTable:
-        return KeyedTable(self.spark, f"{self.root}/daily", _DAILY_TURNOVER, ("sector", "date"))
-
-    def keep(
-        self, updates: DataFrame, sector_map: DataFrame, limits: QualityLimits
-    ) -> DataStreamWriter:
-        """Total anew each day that a batch touches, so that a revised bar counts only once."""
-        bars = KeyedTable(self.spark, f"{self.root}/bars", _TRADES).create_if_absent()
-        daily = self._daily.create_if_absent()
-
-        def apply(batch: DataFrame, _: int) -> None:
-            with changes_from(batch, bars, deduplicate) as changes:
-                bars.upsert(changes)
-            daily.upsert(
-                with_mapped_sector(bars.read_days_of(batch), sector_map)
-                .groupBy(*daily.key)
-                .agg(
-                    F.count("*").alias("n_bars"),
-                    F.sum(F.col("close") * F.col("volume")).alias("turnover"),
-                )
-            )
-
-        trades = usable(normalize(updates), limits).where(F.col("volume") >= 0)
-        return trades.select(_TRADES.names).writeStream.foreachBatch(apply)
-
-    def windows(self, days: int = 7) -> DataFrame:
-        """The totals of every span of ``days`` calendar days in which a sector has a bar."""
-        starts = F.explode(F.sequence(F.date_sub("date", days - 1), "date"))
-        return (
-            self._daily.read()
-            .withColumn("window_start", starts)
-            .groupBy("sector", "window_start")
-            .agg(F.sum("n_bars").alias("n_bars"), F.sum("turnover").alias("turnover"))
-        )
+def _daily_turnover_table(spark: SparkSession, root: str) -> KeyedTable:
+    return KeyedTable(spark, f"{root}/daily", _DAILY_TURNOVER, key=("sector", "date"))
+
+
+def keep_sector_turnover(
+    updates: DataFrame, root: str, sector_map: DataFrame, limits: QualityLimits
+) -> StreamJob:
+    """Keep the best version of each traded bar under ``root``, and daily totals per sector.
+
+    Each day that a batch touches is totalled anew, so that a revised bar counts only once.
+    """
+    spark = updates.sparkSession
+    bars = KeyedTable(spark, f"{root}/bars", _TRADES).create_if_absent()
+    daily = _daily_turnover_table(spark, root).create_if_absent()
+
+    def apply(batch: DataFrame, _: int) -> None:
+        with changes_from(batch, bars, deduplicate) as changes:
+            bars.upsert(changes)
+        touched = with_mapped_sector(bars.read_days_of(batch), sector_map)
+        turnover = F.sum(F.col("close") * F.col("volume")).alias("turnover")
+        daily.upsert(touched.groupBy(*daily.key).agg(F.count("*").alias("n_bars"), turnover))
+
+    trades = usable(normalize(updates), limits).where(F.col("volume") >= 0).select(_TRADES.names)
+    return StreamJob(trades.writeStream.foreachBatch(apply), lambda: read_turnover(spark, root))
+
+
+def read_turnover(spark: SparkSession, root: str, days: int = 7) -> DataFrame:
+    """The totals of every span of ``days`` calendar days in which a sector has a bar."""
+    starts = F.explode(F.sequence(F.date_sub("date", days - 1), "date"))
+    return (
+        _daily_turnover_table(spark, root)
+        .read()
+        .withColumn("window_start", starts)
+        .groupBy("sector", "window_start")
+        .agg(F.sum("n_bars").alias("n_bars"), F.sum("turnover").alias("turnover"))
+    )

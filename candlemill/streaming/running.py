@@ -1,10 +1,13 @@
-"""Reading files as a stream, and starting a job on it."""
+"""Reading files as a stream, and running a job on it."""
+
+from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from candlemill.sources.folders import is_file
+from candlemill.sources.folders import file_size
 
 # A backlog is worked off in steps, so that a stop does not throw all of the work away.
 FILES_PER_BATCH = 1000
@@ -14,22 +17,30 @@ def read_stream(
     spark: SparkSession, schema: StructType, path: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """The Parquet files that appear in a folder, or a single file, under a declared schema."""
-    if is_file(spark, path):
+    if file_size(spark, path) is not None:
         # The file source takes only folders and patterns, so the file goes in as a pattern.
         folder, slash, name = path.rpartition("/")
         path = f"{folder}{slash}{{{name}}}"
     return spark.readStream.load(path, "parquet", schema, maxFilesPerTrigger=files_per_batch)
 
 
-def run_to_end(job: DataStreamWriter, checkpoint_path: str) -> None:
-    """Process everything that has arrived since the checkpoint, then stop."""
-    query = job.trigger(availableNow=True).start(checkpointLocation=checkpoint_path)
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
+@dataclass(frozen=True)
+class StreamJob:
+    """A stream that is ready to start, and the way to read its ``result`` at any time."""
+
+    writer: DataStreamWriter
+    result: Callable[[], DataFrame]
 
+    def run_to_end(self, checkpoint_path: str) -> DataFrame:
+        """Process everything that has arrived since the checkpoint, and return the result."""
+        query = self.writer.trigger(availableNow=True).start(checkpointLocation=checkpoint_path)
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()
+        return self.result()
 
-def run_every(job: DataStreamWriter, checkpoint_path: str, interval: str) -> StreamingQuery:
-    """Keep processing new arrivals, at an interval such as ``1 minute``."""
-    return job.trigger(processingTime=interval).start(checkpointLocation=checkpoint_path)
+    def run_every(self, interval: str, checkpoint_path: str) -> StreamingQuery:
+        """Keep processing new arrivals, at an interval such as ``1 minute``."""
+        timed = self.writer.trigger(processingTime=interval)
+        return timed.start(checkpointLocation=checkpoint_path)

@@ -18,7 +18,6 @@ def spark():
             "spark.sql.session.timeZone": "Australia/Sydney",
             "spark.ui.showConsoleProgress": "false",
             "spark.driver.memory": "4g",
-            "spark.sql.codegen.cache.maxEntries": "5000",
             "spark.sql.artifact.isolation.enabled": "false",
         },
     )

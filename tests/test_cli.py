@@ -20,18 +20,18 @@ def test_the_stages_one_by_one_and_then_a_merge(spark, run, small_market, tmp_pa
     assert run("land --data {0} --raw {1}/raw --run-date 2024-12-31") == 0
     assert run("bronze --raw {1}/raw --bronze {1}/bronze") == 0
     assert run("silver --bronze {1}/bronze --silver {1}/silver") == 0
-    assert run("sql --silver {1}/silver --output {1}/answer", "SELECT * FROM stg_silver") == 0
+    assert run("sql --silver {1}/silver --output {1}/answer", "SELECT * FROM staging_bars") == 0
     assert run("publish --silver {1}/silver") == 0
     expected = run_sql(expected_sql("feed_to_staging"), small_market)
     assert_same_rows(pq.read_table(tmp_path / "answer"), expected)
-    assert_same_rows(spark.newSession().table("stg_silver"), expected)
+    assert_same_rows(spark.newSession().table("staging_bars"), expected)
 
     merge = "merge --updates {0}/bar_updates.parquet --bronze {1}/bronze --silver {1}/silver"
     assert run(merge) == 0
     assert run("publish --silver {1}/silver") == 1
     assert run("export silver --source {1}/silver --target {1}/plain --large-files") == 0
     assert run("publish --silver {1}/plain --large-files") == 0
-    assert spark.newSession().table("stg_silver").count() > expected.num_rows
+    assert spark.newSession().table("staging_bars").count() > expected.num_rows
     assert run("latest ZEVQOR --silver {1}/silver") == 0
     assert "volatility_30d" in capsys.readouterr().out
 

@@ -8,6 +8,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from candlemill.errors import FolderConflictError, IncompleteFolderError, MissingColumnError
+from candlemill.operators.feed import flatten
+from candlemill.queries.dataset import Dataset
 from candlemill.schemas import RAW_BARS
 from candlemill.sources.folders import require_apart
 from candlemill.sources.landing import read_landing, replace_tickers
@@ -63,6 +65,24 @@ def test_an_empty_folder_has_no_rows(spark, tmp_path, read):
     assert_same_rows(read(spark, str(tmp_path)), RAW.slice(0, 0))
 
 
+@pytest.mark.parametrize("file_format", ["orc", "json", "csv"])
+def test_a_feed_in_another_format(spark, awkward_market, tmp_path, file_format):
+    feed = Dataset(spark, awkward_market).table("feed_bars")
+    delivered = flatten(feed) if file_format == "csv" else feed
+    writer = delivered.select(delivered.columns[::-1]).write.format(file_format)
+    writer.save(f"{tmp_path}/feed_bars.{file_format}", header=True, ignoreLeadingWhiteSpace=False)
+    assert_same_rows(flatten(Dataset(spark, str(tmp_path)).table("feed_bars")), flatten(feed))
+
+
+def test_a_hand_kept_list_is_read_by_its_headings(spark, tmp_path):
+    (tmp_path / "sector_map.csv").write_text("Sector,Ticker\nOres,007\n")
+    (tmp_path / "symbol_universe.csv").write_text("code\n007.AX\n")
+    data = Dataset(spark, str(tmp_path))
+    assert data.table("sector_map").first().asDict() == {"ticker": "007", "sector": "Ores"}
+    with pytest.raises(MissingColumnError, match="symbol"):
+        data.table("symbol_universe")
+
+
 def test_lines_are_numbered_across_input_splits(spark, tmp_path, configure):
     configure({"spark.sql.files.maxPartitionBytes": "200"})
     texts = {"a.csv": [f"line {n}" if n % 10 else "" for n in range(1, 150)], "b.csv": ["only"]}

@@ -1,6 +1,7 @@
 """Keyed tables: full loads, upserts and what a stop leaves behind."""
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from candlemill.errors import IncompleteFolderError
@@ -8,7 +9,7 @@ from candlemill.schemas import BARS
 from candlemill.sources import tables
 from candlemill.sources.tables import KeyedTable
 from tests.comparing import assert_same_rows
-from tests.failing import failing_midway, fails
+from tests.failing import MESSAGE, failing_midway, fails
 from tests.made_up import bar, day, frame, series
 
 
@@ -53,6 +54,18 @@ def test_a_stopped_full_load_is_not_read(spark, table):
         table.read()
 
 
+def test_a_table_is_not_read_once_its_replacement_has_begun(spark, table, monkeypatch):
+    def stop(*_):
+        raise RuntimeError(MESSAGE)
+
+    table.replace(series(spark, A=[1]))
+    monkeypatch.setattr(DataFrameWriter, "parquet", stop)
+    with fails():
+        table.replace(series(spark, A=[2]))
+    with pytest.raises(IncompleteFolderError):
+        table.read()
+
+
 def test_a_stopped_upsert_changes_nothing(spark, table):
     stored, changes = series(spark, A=[1], B=[2]), series(spark, A=[7], B=[8], C=[9])
     table.replace(stored)
@@ -93,9 +106,9 @@ def test_many_changes_are_merged_into_few_folders(spark, tmp_path, monkeypatch):
     assert in_use == {"1-4", "5-6", "7-7"}
 
 
-@pytest.mark.parametrize("n_days", [0, 3, 300])
+@pytest.mark.parametrize("n_days", [0, 1, 3, 5000])
 def test_reading_the_days_of_other_rows(spark, tmp_path, n_days):
-    days = [None, *map(day, range(400))]
+    days = [None, *map(day, range(6000))]
     table = KeyedTable(spark, str(tmp_path / "table"), BARS)
     table.replace(frame(spark, BARS, [bar("A", when) for when in days]))
     others = frame(spark, BARS, [bar("B", when) for when in days[:n_days] * 2])
