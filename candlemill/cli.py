@@ -7,6 +7,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import date
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from candlemill.errors import JobError
@@ -248,7 +249,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     log.setLevel(logging.INFO)
     try:
         args.run(build_session(args.master), args)
-    except JobError as error:
+    except (JobError, AnalysisException) as error:
         log.error("%s", error)
         return 1
     return 0

@@ -1 +1,5 @@
-"""Transformations from DataFrames to DataFrames. None of them knows where its input is stored."""
+"""Transformations from DataFrames to DataFrames. None of them knows where its input is stored.
+
+Most only build a plan. Those that need an intermediate result twice compute it when called, into
+the shared scratch folder.
+"""

@@ -18,7 +18,8 @@ VERSION_PRECEDENCE = ("volume", "close", "open", "high", "low", "sector")
 
 def normalize(raw: DataFrame) -> DataFrame:
     """Give the bar columns their bronze types and trim their text. Other columns pass through."""
-    typed = raw.withColumns({field.name: F.col(field.name).cast(field.dataType) for field in BARS})
+    mistyped = [field for field in BARS if field not in raw.schema]
+    typed = raw.withColumns({f.name: F.col(f.name).cast(f.dataType) for f in mistyped})
     return typed.withColumns({"ticker": tidy_ticker(), "sector": F.trim("sector")})
 
 

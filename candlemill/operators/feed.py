@@ -11,6 +11,7 @@ from candlemill.functions.text import sector_or_unknown, ticker_of
 from candlemill.operators.keys import union_all
 from candlemill.schemas import FEED_NUMBERS, RAW_BARS
 from candlemill.settings import EXCHANGE_SUFFIX, HISTORY_START
+from candlemill.sources.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -79,21 +80,18 @@ def accepted_symbols(download: Download) -> DataFrame:
         .agg(F.bool_or(F.col("kind") == "error").alias("failed"))
         .where("NOT failed")
     )
-    # Spark splits a skewed join only if both sides are shuffled for it, so the list must not stay
-    # partitioned by symbol.
     tickers = symbols.withColumn("ticker", ticker_of("symbol", download.suffix))
-    tagged = with_mapped_sector(tickers.repartition("ticker"), download.sector_map)
-    return tagged.select("symbol", "ticker", "sector")
+    return with_mapped_sector(tickers, download.sector_map).select("symbol", "ticker", "sector")
 
 
 def to_raw(download: Download) -> DataFrame:
     """The adjusted and tagged bars of the accepted symbols.
 
-    The three lists are combined first, so the bars meet a single join. If the list is too large
-    to broadcast, adaptive execution splits the partitions of a flooding symbol.
+    The three lists are combined and stored first, so the bars meet a single join with a side of
+    known size. If that is too large to broadcast, adaptive execution splits a flooding symbol.
     """
     bars = adjust_prices(flatten(download.bars_in_range()))
-    return bars.join(accepted_symbols(download), "symbol").select(RAW_BARS.names)
+    return bars.join(materialize(accepted_symbols(download)), "symbol").select(RAW_BARS.names)
 
 
 def symbol_outcomes(download: Download) -> DataFrame:

@@ -28,7 +28,7 @@ def _tiles(rows: DataFrame, group: Sequence[str], block_size: int) -> DataFrame:
     """Copy rows into tiles of two blocks each, so that any two of a group meet in exactly one."""
     blocks = rows.groupBy(*group).agg(F.ceil(F.count("*") / block_size).alias("n_blocks"))
     return (
-        rows.join(blocks, list(group))
+        rows.join(materialize(blocks), list(group))
         .withColumn("block", F.pmod(F.xxhash64("ticker"), "n_blocks"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
         .withColumn("low_block", F.least("block", "other"))

@@ -1,8 +1,10 @@
 """Indicators and other values computed along each ticker's history."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from candlemill.operators import calendars, marts, smoothing
+from candlemill.operators.cleaning import best_bars
 from candlemill.operators.indicators import to_silver, with_indicators
 from candlemill.queries.dataset import Dataset
 from candlemill.schemas import BAR_KEY
@@ -64,7 +66,9 @@ def latest_bars(
     spark: SparkSession, data_dir: str, ticker: str = "ZEVQOR", count: int = 5
 ) -> DataFrame:
     """The newest silver rows of one ticker."""
-    return marts.latest_bars(to_silver(Dataset(spark, data_dir).closes()), ticker, count)
+    # Unlike a test of the trimmed ticker, this lets the scan skip row groups.
+    raw = Dataset(spark, data_dir).table("raw_bars").where(F.col("ticker").contains(ticker))
+    return marts.latest_bars(to_silver(best_bars(raw, ["close"])), ticker, count)
 
 
 def ema_macd(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -101,9 +101,9 @@ class KeyedTable:
     def replace_where(self, condition: Column, rows: DataFrame) -> None:
         """Atomically make ``rows`` the only rows that meet ``condition``."""
         rows = rows.where(condition).withColumn("_deleted", F.lit(False))
-        vacated = self.read().where(condition).select(*self.key, F.lit(True).alias("_deleted"))
-        both = rows.unionByName(vacated, allowMissingColumns=True)
-        self._commit(keep_greatest(both, self.key, [~F.col("_deleted")]))
+        vacated = not_matching(self.read().where(condition), rows, self.key)
+        removals = vacated.select(*self.key, F.lit(True).alias("_deleted"))
+        self._commit(rows.unionByName(removals, allowMissingColumns=True))
 
     def export(self, path: str) -> "KeyedTable":
         """Write the rows as they stand to another folder, as a full load without change sets."""
