@@ -49,7 +49,10 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     file_system, location = _locate(spark, path)
     if not file_system.exists(location):
         return []
-    return [status.getPath().getName() for status in file_system.listStatus(location)]
+    # Joined inside the JVM, since fetching the entries one by one costs a call each.
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.listStatus(location))
+    listing = spark._jvm.org.apache.commons.lang3.StringUtils.joinWith("\n", paths)
+    return [child.rpartition("/")[2] for child in listing.splitlines()]
 
 
 def is_complete(spark: SparkSession, path: str) -> bool:

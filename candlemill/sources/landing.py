@@ -18,7 +18,7 @@ FOLDER_COLUMN = "ticker_key"
 _RECEIPT = "_LANDED"
 _STREAM_LOG = "_spark_metadata"
 # A landing task spends its time opening files, so it should get fewer bytes than usual.
-_SMALL_TASKS = {
+SMALL_TASKS = {
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
 }
@@ -36,7 +36,7 @@ def replace_tickers(bars: DataFrame, path: str) -> None:
     if folders.exists(spark, f"{path}/{_STREAM_LOG}"):
         raise FolderConflictError(f"{path} belongs to a stream, whose log would hide these files")
     folders.write_text(spark, f"{path}/{_RECEIPT}", "")
-    with folders.session_defaults(spark, _SMALL_TASKS):
+    with folders.session_defaults(spark, SMALL_TASKS):
         (
             by_ticker_folder(bars)
             .write.mode("overwrite")

@@ -69,7 +69,7 @@ def watch_quality(updates: DataFrame, root: str, limits: QualityLimits) -> Strea
         hours.upsert(_judge_hours(seen.read_days_of(batch), limits))
 
     arrivals = normalize(updates).select("*", delivery_date()).select(_SEEN.names)
-    return StreamJob(arrivals.writeStream.foreachBatch(apply), hours.read)
+    return StreamJob(spark, arrivals.writeStream.foreachBatch(apply), hours.read)
 
 
 def _active_days_table(spark: SparkSession, path: str) -> KeyedTable:
@@ -92,7 +92,7 @@ def watch_silences(updates: DataFrame, path: str) -> StreamJob:
 
     signs = normalize(updates).select("ticker", delivery_date(), "received_at", "received_at")
     recording = merge_stream(signs.toDF(*_ACTIVE_DAYS.names), table, extent)
-    return StreamJob(recording.writer, lambda: read_silences(spark, path))
+    return StreamJob(spark, recording.writer, lambda: read_silences(spark, path))
 
 
 def read_silences(spark: SparkSession, path: str, longer_than_hours: int = 168) -> DataFrame:

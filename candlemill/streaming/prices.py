@@ -37,7 +37,7 @@ def keep_current_bars(updates: DataFrame, path: str, limits: QualityLimits) -> S
         .writeStream.outputMode("update")
         .foreachBatch(lambda changed, _: table.upsert(changed))
     )
-    return StreamJob(writer, table.read)
+    return StreamJob(table.spark, writer, table.read)
 
 
 def alerts_table(spark: SparkSession, path: str) -> KeyedTable:
@@ -85,7 +85,8 @@ def keep_sector_turnover(
         daily.upsert(touched.groupBy(*daily.key).agg(F.count("*").alias("n_bars"), turnover))
 
     trades = usable(normalize(updates), limits).where(F.col("volume") >= 0).select(_TRADES.names)
-    return StreamJob(trades.writeStream.foreachBatch(apply), lambda: read_turnover(spark, root))
+    writer = trades.writeStream.foreachBatch(apply)
+    return StreamJob(spark, writer, lambda: read_turnover(spark, root))
 
 
 def read_turnover(spark: SparkSession, root: str, days: int = 7) -> DataFrame:

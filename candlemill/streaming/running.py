@@ -1,13 +1,13 @@
 """Reading files as a stream, and running a job on it."""
 
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from candlemill.sources.folders import file_size
+from candlemill.sources.folders import file_size, session_defaults
 
 # A backlog is worked off in steps, so that a stop does not throw all of the work away.
 FILES_PER_BATCH = 1000
@@ -28,12 +28,14 @@ def read_stream(
 class StreamJob:
     """A stream that is ready to start, and the way to read its ``result`` at any time."""
 
+    spark: SparkSession
     writer: DataStreamWriter
     result: Callable[[], DataFrame]
+    preferred_settings: Mapping[str, str] = field(default_factory=dict)
 
     def run_to_end(self, checkpoint_path: str) -> DataFrame:
         """Process everything that has arrived since the checkpoint, and return the result."""
-        query = self.writer.trigger(availableNow=True).start(checkpointLocation=checkpoint_path)
+        query = self._start(self.writer.trigger(availableNow=True), checkpoint_path)
         try:
             query.awaitTermination()
         finally:
@@ -42,5 +44,9 @@ class StreamJob:
 
     def run_every(self, interval: str, checkpoint_path: str) -> StreamingQuery:
         """Keep processing new arrivals, at an interval such as ``1 minute``."""
-        timed = self.writer.trigger(processingTime=interval)
-        return timed.start(checkpointLocation=checkpoint_path)
+        return self._start(self.writer.trigger(processingTime=interval), checkpoint_path)
+
+    def _start(self, writer: DataStreamWriter, checkpoint_path: str) -> StreamingQuery:
+        # A stream keeps a copy of the settings that are in force when it starts.
+        with session_defaults(self.spark, self.preferred_settings):
+            return writer.start(checkpointLocation=checkpoint_path)
