@@ -36,7 +36,7 @@ _OPTIONS = {
     "layer": {"choices": ("bronze", "silver"), "help": "the kind of table"},
     "statement": {"help": "SQL over the staging view"},
     "ticker": {"help": "the instrument's code"},
-    "--data": {"required": True, "help": "folder of input tables, each called <name>.parquet"},
+    "--data": {"required": True, "help": "folder of input tables, each called <name>.<format>"},
     "--root": {"required": True, "help": "folder for raw, bronze, silver and the reports"},
     "--raw": {"required": True, "help": "the landing folder"},
     "--bronze": {"required": True, "help": "the bronze folder"},
@@ -156,7 +156,7 @@ def _export(spark: SparkSession, args: Arguments) -> None:
 
 def _publish(spark: SparkSession, args: Arguments) -> None:
     """Enter the staging view over the silver folder in the shared catalog."""
-    serving.register_staging(silver_table(spark, args.silver, not args.large_files), args.view)
+    serving.register_staging(silver_table(spark, args.silver), args.view)
 
 
 def _sql(spark: SparkSession, args: Arguments) -> None:
@@ -217,7 +217,7 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Arguments], None], str]] = {
     "backfill": (_backfill, "--bronze --silver --first --last"),
     "compact": (_compact, "--silver --target"),
     "export": (_export, "layer --source --target --large-files"),
-    "publish": (_publish, "--silver --view --large-files"),
+    "publish": (_publish, "--silver --view"),
     "sql": (_sql, "statement --silver --view --output"),
     "latest": (_latest, "ticker --silver"),
     "stream": (_stream, "job --data --target --checkpoint --every --files-per-batch --until"),

@@ -51,7 +51,8 @@ def daily_coverage(bars: DataFrame, trading_days: DataFrame) -> DataFrame:
     of listings and delistings, taken over one row per calendar day.
     """
     ends = {"first": previous("date").isNull(), "last": following("date").isNull()}
-    days = bars.withColumns(ends).groupBy(F.col("date").alias("trade_date")).agg(
+    marked = bars.withColumns(ends).withColumnRenamed("date", "trade_date")
+    days = marked.groupBy("trade_date").agg(
         F.count("*").alias("n_present"),
         F.count_if("first").alias("n_listed"),
         F.count_if("last").alias("n_delisted"),

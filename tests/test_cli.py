@@ -30,7 +30,7 @@ def test_the_stages_one_by_one_and_then_a_merge(spark, run, small_market, tmp_pa
     assert run(merge) == 0
     assert run("publish --silver {1}/silver") == 1
     assert run("export silver --source {1}/silver --target {1}/plain --large-files") == 0
-    assert run("publish --silver {1}/plain --large-files") == 0
+    assert run("publish --silver {1}/plain") == 0
     assert spark.newSession().table("staging_bars").count() > expected.num_rows
     assert run("latest ZEVQOR --silver {1}/silver") == 0
     assert "volatility_30d" in capsys.readouterr().out

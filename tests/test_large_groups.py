@@ -7,14 +7,16 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from candlemill.operators import revisions
 from candlemill.operators.graphs import connected_components, follow_links
 from candlemill.operators.market import volatility_ranks
 from candlemill.operators.ordering import slice_in_order, with_positions
 from candlemill.operators.similarity import correlation_groups, similar_pairs
 from candlemill.queries.dataset import Dataset
 from candlemill.queries.index import QUERIES, expected_sql
-from candlemill.schemas import SECTOR_MAP
+from candlemill.schemas import BAR_UPDATES, SECTOR_MAP
 from tests.comparing import assert_same_rows, run_sql
+from tests.made_up import at, day, frame, update
 
 MANY_SLICES = {
     "spark.sql.shuffle.partitions": "23",
@@ -45,6 +47,24 @@ def test_results_do_not_depend_on_the_slices(spark, awkward_market, configure, n
     assert_same_rows(QUERIES[name](spark, awkward_market), expected)
 
 
+def test_one_polled_bar_and_one_redelivered_message_fill_no_slice(spark, configure, monkeypatch):
+    configure(MANY_SLICES)
+    polls = [update(n, at(day(1)), "A", at(day(0)), volume=n // 2) for n in range(1000)]
+    slice_sizes = []
+
+    def slice_and_measure(*arguments):
+        sliced = slice_in_order(*arguments)
+        slice_sizes.extend(size for _, size in sliced.groupBy("slice").count().collect())
+        return sliced
+
+    monkeypatch.setattr(revisions, "slice_in_order", slice_and_measure)
+    versions = revisions.version_history(frame(spark, BAR_UPDATES, polls + polls[:1] * 1000))
+    assert sorted(versions.select("version", "update_id").collect()) == [
+        (n + 1, 2 * n) for n in range(500)
+    ]
+    assert max(slice_sizes) < 100
+
+
 def test_ranks_from_counts_equal_ranks_from_rows(spark, awkward_market):
     silver = Dataset(spark, awkward_market).usable_silver("sector")
     expected = run_sql(expected_sql("volatility_ranks"), awkward_market)
