@@ -16,6 +16,7 @@ from candlemill.errors import (
 from candlemill.operators.cleaning import with_lineage
 from candlemill.operators.feed import to_raw
 from candlemill.operators.indicators import to_silver
+from candlemill.operators.partial_silver import history_since, history_starts
 from candlemill.plans import bronze as bronze_jobs
 from candlemill.plans import silver as silver_jobs
 from candlemill.plans.daily import run_daily_load
@@ -135,6 +136,25 @@ def test_a_refresh_rewrites_only_the_rows_that_a_change_reaches(spark, silver):
     assert sorted(rewritten) == [("A", day(n)) for n in [*range(60, 110), *range(280, 300)]]
 
 
+def test_a_refresh_takes_only_the_history_that_it_needs(spark, silver):
+    spacing = {"DAILY": 1, "SPARSE": 3, "UNDATED": 1, None: 1, "UNTOUCHED": 1}
+    history = [
+        bar(ticker, day(-step * n), 1 + n % 7)
+        for ticker, step in spacing.items()
+        for n in range(1, 201)
+    ]
+    new = [bar(ticker, day(0)) for ticker in ("DAILY", "SPARSE", "UNDATED", None, "LISTING")]
+    new.append(bar("UNDATED", None))
+    stored, changed = (frame(spark, BARS, rows) for rows in (history, new))
+    taken = history_since(stored, history_starts(stored, changed)).groupBy("ticker").count()
+    assert dict(taken.collect()) == {"DAILY": 98, None: 98, "SPARSE": 200, "UNDATED": 200}
+
+    silver.replace(to_silver(with_lineage(stored)))
+    silver_jobs.refresh_silver(with_lineage(changed), silver)
+    refreshed = silver.read().drop("_ingested_at", "_source")
+    assert_same_rows(refreshed, to_silver(stored.unionByName(changed)))
+
+
 def test_merging_and_refreshing_in_steps_equals_a_full_build(data, bronze, silver):
     bronze.replace(data.bronze())
     silver_jobs.build_silver(bronze, silver)
