@@ -7,7 +7,6 @@ a wild price disturb frames that do not contain it.
 """
 
 import math
-from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,8 +27,8 @@ def _block_sizes(length: int) -> list[int]:
     return [min(size, length - offset) for offset in range(0, length, size)]
 
 
-def _added(terms: Iterable[str]) -> str:
-    return f"({' + '.join(terms)})"
+def _weighted(counts: list[str], values: list[str]) -> str:
+    return "(" + " + ".join(f"{count} * {value}" for count, value in zip(counts, values)) + ")"
 
 
 class Rolling:
@@ -41,26 +40,28 @@ class Rolling:
     def __init__(self) -> None:
         self._summaries: dict[str, str] = {}
         self._earlier: dict[str, str] = {}
-        self._means: dict[str, str] = {}
 
     def mean(self, x: str, length: int) -> Column:
         """The mean; null without a value."""
-        return F.col(self._mean(x, length))
+        counts, means = self._per_block(length, "count", x), self._per_block(length, "avg", x)
+        return F.expr(f"try_divide({_weighted(counts, means)}, {' + '.join(counts)})")
 
     def deviation(self, x: str, length: int) -> Column:
         """The sample standard deviation; null with fewer than two values."""
-        found = F.sqrt(self._pooled(self._per_block(length, "var_pop", x), x, x, length))
-        return F.when(found < _RESOLUTION * F.abs(self.mean(x, length)), 0.0).otherwise(found)
+        squares = self._pooled(self._per_block(length, "var_pop", x), x, x, length)
+        noise = f"{length * _RESOLUTION**2} * {self._latest(x)} * {self._latest(x)}"
+        return F.sqrt(self._per_degree_of_freedom(f"greatest({squares} - {noise}, 0)", x, length))
 
     def covariance(self, x: str, y: str, length: int) -> Column:
         """The sample covariance of two columns that are null on the same rows."""
-        return self._pooled(self._per_block(length, "covar_pop", x, y), x, y, length)
+        products = self._pooled(self._per_block(length, "covar_pop", x, y), x, y, length)
+        return self._per_degree_of_freedom(products, x, length)
 
     def add(self, bars: DataFrame, statistics: dict[str, Column]) -> DataFrame:
         """The bars with columns made from this object's statistics."""
-        for step in (self._summaries, self._earlier, self._means):
+        for step in (self._summaries, self._earlier):
             bars = bars.selectExpr("*", *(f"{value} AS {name}" for name, value in step.items()))
-        return bars.withColumns(statistics).drop(*self._summaries, *self._earlier, *self._means)
+        return bars.withColumns(statistics).drop(*self._summaries, *self._earlier)
 
     def _per_block(self, length: int, aggregate: str, *inputs: str) -> list[str]:
         """Names of columns with the aggregate of each block of the frame, 0 if it has no value."""
@@ -76,21 +77,26 @@ class Rolling:
             offset += size
         return names
 
-    def _mean(self, x: str, length: int) -> str:
-        counts, means = self._per_block(length, "count", x), self._per_block(length, "avg", x)
-        total = _added(f"{count} * {mean}" for count, mean in zip(counts, means))
-        name = f"_mean_{x}_{length}"
-        self._means[name] = f"try_divide({total}, {_added(counts)})"
-        return name
-
-    def _pooled(self, within_blocks: list[str], x: str, y: str, length: int) -> Column:
-        """The covariance within the blocks plus that between their means."""
+    def _latest(self, x: str) -> str:
+        """Name of a column with the latest value so far."""
+        value = f"last({x}, true) OVER ({_SERIES} ROWS UNBOUNDED PRECEDING)"
+        self._summaries[f"_latest_{x}"] = f"coalesce({value}, 0D)"
+        return f"_latest_{x}"
 
-        def offsets(name: str) -> list[str]:
-            overall = self._mean(name, length)
-            return [f"({mean} - {overall})" for mean in self._per_block(length, "avg", name)]
+    def _pooled(self, within_blocks: list[str], x: str, y: str, length: int) -> str:
+        """The summed products of deviations, within the blocks and between their means.
 
+        Means are measured from a value inside the frame, which keeps the subtraction accurate.
+        """
         counts = self._per_block(length, "count", x)
-        blocks = zip(counts, within_blocks, offsets(x), offsets(y))
-        products = _added(f"{n} * ({within} + {dx} * {dy})" for n, within, dx, dy in blocks)
-        return F.expr(f"try_divide({products}, greatest({_added(counts)} - 1, 0))")
+        dx, dy = (
+            [f"({mean} - {self._latest(name)})" for mean in self._per_block(length, "avg", name)]
+            for name in (x, y)
+        )
+        products = [f"({within} + {a} * {b})" for within, a, b in zip(within_blocks, dx, dy)]
+        shift = f"{_weighted(counts, dx)} * {_weighted(counts, dy)}"
+        return f"{_weighted(counts, products)} - try_divide({shift}, {' + '.join(counts)})"
+
+    def _per_degree_of_freedom(self, total: str, x: str, length: int) -> Column:
+        count = " + ".join(self._per_block(length, "count", x))
+        return F.expr(f"try_divide({total}, greatest({count} - 1, 0))")

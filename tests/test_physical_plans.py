@@ -53,8 +53,11 @@ def test_all_indicators_share_one_shuffle_and_one_sort(data):
 
 def test_the_indicator_code_is_short_enough_to_be_compiled(spark, data, configure):
     configure({"spark.sql.adaptive.enabled": "false"})
+    silver = to_silver(data.bronze())
+    # A filter is compiled together with its own copy of every expression behind it.
+    filtered = silver.where("volatility_30d IS NOT NULL AND bb_width > 0")
     others = (QUERIES[name](spark, data.folder) for name in ("rolling_beta", "indicator_screener"))
-    for rows in (to_silver(data.bronze()), *others):
+    for rows in (silver, filtered, *others):
         sizes = re.findall(r"maxMethodCodeSize:(\d+)", plan(rows, "codegen"))
         assert max(map(int, sizes)) < LONGEST_COMPILED_METHOD
 
