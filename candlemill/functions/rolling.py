@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 _SERIES = "PARTITION BY ticker ORDER BY date"
 # More blocks would make the generated code too long for the JVM to compile.
-_MAX_BLOCKS = 6
+_MAX_BLOCKS = 10
 # A deviation this small against the mean is only the rounding of the block means.
 _RESOLUTION = 1e-14
 

@@ -28,9 +28,11 @@ def parse_lines(lines: DataFrame, suffix: str = EXCHANGE_SUFFIX) -> DataFrame:
     Headers and blank lines are skipped. Empty numbers become null; ranges are not checked.
     """
     text = F.col("line_text")
+    # Without the one-row generator, a later filter would split the line again for every field.
+    split_once = F.explode(F.array(F.split(text, ",")))
     fields = (
         lines.where((F.trim(text) != "") & (text != ",".join(FIELDS)))
-        .withColumn("parts", F.split(text, ","))
+        .withColumn("parts", split_once)
         .withColumns({name: F.trim(F.get("parts", place)) for place, name in enumerate(FIELDS)})
     )
     typed = {

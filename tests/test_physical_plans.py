@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from candlemill.operators.feed import to_raw
+from candlemill.operators.feed_text import parse_lines
 from candlemill.operators.indicators import to_silver
 from candlemill.operators.marts import latest_bars
 from candlemill.queries import audits, screens
@@ -68,6 +69,11 @@ def test_unused_indicators_and_columns_are_not_computed(spark, small_market):
     assert "ReadSchema: struct<date:timestamp_ntz,close:double,volume:bigint,ticker:string>" in text
 
 
+def test_a_text_line_is_split_once_even_under_a_filter(data):
+    accepted = parse_lines(data.table("feed_lines")).where("reject_reason IS NULL")
+    assert plan(accepted).count("split(") == 1
+
+
 def test_the_date_range_of_a_download_reaches_the_scan(data):
     text = plan(to_raw(data.download()), "formatted")
     assert "GreaterThanOrEqual(date,2022-01-01T00:00), LessThan(date,2024-12-31T00:00)" in text
