@@ -10,8 +10,8 @@ TIE_NUDGE = 1e-9
 def round_half_up(name: str, decimals: int, nudge: float = TIE_NUDGE) -> Column:
     """``round(value + nudge, decimals)`` of a named column, never giving a negative zero.
 
-    Spark rounds doubles through decimal strings in order to recognise ties, which is slow. Once
-    the nudge has moved values off the ties, floating-point rounding gives the same result.
+    Spark's own rounding goes through decimal strings in order to recognise ties, which is slow.
+    Once the nudge has moved values off the ties, floating-point rounding gives the same result.
     """
     if not nudge:
         return F.round(name, decimals)

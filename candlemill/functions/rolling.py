@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 _SERIES = "PARTITION BY ticker ORDER BY date"
 # More blocks would make the generated code too long for the JVM to compile.
 _MAX_BLOCKS = 10
-# A deviation this small against the mean is only the rounding of the block means.
+# A deviation this small against the values is only the rounding of the block means.
 _RESOLUTION = 1e-14
 
 
@@ -34,7 +34,10 @@ def _weighted(counts: list[str], values: list[str]) -> str:
 class Rolling:
     """Builds trailing statistics of named columns, which :meth:`add` then computes together.
 
-    Each covers this bar and up to ``length - 1`` earlier ones, and skips nulls.
+    Each covers this bar and up to ``length - 1`` earlier ones, and skips nulls::
+
+        rolling = Rolling()
+        averaged = rolling.add(bars, {"sma_20": rolling.mean("close", 20)})
     """
 
     def __init__(self) -> None:

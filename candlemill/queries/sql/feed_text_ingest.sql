@@ -9,7 +9,8 @@ judged AS (
         WHEN f[1] = '' THEN 'symbol'
         WHEN NOT regexp_full_match(f[2], '[0-9]{4}-[0-9]{2}-[0-9]{2}')
              OR coalesce(year(try_cast(f[2] AS DATE)), 0) < 1 THEN 'date'
-        WHEN NOT list_bool_and([p = '' OR regexp_full_match(p, '-?[0-9]+([.][0-9]+)?') FOR p IN f[3:6]])
+        WHEN NOT list_bool_and(
+            [p = '' OR regexp_full_match(p, '-?[0-9]+([.][0-9]+)?') FOR p IN f[3:6]])
              THEN 'price'
         WHEN f[7] <> '' AND NOT regexp_full_match(f[7], '-?[0-9]{1,18}') THEN 'volume'
     END AS reject_reason

@@ -1,7 +1,10 @@
 WITH moves AS (
     SELECT *, CASE WHEN close > before THEN close - before ELSE 0 END AS gain,
            CASE WHEN close < before THEN before - close ELSE 0 END AS loss
-    FROM (SELECT *, lag(close) OVER (PARTITION BY ticker ORDER BY date) AS before FROM ({usable_bars}))
+    FROM (
+        SELECT *, lag(close) OVER (PARTITION BY ticker ORDER BY date) AS before
+        FROM ({usable_bars})
+    )
 ),
 frames AS (
     SELECT *, avg(close) OVER (series ROWS 199 PRECEDING) AS sma_200,

@@ -6,15 +6,15 @@ SELECT * EXCLUDE (change, ratio, move, mean_20, mean_50, deviation, gain, loss,
        round(mean_20 + 2 * deviation + 1e-9, 4) + 0e0 AS bb_upper,
        round(mean_20 - 2 * deviation + 1e-9, 4) + 0e0 AS bb_lower,
        round((mean_20 + 2 * deviation) - (mean_20 - 2 * deviation) + 1e-9, 4) AS bb_width,
-       round(CASE WHEN loss = 0 THEN 100 ELSE 100 - 100 / (1 + gain / loss) END + 1e-9, 2) AS rsi_14,
+       round(if(loss = 0, 100, 100 - 100 / (1 + gain / loss)) + 1e-9, 2) AS rsi_14,
        round(volatility + 1e-9, 4) AS volatility_30d
 FROM (
     SELECT *,
            avg(close) OVER (series ROWS 19 PRECEDING) AS mean_20,
            avg(close) OVER (series ROWS 49 PRECEDING) AS mean_50,
            stddev_samp(close) OVER (series ROWS 19 PRECEDING) AS deviation,
-           avg(CASE WHEN change > 0 THEN change ELSE 0 END) OVER (series ROWS 13 PRECEDING) AS gain,
-           avg(CASE WHEN change < 0 THEN -change ELSE 0 END) OVER (series ROWS 13 PRECEDING) AS loss,
+           avg(if(change > 0, change, 0)) OVER (series ROWS 13 PRECEDING) AS gain,
+           avg(if(change < 0, -change, 0)) OVER (series ROWS 13 PRECEDING) AS loss,
            stddev_samp(move) OVER (series ROWS 29 PRECEDING) * sqrt(252) AS volatility
     FROM (
         SELECT *, CASE WHEN ratio > 0 THEN ln(ratio) END AS move

@@ -1,5 +1,6 @@
 WITH relabelled AS (
-    SELECT coalesce(current_ticker, ticker) AS code, coalesce(n_hops, 0) AS hops, ticker, date, close
+    SELECT coalesce(current_ticker, ticker) AS code, coalesce(n_hops, 0) AS hops,
+           ticker, date, close
     FROM ({usable_bars}) LEFT JOIN ({rename_chains}) ON ticker = old_ticker
 ),
 chosen AS (

@@ -1,5 +1,7 @@
 WITH moves AS ({daily_returns}),
-centres AS (SELECT ticker, median(log_return) AS m FROM moves GROUP BY ticker HAVING count(*) >= 30),
+centres AS (
+    SELECT ticker, median(log_return) AS m FROM moves GROUP BY ticker HAVING count(*) >= 30
+),
 spreads AS (
     SELECT ticker, m, median(abs(log_return - m)) AS d
     FROM moves JOIN centres USING (ticker)

@@ -1,5 +1,6 @@
 WITH zoned AS (
-    SELECT *, CASE WHEN rsi_14 >= 70 THEN 'overbought' WHEN rsi_14 <= 30 THEN 'oversold' END AS zone,
+    SELECT *,
+           CASE WHEN rsi_14 >= 70 THEN 'overbought' WHEN rsi_14 <= 30 THEN 'oversold' END AS zone,
            row_number() OVER (PARTITION BY ticker ORDER BY date) AS n,
            count(*) OVER (PARTITION BY ticker) AS length
     FROM ({usable_silver})

@@ -1,4 +1,6 @@
-WITH latest AS (SELECT ticker, last(sector ORDER BY date) AS sector FROM ({usable_bars}) GROUP BY ticker)
+WITH latest AS (
+    SELECT ticker, last(sector ORDER BY date) AS sector FROM ({usable_bars}) GROUP BY ticker
+)
 SELECT coalesce(latest.ticker, sector_map.ticker) AS ticker,
        CASE WHEN sector_map.ticker IS NULL THEN 'unmapped'
             WHEN latest.ticker IS NULL THEN 'no_bars'

@@ -1,4 +1,6 @@
-SELECT ticker, trade_year, n_returns, 0 - moves[k] AS var_95, 0 - list_avg(moves[1:k]) AS shortfall_95,
+SELECT ticker, trade_year, n_returns,
+       0 - moves[k] AS var_95,
+       0 - list_avg(moves[1:k]) AS shortfall_95,
        volatility
 FROM (
     SELECT ticker, CAST(year(date) AS INT) AS trade_year, count(*) AS n_returns,
