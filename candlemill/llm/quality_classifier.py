@@ -85,7 +85,8 @@ def fit_quality(
         return total.ravel()
 
     equations = sum_over_partitions(examples, normal_equations, size * (size + 1)).reshape(size, -1)
-    inverse = np.linalg.inv(equations[:, :-1] + ridge * np.eye(size))
+    # Not ``inv``: some OpenBLAS builds deadlock in it once a process has forked, as for the JVM.
+    inverse = np.linalg.pinv(equations[:, :-1] + ridge * np.eye(size), hermitian=True)
     weights = inverse @ equations[:, -1]
 
     def tally(batches: Batches) -> np.ndarray:
