@@ -13,14 +13,15 @@ from pyspark.sql import DataFrame, SparkSession
 from candlemill.errors import JobError
 from candlemill.operators.feed import Download
 from candlemill.operators.marts import latest_bars
-from candlemill.plans import bronze, daily, landing, serving, silver
+from candlemill.plans import bronze, daily, gold, landing, serving, silver
 from candlemill.plans.reporting import Reports, log
 from candlemill.queries.dataset import RUN_DATE_SETTING, Dataset
 from candlemill.queries.index import QUERIES
 from candlemill.schemas import BAR_UPDATES
 from candlemill.session import build_session
 from candlemill.settings import HISTORY_START, QualityLimits
-from candlemill.sources.folders import require_apart, scan, write_folder
+from candlemill.sources.folders import require_apart, write_folder
+from candlemill.sources.inputs import read_table
 from candlemill.sources.tables import bronze_table, silver_table
 from candlemill.sources.text_files import read_lines
 from candlemill.streaming import layers, monitors, prices
@@ -52,12 +53,14 @@ _OPTIONS = {
     "--start": {"default": HISTORY_START, "help": "first day to land", **_DAY},
     "--run-date": {"default": date.today(), "help": "the day of the run (default: today)", **_DAY},
     "--view": {"default": serving.STAGING_VIEW, "help": "name of the view (default: %(default)s)"},
-    "--reports": {"help": "also keep the whole reports in this folder"},
+    "--reports": {"help": "folder for the reports (default: the shared folder)"},
     "--output": {"help": "write the result to this folder instead of showing its first rows"},
     "--every": {"help": "keep running at an interval such as '1 minute'"},
     "--files-per-batch": {"type": int, "default": FILES_PER_BATCH, "help": "input files per batch"},
     "--until": {"dest": "run_date", "default": date.max, "help": "run date, if any", **_DAY},
-    "--large-files": {"action": "store_true", "help": "large files instead of one per ticker"},
+    "--large-files": {"action": "store_true", "help": "files by month, not one per ticker"},
+    "--ticker-buckets": {"type": int, "default": 1, "help": "folders per month for large files"},
+    "--preview": {"metavar": "TICKER", "help": "log the newest silver rows of this ticker"},
     "--stop-on-failure": {"action": "store_true", "help": "write nothing if a check fails"},
 }
 
@@ -71,6 +74,10 @@ def _download(spark: SparkSession, args: Arguments) -> Download:
     return replace(_dataset(spark, args).download(), start=args.start)
 
 
+def _layout(args: Arguments) -> dict[str, int]:
+    return {"by_ticker": not args.large_files, "ticker_buckets": args.ticker_buckets}
+
+
 def _deliver(result: DataFrame, source: str, output: str | None) -> None:
     if output is None:
         result.show(truncate=False)
@@ -80,8 +87,9 @@ def _deliver(result: DataFrame, source: str, output: str | None) -> None:
 
 
 def _daily(spark: SparkSession, args: Arguments) -> None:
-    """Run the whole load, from the feed through raw and bronze to silver."""
-    daily.run_daily_load(_download(spark, args), args.root, by_ticker=not args.large_files)
+    """Run the whole load, from the feed through raw, bronze and silver to the staging view."""
+    load = daily.DailyLoad(args.root, **_layout(args), view=args.view, preview=args.preview)
+    load.run(_download(spark, args))
 
 
 def _land(spark: SparkSession, args: Arguments) -> None:
@@ -99,7 +107,7 @@ def _bronze(spark: SparkSession, args: Arguments) -> None:
     """Clean, check and deduplicate the raw bars into bronze."""
     bronze.build_bronze(
         args.raw,
-        bronze_table(spark, args.bronze, not args.large_files),
+        bronze_table(spark, args.bronze, **_layout(args)),
         QualityLimits(args.run_date),
         stop_on_failure=args.stop_on_failure,
         reports=Reports(args.reports),
@@ -108,28 +116,28 @@ def _bronze(spark: SparkSession, args: Arguments) -> None:
 
 def _strict_bronze(spark: SparkSession, args: Arguments) -> None:
     """Build bronze from valid rows only, setting the others aside."""
-    table = bronze_table(spark, args.bronze, not args.large_files)
+    table = bronze_table(spark, args.bronze, **_layout(args))
     bronze.build_strict_bronze(args.raw, table, args.set_aside, QualityLimits(args.run_date))
 
 
 def _gated_bronze(spark: SparkSession, args: Arguments) -> None:
     """Build bronze from the daily deliveries with few enough nulls, setting the others aside."""
     require_apart(spark, args.updates, args.bronze, args.set_aside)
-    table = bronze_table(spark, args.bronze, not args.large_files)
-    updates = scan(spark, BAR_UPDATES, args.updates)
+    table = bronze_table(spark, args.bronze, **_layout(args))
+    updates = read_table(spark, BAR_UPDATES, args.updates)
     verdicts = bronze.load_deliveries(updates, table, args.set_aside, QualityLimits())
     Reports().show("held_back", verdicts.where("NOT published"))
 
 
 def _silver(spark: SparkSession, args: Arguments) -> None:
     """Compute the indicators of all bronze bars into silver."""
-    target = silver_table(spark, args.silver, not args.large_files)
-    silver.build_silver(bronze_table(spark, args.bronze), target)
+    target = silver_table(spark, args.silver, **_layout(args))
+    silver.build_silver(bronze_table(spark, args.bronze), target, args.preview)
 
 
 def _merge(spark: SparkSession, args: Arguments) -> None:
     """Merge new, late and corrected bars into bronze, and refresh what they affect in silver."""
-    updates = scan(spark, BAR_UPDATES, args.updates)
+    updates = read_table(spark, BAR_UPDATES, args.updates)
     changed = bronze.merge_updates(updates, bronze_table(spark, args.bronze))
     silver.refresh_silver(changed, silver_table(spark, args.silver))
 
@@ -146,11 +154,11 @@ def _compact(spark: SparkSession, args: Arguments) -> None:
 
 
 def _export(spark: SparkSession, args: Arguments) -> None:
-    """Copy a table with all its merged changes to a plain folder that any tool can read."""
+    """Copy a table to another folder, in either layout."""
     if args.layer == "bronze":
-        table = bronze.with_provenance(bronze_table(spark, args.source, not args.large_files))
+        table = bronze.with_provenance(bronze_table(spark, args.source, **_layout(args)))
     else:
-        table = silver_table(spark, args.source, not args.large_files)
+        table = silver_table(spark, args.source, **_layout(args))
     table.export(args.target)
 
 
@@ -159,6 +167,13 @@ def _publish(spark: SparkSession, args: Arguments) -> None:
     serving.register_staging(silver_table(spark, args.silver), args.view)
 
 
+def _gold(spark: SparkSession, args: Arguments) -> None:
+    """Load the gold facts and their dimensions from the staging view in the catalog."""
+    data = _dataset(spark, args)
+    layer = gold.GoldLayer(spark, args.target)
+    layer.load(data.table("sector_map"), data.table("trading_days"), data.limits, args.view)
+
+
 def _sql(spark: SparkSession, args: Arguments) -> None:
     """Publish the staging view over silver and run a statement on it."""
     serving.publish_staging(silver_table(spark, args.silver).read(), args.view)
@@ -176,9 +191,9 @@ def _stream_job(data: Dataset, job: str, path: str, files: int) -> StreamJob:
     spark, limits, updates = data.spark, data.limits, data.stream("bar_updates", files)
     match job:
         case "bronze":
-            return layers.keep_bronze(updates, bronze_table(spark, path))
+            return layers.keep_bronze(updates, bronze_table(spark, path, by_ticker=False))
         case "silver":
-            return layers.keep_silver(updates, silver_table(spark, path))
+            return layers.keep_silver(updates, silver_table(spark, path, by_ticker=False))
         case "quality":
             return monitors.watch_quality(updates, path, limits)
         case "silences":
@@ -205,19 +220,21 @@ def _query(spark: SparkSession, args: Arguments) -> None:
     _deliver(QUERIES[args.name](spark, _dataset(spark, args).folder), args.data, args.output)
 
 
+_LAYOUT = " --large-files --ticker-buckets"
 _COMMANDS: dict[str, tuple[Callable[[SparkSession, Arguments], None], str]] = {
-    "daily": (_daily, "--data --root --start --run-date --large-files"),
+    "daily": (_daily, "--data --root --start --run-date --view --preview" + _LAYOUT),
     "land": (_land, "--data --raw --start --run-date --reports"),
     "land-text": (_land_text, "--files --target --set-aside"),
-    "bronze": (_bronze, "--raw --bronze --run-date --reports --large-files --stop-on-failure"),
-    "strict-bronze": (_strict_bronze, "--raw --bronze --set-aside --run-date --large-files"),
-    "gated-bronze": (_gated_bronze, "--updates --bronze --set-aside --large-files"),
-    "silver": (_silver, "--bronze --silver --large-files"),
+    "bronze": (_bronze, "--raw --bronze --run-date --reports --stop-on-failure" + _LAYOUT),
+    "strict-bronze": (_strict_bronze, "--raw --bronze --set-aside --run-date" + _LAYOUT),
+    "gated-bronze": (_gated_bronze, "--updates --bronze --set-aside" + _LAYOUT),
+    "silver": (_silver, "--bronze --silver --preview" + _LAYOUT),
     "merge": (_merge, "--updates --bronze --silver"),
     "backfill": (_backfill, "--bronze --silver --first --last"),
     "compact": (_compact, "--silver --target"),
-    "export": (_export, "layer --source --target --large-files"),
+    "export": (_export, "layer --source --target" + _LAYOUT),
     "publish": (_publish, "--silver --view"),
+    "gold": (_gold, "--data --target --view --run-date"),
     "sql": (_sql, "statement --silver --view --output"),
     "latest": (_latest, "ticker --silver"),
     "stream": (_stream, "job --data --target --checkpoint --every --files-per-batch --until"),

@@ -27,6 +27,10 @@ class CopyMismatchError(JobError):
     """A copy does not hold the same rows as its source."""
 
 
+class ConvergenceError(JobError):
+    """A fit reached its safety limit before it had settled."""
+
+
 def require_columns(required: Iterable[str], present: Collection[str], source: str) -> None:
     """Refuse a source that lacks required columns, naming them."""
     if missing := [name for name in required if name not in present]:

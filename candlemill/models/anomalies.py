@@ -31,7 +31,7 @@ def _departures(bars: DataFrame) -> DataFrame:
         (F.signum(volume) * F.log1p(F.abs(volume))).alias("volume"),
     )
     quantiles = {
-        f"{name}_quantiles": F.percentile_approx(name, _QUANTILES, 200).over(whole_series())
+        f"{name}_quantiles": F.percentile(name, _QUANTILES).over(whole_series())
         for name in _MIN_SPREAD
     }
 

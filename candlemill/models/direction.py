@@ -36,7 +36,7 @@ def predict_direction(silver: DataFrame, score_from: date) -> DataFrame:
     outcome = {"went_up": following("close") > F.col("close"), "known_on": following("date")}
     rows = materialize(silver.withColumns(features | outcome).select(*BAR_KEY, *features, *outcome))
     training = rows.where(F.col("known_on") < day_literal(score_from))
-    estimator = LogisticRegression(family="binomial", regParam=1e-3, maxIter=25, tol=1e-5)
+    estimator = LogisticRegression(family="binomial", regParam=1e-3, maxIter=1000, tol=1e-5)
     log_odds = fit_linear_score(estimator, training, list(features), F.col("went_up"))
     chance = F.lit(0.5) if log_odds is None else 1 / (1 + F.exp(-log_odds))
     scored = rows.where(F.col("date") >= day_literal(score_from))

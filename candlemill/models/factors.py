@@ -1,72 +1,78 @@
 """The common factors in the returns of all tickers.
 
-The matrix of returns has a row per ticker and a column per day, so it is tall and thin. Its right
-singular vectors come from the day-by-day Gram matrix, whose size depends on the calendar alone.
+The matrix of returns has a row per ticker and a column per day. Its leading right singular vectors
+are found by subspace iteration: executors multiply their tickers with a block of a few directions,
+and only that block, of days by directions, goes back and forth.
 """
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from candlemill.operators.vectors import in_chunks, unit_matrix
+from candlemill.errors import ConvergenceError
+from candlemill.operators.summing import Batches, sum_over_partitions
+from candlemill.operators.vectors import days_of, in_chunks, unit_matrix
 from candlemill.schemas import DOUBLE, STRING, schema
 from candlemill.sources.scratch import materialize
 
-# Over thirty years of trading days, at which the Gram matrix takes 512 MB.
-_MAX_DAYS = 8192
-_STRIPE_ROWS = 32
-_STRIPE = "top int, cells binary"
+# Directions refined beside the wanted ones, and how many blocks of them are remembered. Both
+# shorten the iteration where factors are of similar strength.
+_SPARE_DIRECTIONS = 61
+_BLOCKS_KEPT = 4
+_MAX_PASSES = 200
+_NEGLIGIBLE = 1e-12
 
 
-def _gram_matrix(vectors: DataFrame, days: np.ndarray) -> np.ndarray:
-    """Sum each partition's Gram matrix, in stripes of rows so that the summing is parallel too."""
-    size = len(days)
+def _times_gram(vectors: DataFrame, days: np.ndarray, block: np.ndarray) -> np.ndarray:
+    """The block multiplied by the returns and then by their transpose."""
 
-    def partial_stripes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        gram = np.zeros((size, size))
+    def multiply(batches: Batches) -> np.ndarray:
+        product = np.zeros_like(block)
         for chunk in in_chunks(batches):
             matrix, chunk_days = unit_matrix(chunk)
-            columns = np.searchsorted(days, chunk_days)
-            gram[np.ix_(columns, columns)] += matrix.T @ matrix
-        for top in range(0, size, _STRIPE_ROWS):
-            cells = gram[top : top + _STRIPE_ROWS].tobytes()
-            yield pa.record_batch({"top": pa.array([top], pa.int32()), "cells": [cells]})
-
-    def add_stripes(stripes: pa.Table) -> pa.Table:
-        cells = sum(np.frombuffer(stripe.as_buffer()) for stripe in stripes["cells"])
-        return pa.table({"top": stripes["top"][:1], "cells": [cells.tobytes()]})
-
-    one_per_core = vectors.coalesce(vectors.sparkSession.sparkContext.defaultParallelism)
-    partials = one_per_core.mapInArrow(partial_stripes, _STRIPE)
-    stripes = sorted(partials.groupBy("top").applyInArrow(add_stripes, _STRIPE).collect())
-    return np.concatenate([np.frombuffer(cells) for _, cells in stripes]).reshape(size, size)
-
-
-def _leading_directions(gram: np.ndarray, count: int) -> np.ndarray:
-    """The strongest eigenvectors as columns, signed to sum to at least 0; zero beyond the rank."""
-    strengths, directions = np.linalg.eigh(gram)
-    found = directions[:, strengths > 1e-12 * strengths[-1]][:, ::-1][:, :count]
-    signed = found * np.where(found.sum(axis=0) < 0, -1, 1)
-    return np.pad(signed, [(0, 0), (0, count - signed.shape[1])])
-
-
-def factor_loadings(vectors: DataFrame, n_factors: int = 3) -> DataFrame:
+            rows = np.searchsorted(days, chunk_days)
+            product[rows] += matrix.T @ (matrix @ block[rows])
+        return product
+
+    return sum_over_partitions(vectors, multiply, *block.shape)
+
+
+def _leading_directions(
+    vectors: DataFrame, days: np.ndarray, count: int, tolerance: float
+) -> np.ndarray:
+    """The strongest directions as columns, signed to sum to at least 0; zero beyond the rank.
+
+    Each pass adds the errors of the best directions so far to the space in which they are sought.
+    """
+    width = count + _SPARE_DIRECTIONS
+    basis = images = np.zeros((len(days), 0))
+    errors = np.random.default_rng(0).standard_normal((len(days), width))
+    for _ in range(_MAX_PASSES):
+        block = np.linalg.qr(np.hstack((basis, errors)))[0][:, basis.shape[1] :]
+        basis = np.hstack((basis, block))
+        images = np.hstack((images, _times_gram(vectors, days, block)))
+        strengths, rotation = np.linalg.eigh(basis.T @ images)
+        best = np.argsort(-strengths)[: _BLOCKS_KEPT * width]
+        strengths, rotation = strengths[best], rotation[:, best]
+        basis, images = basis @ rotation, images @ rotation
+        errors = (images - basis * strengths)[:, :width]
+        if np.linalg.norm(errors[:, :count], axis=0).max() <= tolerance * strengths[0]:
+            found = basis[:, strengths > _NEGLIGIBLE * strengths[0]][:, :count]
+            signed = found * np.where(found.sum(axis=0) < 0, -1, 1)
+            return np.pad(signed, [(0, 0), (0, count - signed.shape[1])])
+    raise ConvergenceError(f"the factors still moved after {_MAX_PASSES} passes")
+
+
+def factor_loadings(vectors: DataFrame, n_factors: int = 3, tolerance: float = 1e-10) -> DataFrame:
     """The exposure of each ticker's unit return vector to the strongest factors."""
-    spark = vectors.sparkSession
     result = schema(ticker=STRING, **{f"loading_{n + 1}": DOUBLE for n in range(n_factors)})
     vectors = materialize(vectors)
-    found_days = vectors.select(F.explode("entries.day")).distinct().limit(_MAX_DAYS + 1).collect()
-    if not found_days:
-        return spark.createDataFrame([], result)
-    if len(found_days) > _MAX_DAYS:
-        raise ValueError(f"factors can span at most {_MAX_DAYS} distinct days; shorten the period")
-    days = np.sort([day for (day,) in found_days])
-    factors = _leading_directions(_gram_matrix(vectors, days), n_factors)
+    days = days_of(vectors)
+    if not len(days):
+        return vectors.sparkSession.createDataFrame([], result)
+    factors = _leading_directions(vectors, days, n_factors, tolerance)
 
-    def project(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def project(batches: Batches) -> Batches:
         for chunk in in_chunks(batches):
             matrix, chunk_days = unit_matrix(chunk)
             loadings = matrix @ factors[np.searchsorted(days, chunk_days)]

@@ -7,6 +7,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from candlemill.errors import ConvergenceError
+
 
 def fit_linear_score(
     estimator: Estimator, training: DataFrame, features: Sequence[str], label: Column
@@ -18,5 +20,7 @@ def fit_linear_score(
         array_to_vector(F.array(*features)).alias("features"), label.cast("double").alias("label")
     )
     model = estimator.fit(examples)
+    if model.summary.totalIterations >= estimator.getMaxIter():
+        raise ConvergenceError(f"the fit still moved after {estimator.getMaxIter()} iterations")
     terms = (float(weight) * F.col(name) for weight, name in zip(model.coefficients, features))
     return sum(terms, F.lit(model.intercept))

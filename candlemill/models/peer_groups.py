@@ -8,6 +8,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from candlemill.errors import ConvergenceError
 from candlemill.functions.numeric import varies
 from candlemill.functions.series import log_return
 from candlemill.operators.returns import turnover
@@ -41,5 +42,8 @@ def cluster_profiles(profiles: DataFrame, n_clusters: int = 5, seed: int = 0) ->
     points = profiles.withColumn("point", array_to_vector(F.array(*_FEATURES)))
     scaler = StandardScaler(inputCol="point", outputCol="features", withMean=True)
     scaled = scaler.fit(points).transform(points)
-    k_means = KMeans(k=n_clusters, seed=seed, maxIter=50, tol=0.01, predictionCol="cluster")
-    return k_means.fit(scaled).transform(scaled).select(*profiles.columns, "cluster")
+    k_means = KMeans(k=n_clusters, seed=seed, maxIter=1000, tol=0.01, predictionCol="cluster")
+    model = k_means.fit(scaled)
+    if model.summary.numIter >= k_means.getMaxIter():
+        raise ConvergenceError("the peer groups did not settle")
+    return model.transform(scaled).select(*profiles.columns, "cluster")

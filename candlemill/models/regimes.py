@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from candlemill.errors import ConvergenceError
 from candlemill.functions.numeric import clip
 from candlemill.functions.series import log_return
 from candlemill.operators.vectors import in_chunks
@@ -90,9 +91,13 @@ def return_sequences(bars: DataFrame) -> DataFrame:
     )
 
 
-def fit_regimes(sequences: DataFrame, max_passes: int = 15, tolerance: float = 0.01) -> RegimeModel:
-    """Refit until no parameter moves by more than ``tolerance`` of itself."""
-    model = _STARTING_MODEL
+def fit_regimes(
+    sequences: DataFrame,
+    model: RegimeModel = _STARTING_MODEL,
+    tolerance: float = 0.01,
+    max_passes: int = 1000,
+) -> RegimeModel:
+    """Refit ``model`` until no parameter moves by more than ``tolerance`` of itself, or fail."""
     for _ in range(max_passes):
         counts = sequences.mapInArrow(model.expected_counts, "counts array<double>")
         sums = counts.agg(*(F.sum(F.col("counts")[place]) for place in range(8))).first()
@@ -102,8 +107,8 @@ def fit_regimes(sequences: DataFrame, max_passes: int = 15, tolerance: float = 0
         earlier, model = model, RegimeModel(variances, flows / flows.sum(axis=1, keepdims=True))
         ratios = [model.variances / earlier.variances, *(model.transitions / earlier.transitions)]
         if np.allclose(ratios, 1, atol=tolerance):
-            break
-    return model
+            return model
+    raise ConvergenceError(f"the regimes still moved after {max_passes} passes")
 
 
 def label_regimes(bars: DataFrame) -> DataFrame:

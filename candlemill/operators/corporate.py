@@ -1,14 +1,21 @@
 """Changes to the instruments themselves: splits, dividends, renames and moves between sectors."""
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from candlemill.functions.numeric import log_ratio
-from candlemill.functions.series import log_return, run_number, spread_series, whole_series
+from candlemill.functions.series import (
+    bar_number,
+    log_return,
+    run_number,
+    spread_series,
+    whole_series,
+)
 from candlemill.operators.graphs import follow_links
 from candlemill.operators.keys import keep_greatest, keep_least
 from candlemill.schemas import BAR_KEY
 from candlemill.settings import UNKNOWN_SECTOR
+from candlemill.sources.scratch import materialize
 
 
 def standing_actions(actions: DataFrame) -> DataFrame:
@@ -32,6 +39,11 @@ def _forwards() -> WindowSpec:
     return whole_series().orderBy("date", F.asc_nulls_last("kind"))
 
 
+def _bars_before() -> Column:
+    """The number of bars that come before a row of a timeline."""
+    return F.count("close").over(_forwards().rowsBetween(Window.unboundedPreceding, -1))
+
+
 def readjust(bars: DataFrame, actions: DataFrame) -> DataFrame:
     """Scale each close by the splits and dividends that came after it.
 
@@ -57,22 +69,62 @@ def split_evidence(bars: DataFrame, actions: DataFrame) -> DataFrame:
     """Every announced split beside the price step across its ex-date.
 
     A split ``shows_in_prices`` if that step is nearer to its ratio than to no change. Adjusting
-    for one that does not would put a false jump into the history. Both are null for a split
+    for one that does not would put a false jump into the history. Splits between the same two bars
+    share one step, which is held against the product of their ratios. Both are null for a split
     without bars on either side.
     """
     splits = standing_actions(actions).where(F.col("kind") == "split")
-    step = F.lag("close").over(_forwards()) / F.lead("close").over(_forwards())
-    observed = F.col("observed_ratio")
-    shows = F.abs(log_ratio(observed, "amount")) < F.abs(F.log(observed))
+    # A gap is the splits since the last bar, together with the bar that follows them.
+    in_gap = Window.partitionBy("ticker", "bars_before")
+    close_before = F.last("close", ignorenulls=True).over(_forwards())
+    observed = F.col("close_before") / F.max("close").over(in_gap)
+    shows = F.abs(log_ratio(observed, F.product("amount").over(in_gap))) < F.abs(F.log(observed))
     return (
         _timeline(bars, splits)
-        .withColumn("observed_ratio", step)
+        .withColumns({"bars_before": _bars_before(), "close_before": close_before})
+        .withColumns({"observed_ratio": observed, "shows_in_prices": shows})
         .where(F.isnotnull("kind"))
-        .select(*BAR_KEY, "amount", observed, shows.alias("shows_in_prices"))
+        .select(*BAR_KEY, "amount", "observed_ratio", "shows_in_prices")
         .withColumnsRenamed({"date": "ex_date", "amount": "announced_ratio"})
     )
 
 
+def event_study(bars: DataFrame, actions: DataFrame, reach: int = 10) -> DataFrame:
+    """Per kind of action, how returns differ from the market's up to ``reach`` bars around it.
+
+    Offset 0 is the first bar from the ex-date on. Every distinct ticker, ex-date and kind is an
+    event, whatever its amount, if the ticker has bars on both sides of it.
+    """
+    closes = bars.select(*BAR_KEY, "close")
+    returns = materialize(closes.withColumns({"log_return": log_return(), "bar": bar_number()}))
+    # One row per day.
+    market = F.broadcast(returns.groupBy("date").agg(F.avg("log_return").alias("market")))
+    announced = actions.select("ticker", "ex_date", "kind").dropna().distinct()
+    before, offset = F.col("bars_before"), F.col("bar_offset")
+    around = (
+        _timeline(returns, announced)
+        .withColumns(
+            {"bars_before": _bars_before(), "n_bars": F.count("close").over(whole_series())}
+        )
+        .where(F.isnotnull("kind") & (before > 0) & (before < F.col("n_bars")))
+        .withColumn("bar_offset", F.explode(F.sequence(F.lit(-reach), F.lit(reach))))
+        .select("ticker", "kind", offset, (before + 1 + offset).alias("bar"))
+    )
+    abnormal = F.col("log_return") - F.col("market")
+    so_far = Window.partitionBy("kind").orderBy(offset)
+    return (
+        around.join(returns.where(F.isnotnull("log_return")), ["ticker", "bar"])
+        .join(market, "date")
+        .groupBy("kind", offset)
+        .agg(
+            F.count("*").alias("n_events"),
+            F.avg(abnormal).alias("mean_abnormal"),
+            F.stddev_samp(abnormal).alias("stddev_abnormal"),
+        )
+        .withColumn("cumulative_abnormal", F.sum("mean_abnormal").over(so_far))
+    )
+
+
 def sector_history(bars: DataFrame) -> DataFrame:
     """The periods in which each ticker had one known sector; ``valid_to`` is exclusive."""
     known = bars.where(~F.col("sector").isin("", UNKNOWN_SECTOR))

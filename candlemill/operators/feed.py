@@ -112,6 +112,23 @@ def symbol_outcomes(download: Download) -> DataFrame:
     )
 
 
+def failure_reasons(outcomes: DataFrame, errors: DataFrame) -> DataFrame:
+    """Each symbol that did not land, with its distinct errors and the message of the last one."""
+    raised = (
+        errors.select("symbol", "failed_at", "message")
+        .distinct()
+        .groupBy("symbol")
+        .agg(
+            F.count("*").alias("n_errors"),
+            F.min("failed_at").alias("first_failed_at"),
+            F.max("failed_at").alias("last_failed_at"),
+            F.max(F.struct("failed_at", "message"))["message"].alias("last_message"),
+        )
+    )
+    failed = outcomes.where(F.col("status") != "ok").select("symbol", "status")
+    return failed.join(raised, "symbol", "left").fillna(0, "n_errors")
+
+
 def outcome_totals(outcomes: DataFrame) -> DataFrame:
     """One row with the numbers of symbols that succeeded and failed."""
     succeeded = F.col("status") == "ok"

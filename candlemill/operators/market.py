@@ -65,11 +65,10 @@ def _ranked_by_volatility(levels: DataFrame) -> DataFrame:
     return levels.withColumns(ranks).drop("count")
 
 
-def volatility_ranks(silver: DataFrame, max_window_rows: int = 100_000) -> DataFrame:
+def volatility_ranks(silver: DataFrame) -> DataFrame:
     """Each row's rank by volatility on its day, in the market and in its sector.
 
-    The rows are ranked directly only if no day has more than ``max_window_rows``. Beyond that,
-    ranks are worked out on the counts of each value and joined back: stored volatility is rounded,
+    Ranks are worked out on the counts of each value and joined back: stored volatility is rounded,
     so a day has a limited number of values however many tickers there are.
     """
     rows = materialize(
@@ -77,8 +76,6 @@ def volatility_ranks(silver: DataFrame, max_window_rows: int = 100_000) -> DataF
             *BAR_KEY, sector_or_unknown().alias("sector"), "volatility_30d"
         )
     )
-    if rows.groupBy("date").count().where(F.col("count") > max_window_rows).isEmpty():
-        return _ranked_by_volatility(rows.withColumn("count", F.lit(1)))
     level = ["date", "sector", "volatility_30d"]
     ranks = _ranked_by_volatility(rows.groupBy(level).count())
     return rows.join(ranks, level).select("ticker", *ranks.columns)

@@ -31,6 +31,12 @@ def return_vectors(bars: DataFrame, min_returns: int = 200, max_move: float = 0.
     )
 
 
+def days_of(vectors: DataFrame) -> np.ndarray:
+    """The days on which any vector has an entry, in order. The calendar bounds their number."""
+    days = vectors.select(F.explode("entries.day")).distinct()
+    return np.sort([day for (day,) in days.collect()])
+
+
 def unit_matrix(vectors: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     """The vectors as rows of length 1, and the day that each column stands for."""
     entries = pc.list_flatten(vectors["entries"])

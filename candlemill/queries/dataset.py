@@ -19,6 +19,8 @@ from candlemill.streaming.running import FILES_PER_BATCH, read_stream
 
 RUN_DATE_SETTING = "spark.candlemill.runDate"
 DEFAULT_RUN_DATE = "2024-12-31"
+# The ticker that ready-made lookups and previews show unless they are given another.
+EXAMPLE_TICKER = "ZEVQOR"
 
 TABLES = {
     "raw_bars": schemas.RAW_BARS,
@@ -67,6 +69,10 @@ class Dataset:
         """A place in the shared folder where this run may write."""
         return f"{self._workspace}/{name}"
 
+    def work_name(self, name: str) -> str:
+        """A name in the catalog that no other run uses."""
+        return f"{name}_{self._workspace[-12:]}"
+
     def download(self, bars: DataFrame | None = None) -> Download:
         """The run date's download, with ``bars`` in place of the stored feed if given."""
         return Download(

@@ -1,10 +1,19 @@
-"""How much a ticker can lose, and what it moves together with."""
+"""How much a ticker can lose, what it moves together with, and portfolios of many."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from candlemill.models.least_risk import least_risk_weights
 from candlemill.operators import risk, similarity
+from candlemill.operators.backtest import trend_portfolio
+from candlemill.operators.corporate import readjust
+from candlemill.operators.indicators import to_silver
+from candlemill.operators.irregularities import unit_errors
+from candlemill.operators.quality import usable
 from candlemill.operators.vectors import return_vectors
 from candlemill.queries.dataset import Dataset
+from candlemill.schemas import BAR_KEY
+from candlemill.sources.scratch import materialize
 
 
 def max_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,3 +47,21 @@ def correlation_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     vectors = return_vectors(data.usable_bars())
     return similarity.correlation_groups(vectors, data.table("sector_map"))
+
+
+def min_variance_portfolio(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fully invested, long-only mix of all tickers that has the least volatility."""
+    return least_risk_weights(return_vectors(Dataset(spark, data_dir).usable_bars()))
+
+
+def portfolio_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily value of holding all tickers above their 50-bar average, rebalanced monthly."""
+    data = Dataset(spark, data_dir)
+    named = data.closes().dropna(subset="ticker")
+    silver = materialize(to_silver(named).select(*BAR_KEY, "close", "sma_50"))
+    misquoted = unit_errors(silver.where(F.isnotnull("date") & (F.col("close") > 0)))
+    bars = usable(silver, data.limits)
+    prices = readjust(bars, data.table("corporate_actions")).select(*BAR_KEY, "adjusted_close")
+    sound = bars.join(prices, list(BAR_KEY)).join(misquoted, list(BAR_KEY), "left_anti")
+    priced = sound.withColumnRenamed("adjusted_close", "price")
+    return trend_portfolio(priced, data.table("trading_days"))

@@ -24,11 +24,20 @@ def bar_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish_table(versions, "bar_versions", data.work_path("bar_versions"))
 
 
-def bars_as_known(spark: SparkSession, data_dir: str, day: date | None = None) -> DataFrame:
+def bars_as_known(
+    spark: SparkSession, data_dir: str, day: date | None = None, loaded_on: date | None = None
+) -> DataFrame:
     """Bronze as it stood when a day began, by default the first of the run date's month."""
     data = Dataset(spark, data_dir)
     bronze, updates = best_bars(data.table("raw_bars")), data.table("bar_updates")
-    return revisions.as_known_before(bronze, updates, day or data.limits.run_date.replace(day=1))
+    day = day or data.limits.run_date.replace(day=1)
+    return revisions.as_known_before(bronze, updates, day, loaded_on)
+
+
+def action_event_study(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How prices move against the market in the ten bars before and after dividends and splits."""
+    data = Dataset(spark, data_dir)
+    return corporate.event_study(data.usable_bars(), data.table("corporate_actions"))
 
 
 def split_evidence(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,9 +7,8 @@ from candlemill.functions.text import ticker_of, tidy_ticker
 from candlemill.operators import feed
 from candlemill.operators.cleaning import deduplicate, normalize
 from candlemill.operators.feed_text import parse_lines
-from candlemill.operators.keys import matching
 from candlemill.operators.profiles import ticker_profile
-from candlemill.operators.revisions import disagreeing_closes
+from candlemill.operators.revisions import unconfirmed_closes
 from candlemill.plans.landing import ingest_lines, land_download
 from candlemill.queries.dataset import Dataset
 from candlemill.sources.landing import read_landing, replace_tickers
@@ -51,6 +50,12 @@ def feed_to_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_landing(spark, data.work_path("raw"))
 
 
+def fetch_failure_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the download and return its report of why each failed symbol did not arrive."""
+    data = Dataset(spark, data_dir)
+    return land_download(data.download(), data.work_path("raw")).failed
+
+
 def raw_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the download over the earlier raw bars, and describe each ticker in the folder."""
     data = Dataset(spark, data_dir)
@@ -75,15 +80,15 @@ def feed_text_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def text_feed_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Closes in the end-of-day text files that the download does not confirm, for its tickers."""
+    """Closes in the end-of-day text files that the download does not confirm, and why not."""
     data = Dataset(spark, data_dir)
     from_text = deduplicate(parse_lines(data.table("feed_lines")).select(_QUOTE))
     delivered = feed.flatten(data.table("feed_bars")).withColumns(
         {"ticker": ticker_of(), "date": F.col("date").cast("date")}
     )
     from_download = deduplicate(delivered.select(_QUOTE))
-    comparable = matching(from_text, delivered.select("ticker").distinct(), ["ticker"])
-    return disagreeing_closes(comparable, from_download, data.limits.price_tolerance)
+    failed = data.table("fetch_errors").select(ticker_of().alias("ticker"))
+    return unconfirmed_closes(from_text, from_download, failed, data.limits.price_tolerance)
 
 
 def union_files(spark: SparkSession, data_dir: str) -> DataFrame:

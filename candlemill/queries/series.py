@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from candlemill.operators import calendars, marts, smoothing
 from candlemill.operators.cleaning import best_bars
 from candlemill.operators.indicators import to_silver, with_indicators
-from candlemill.queries.dataset import Dataset
+from candlemill.queries.dataset import EXAMPLE_TICKER, Dataset
 from candlemill.schemas import BAR_KEY
 from candlemill.settings import IndicatorPeriods
 
@@ -63,7 +63,7 @@ def indicators_custom_periods(
 
 
 def latest_bars(
-    spark: SparkSession, data_dir: str, ticker: str = "ZEVQOR", count: int = 5
+    spark: SparkSession, data_dir: str, ticker: str = EXAMPLE_TICKER, count: int = 5
 ) -> DataFrame:
     """The newest silver rows of one ticker."""
     # Unlike a test of the trimmed ticker, this lets the scan skip row groups.

@@ -6,7 +6,8 @@ splits AS (
 )
 SELECT splits.ticker, ex_date, amount AS announced_ratio,
        before.close / after.close AS observed_ratio,
-       abs(ln(observed_ratio / amount)) < abs(ln(observed_ratio)) AS shows_in_prices
+       abs(ln(observed_ratio / product(amount) OVER (PARTITION BY splits.ticker, after.date)))
+           < abs(ln(observed_ratio)) AS shows_in_prices
 FROM splits
 ASOF LEFT JOIN bars AS before ON before.ticker = splits.ticker AND before.date < ex_date
 ASOF LEFT JOIN bars AS after ON after.ticker = splits.ticker AND after.date >= ex_date

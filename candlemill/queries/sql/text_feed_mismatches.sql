@@ -9,7 +9,15 @@ from_download AS (
     FROM ({flat_feed})
     GROUP BY ALL
 )
-SELECT *
-FROM from_text LEFT JOIN from_download USING (ticker, date)
-WHERE close IS NOT NULL AND ticker IN (SELECT ticker FROM from_download)
-  AND coalesce(abs(close - trusted_close) > 0.01, true)
+SELECT ticker, date, close,
+       CASE WHEN NOT failed THEN trusted_close END AS trusted_close,
+       CASE WHEN failed THEN 'failed_download'
+            WHEN ticker NOT IN (SELECT ticker FROM from_download) THEN 'not_delivered'
+            WHEN trusted_close IS NULL THEN 'missing_day'
+            WHEN abs(close - trusted_close) > 0.01 THEN 'differs' END AS reason
+FROM (
+    SELECT *, ticker IN (SELECT replace(symbol, '.AX', '') FROM fetch_errors) AS failed
+    FROM from_text LEFT JOIN from_download USING (ticker, date)
+)
+WHERE close IS NOT NULL AND ticker IS NOT NULL
+  AND (failed OR coalesce(abs(close - trusted_close) > 0.01, true))

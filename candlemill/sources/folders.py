@@ -4,7 +4,7 @@ from collections.abc import Iterator, Mapping
 from contextlib import AbstractContextManager, closing, contextmanager
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from candlemill.errors import FolderConflictError, IncompleteFolderError
@@ -18,6 +18,7 @@ WITHOUT_CHECKSUM_FILES = {
     "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
     "fs.file.impl.disable.cache": "true",
 }
+_MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
@@ -44,12 +45,20 @@ def file_size(spark: SparkSession, path: str) -> int | None:
     return file_system.getFileStatus(location).getLen() if file_system.isFile(location) else None
 
 
-def child_names(spark: SparkSession, path: str) -> list[str]:
-    """Names of the entries directly in a folder; none if it is absent."""
+def read_bytes(spark: SparkSession, path: str, offset: int, length: int) -> bytes:
+    """A short stretch of a file."""
     file_system, location = _locate(spark, path)
-    if not file_system.exists(location):
-        return []
-    return [status.getPath().getName() for status in file_system.listStatus(location)]
+    with closing(file_system.open(location)) as file:
+        file.seek(offset)
+        return bytes(file.readNBytes(length))
+
+
+def child_names(spark: SparkSession, path: str) -> Iterator[str]:
+    """Names of the entries directly in a folder, fetched as they are asked for; none if absent."""
+    file_system, location = _locate(spark, path)
+    if file_system.exists(location):
+        for status in file_system.listStatus(location):
+            yield status.getPath().getName()
 
 
 def is_complete(spark: SparkSession, path: str) -> bool:
@@ -110,18 +119,26 @@ def read_folder(spark: SparkSession, schema: StructType, path: str) -> DataFrame
     return scan(spark, schema, path)
 
 
+def withdraw(spark: SparkSession, path: str) -> None:
+    """Mark a folder as no longer to be read."""
+    if is_complete(spark, path):
+        write_text(spark, f"{path}/{SUCCESS_FLAG}", _WITHDRAWN)
+
+
 def write_folder(rows: DataFrame, path: str, *partition_by: str) -> None:
     """Replace the contents of a folder with ``rows``, as they are partitioned."""
-    if is_complete(rows.sparkSession, path):
-        write_text(rows.sparkSession, f"{path}/{SUCCESS_FLAG}", _WITHDRAWN)
-    (
-        rows.write.mode("overwrite")
-        .option("partitionOverwriteMode", "static")
-        .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        .options(**WITHOUT_CHECKSUM_FILES)
-        .partitionBy(*partition_by)
-        .parquet(path)
-    )
+    withdraw(rows.sparkSession, path)
+    _overwriting(rows, "static", partition_by).option(_MARK_SUCCESS, "true").parquet(path)
+
+
+def write_partitions(rows: DataFrame, path: str, *partition_by: str) -> None:
+    """Replace the partitions that occur in ``rows``; the files of all others stay untouched."""
+    _overwriting(rows, "dynamic", partition_by).parquet(path)
+
+
+def _overwriting(rows: DataFrame, mode: str, partition_by: tuple[str, ...]) -> DataFrameWriter:
+    options = {"partitionOverwriteMode": mode, **WITHOUT_CHECKSUM_FILES}
+    return rows.write.mode("overwrite").options(**options).partitionBy(*partition_by)
 
 
 def store(rows: DataFrame, path: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql.types import StructType
 
 from candlemill.errors import require_columns
 from candlemill.sources.folders import exists, scan
+from candlemill.sources.footers import file_layouts
 
 FORMATS = ("parquet", "orc", "json", "csv")
 # The columns that a delivery may leave out.
@@ -19,19 +20,31 @@ def find_table(spark: SparkSession, folder: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, schema: StructType, path: str) -> DataFrame:
-    """A file or folder in the format that its name ends in. A malformed value stops the read."""
+    """A file or folder in the format that its name ends in.
+
+    A source without a required column is refused, and a malformed value stops the read.
+    """
     file_format = path.rpartition(".")[2]
     if file_format == "csv":
         return _read_csv(spark, schema, path)
     if file_format in ("orc", "json"):
+        found = spark.read.load(path, file_format, mergeSchema=True).columns
+        # A JSON file without rows has no columns either.
+        require_columns(_required(schema) if found else [], [name.lower() for name in found], path)
         return spark.read.load(path, file_format, schema, mode="FAILFAST")
+    file_layouts(spark, path, _required(schema))
     return scan(spark, schema, path)
 
 
+def _required(schema: StructType) -> list[str]:
+    """The columns that a delivery must have."""
+    return [name for name in schema.names if name not in _OPTIONAL]
+
+
 def _read_csv(spark: SparkSession, schema: StructType, path: str) -> DataFrame:
     """Columns are taken by their headings; a schema given to the reader would go by position."""
     text = spark.read.csv(path, header=True, enforceSchema=False, mode="FAILFAST")
     present = [heading.lower() for heading in text.columns]
-    require_columns([name for name in schema.names if name not in _OPTIONAL], present, path)
+    require_columns(_required(schema), present, path)
     whole = text.withColumns({name: F.lit(None) for name in schema.names if name not in present})
     return whole.select([F.col(field.name).cast(field.dataType) for field in schema])

@@ -37,13 +37,7 @@ def replace_tickers(bars: DataFrame, path: str) -> None:
         raise FolderConflictError(f"{path} belongs to a stream, whose log would hide these files")
     folders.write_text(spark, f"{path}/{_RECEIPT}", "")
     with folders.session_defaults(spark, SMALL_TASKS):
-        (
-            by_ticker_folder(bars)
-            .write.mode("overwrite")
-            .options(partitionOverwriteMode="dynamic", **folders.WITHOUT_CHECKSUM_FILES)
-            .partitionBy(FOLDER_COLUMN)
-            .parquet(path)
-        )
+        folders.write_partitions(by_ticker_folder(bars), path, FOLDER_COLUMN)
     folders.write_text(spark, f"{path}/{_RECEIPT}", datetime.now().astimezone().isoformat())
 
 

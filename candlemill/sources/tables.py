@@ -1,35 +1,33 @@
 """Stored tables with one row per key, which can be replaced whole or changed row by row.
 
-A full load is a plain Parquet folder. An upsert never rewrites it: the changed rows go to a new
-folder under ``_changes``, and reads lay those over the full load. A change therefore costs what
-it holds rather than what the table holds, and one that is stopped halfway is simply not there.
-A table has one writer at a time.
+A table is a plain partitioned Parquet folder at all times, so any reader sees every merged row. A
+change rewrites only the partitions that it touches. Their new contents are first stored under
+``_pending``. If the rewrite is stopped, this library reads them from there, and the next change
+completes it. A table has one writer at a time.
 """
 
 import dataclasses
-import uuid
-from typing import NamedTuple
+import re
+from collections import defaultdict
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from candlemill import schemas
+from candlemill.errors import FolderConflictError
 from candlemill.functions.series import spread_series
-from candlemill.operators.keys import keep_greatest, matching, not_matching
+from candlemill.functions.text import is_one_of
+from candlemill.operators.keys import matching, not_matching
 from candlemill.sources import folders
+from candlemill.sources.scratch import cached
 
-# This many change sets of one size are merged into one, so reads open only a few folders and a row
-# is rewritten a logarithmic number of times.
-_MERGE_FACTOR = 8
-# The longest list of days that is handed to the Parquet scan as a filter.
-_MAX_FILTER_DAYS = 4096
+_MONTH = "month_start"
+_BUCKET = "ticker_bucket_of_"
 
-
-class _ChangeSet(NamedTuple):
-    first: int
-    last: int
-    path: str
+# Partition columns by name, each with its value in terms of the key.
+Layout = dict[str, Column]
 
 
 @dataclasses.dataclass(frozen=True)
@@ -37,8 +35,8 @@ class KeyedTable:
     """A Parquet table that is unique on ``key``, null being a key value like any other.
 
     With ``by_ticker``, a full load is laid out as one file per ticker, which suits lookups.
-    Otherwise it is a few large files, which suits scans. Either layout can be read either way.
-    Files are sorted by the date column ``day``, so that reads of a few days skip most pages.
+    Otherwise it has a folder per month of ``day`` in each of ``ticker_buckets``, which suits scans
+    and merges. Reads and changes follow the layout that they find.
     """
 
     spark: SparkSession
@@ -47,122 +45,181 @@ class KeyedTable:
     key: tuple[str, ...] = schemas.BAR_KEY
     day: str = "date"
     by_ticker: bool = False
+    ticker_buckets: int = 1
 
     def create_if_absent(self) -> "KeyedTable":
         """Start the table without rows unless its folder is already in use."""
-        if not folders.child_names(self.spark, self.path):
+        if not any(folders.child_names(self.spark, self.path)):
             folders.write_text(self.spark, f"{self.path}/{folders.SUCCESS_FLAG}", "")
         return self
 
     def is_blank(self) -> bool:
-        """Whether nothing has been written since :meth:`create_if_absent`."""
-        return folders.child_names(self.spark, self.path) == [folders.SUCCESS_FLAG]
-
-    def has_changes(self) -> bool:
-        """Whether the table differs from its last full load, which is all that other tools see."""
-        return bool(self._change_sets())
+        """Whether no row has been written since :meth:`create_if_absent`."""
+        return self._first_entry() is None and not self._is_unfinished()
 
-    def read(self, key_filter: Column | str = "true") -> DataFrame:
-        """The rows as they stand now, or those that meet a condition on the key columns.
+    def read(self) -> DataFrame:
+        """The rows as they stand now. Read again after a change, which replaces their files."""
+        return self._read(self._layout()).select(self.schema.names)
 
-        Later upserts do not alter the returned frame.
-        """
-        loaded = folders.read_folder(self.spark, self.schema, self.path).where(key_filter)
-        change_sets = self._change_sets()
-        if not change_sets:
-            return loaded
-        replaced = self._scan_changes(change_sets).where(key_filter)
-        changed = self._latest_changes(change_sets).where(key_filter).where(~F.col("_deleted"))
-        return not_matching(loaded, replaced, self.key).union(changed.select(self.schema.names))
+    def read_namesakes_of(self, rows: DataFrame) -> DataFrame:
+        """The stored rows whose key occurs in ``rows``, from just the partitions that have them."""
+        layout = self._layout()
+        stored = self._read(layout).where(_in_partitions_of(rows, layout) if layout else "true")
+        return matching(stored.select(self.schema.names), rows, self.key)
 
     def read_days_of(self, rows: DataFrame) -> DataFrame:
         """The stored rows on the days that occur in ``rows``. The day must be part of the key."""
-        days = rows.select(self.day).distinct()
-        listed = [row[0] for row in days.select(F.unix_date(self.day)).take(_MAX_FILTER_DAYS + 1)]
-        if len(listed) > _MAX_FILTER_DAYS:
-            return matching(self.read(), days, [self.day])
-        literals = [f"date_from_unix_date({number})" for number in listed if number is not None]
-        wanted = f"{self.day} IN ({', '.join(literals)})" if literals else "false"
-        return self.read(f"{wanted} OR {self.day} IS NULL" if None in listed else wanted)
+        layout, day = self._layout(), F.col(self.day)
+        # The calendar bounds this list, however many rows there are.
+        found = rows.select(day, F.trunc(day, "month")).distinct().collect()
+        stored = self._read(layout).where(is_one_of(self.day, (row[0] for row in found)))
+        if _MONTH in layout:
+            stored = stored.where(is_one_of(_MONTH, {row[1] for row in found}))
+        return stored.select(self.schema.names)
+
+    def read_since(self, starts: DataFrame) -> DataFrame:
+        """The partitions that hold each ``ticker`` of ``starts`` from its day ``since`` on.
+
+        A null ``since`` asks for the ticker's whole history. Other rows may come along.
+        """
+        if not (layout := self._layout()):
+            return self.read()
+        name, folder = next(iter(layout.items()))
+        # Null comes first in the order of a struct, but would be skipped among dates.
+        earliest = F.min(F.struct(F.trunc("since", "month").alias("month")))["month"]
+        wanted = defaultdict(list)
+        for number, month in starts.groupBy(F.xxhash64(folder)).agg(earliest).collect():
+            wanted[month].append(number)
+        when = _MONTH if _MONTH in layout else self.day
+        conditions = [
+            is_one_of(f"xxhash64({name})", numbers) + f" AND {when} >= DATE '{month}'" * bool(month)
+            for month, numbers in wanted.items()
+        ]
+        stored = self._read(layout).where(" OR ".join(conditions) or "false")
+        return stored.select(self.schema.names)
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table. Reads are refused until the write has finished."""
-        rows = rows.select(self.schema.names)
-        if self.by_ticker:
-            clustered = spread_series(rows).sortWithinPartitions("ticker", self.day)
-            folders.write_folder(clustered, self.path, "ticker")
-        else:
-            folders.write_folder(rows.sortWithinPartitions(self.day), self.path)
+        layout = self._layout_for(self.by_ticker, self.ticker_buckets)
+        folders.write_folder(self._clustered(rows, layout), self.path, *layout)
 
     def upsert(self, rows: DataFrame) -> None:
-        """Atomically insert ``rows``, which are unique on the key, over any stored namesakes."""
-        self._commit(rows.withColumn("_deleted", F.lit(False)))
+        """Insert ``rows``, which are unique on the key, over any stored namesakes."""
+        layout = self._prepare_change()
+        with cached(rows.select(self.schema.names)) as rows:
+            stored = self._read(layout).where(_in_partitions_of(rows, layout))
+            self._stage(not_matching(stored, rows, self.key).select(rows.columns).union(rows))
+        self._finish(layout)
 
     def replace_where(self, condition: Column, rows: DataFrame) -> None:
-        """Atomically make ``rows`` the only rows that meet ``condition``."""
-        rows = rows.where(condition).withColumn("_deleted", F.lit(False))
-        vacated = not_matching(self.read().where(condition), rows, self.key)
-        removals = vacated.select(*self.key, F.lit(True).alias("_deleted"))
-        self._commit(rows.unionByName(removals, allowMissingColumns=True))
+        """Make ``rows`` the only rows that meet ``condition``, a condition on the key."""
+        layout = self._prepare_change()
+        stored = self._read(layout)
+        with cached(rows.select(self.schema.names).where(condition)) as rows:
+            outdated = stored.where(condition)
+            touched = _in_partitions_of(outdated.select(rows.columns).union(rows), layout)
+            kept = stored.where(touched).where(~condition.eqNullSafe(True))
+            staged = self._stage(kept.select(rows.columns).union(rows))
+        # An overwrite passes over the partitions for which it has no rows.
+        emptied = outdated.where(f"NOT {_in_partitions_of(staged, layout)}")
+        folder = F.regexp_replace("_metadata.file_path", "/[^/]*$", "")
+        for (uri,) in emptied.select(folder).distinct().collect():
+            folders.write_folder(staged.drop(*layout).limit(0), unquote(uri))
+        self._finish(layout)
 
     def export(self, path: str) -> "KeyedTable":
-        """Write the rows as they stand to another folder, as a full load without change sets."""
+        """Write the rows to another folder, in the layout that this object asks for."""
         folders.require_apart(self.spark, self.path, path)
         copy = dataclasses.replace(self, path=path)
         copy.replace(self.read())
         return copy
 
-    def obsolete_folders(self) -> list[str]:
-        """Merged and abandoned change sets, which may be removed while no job uses the table."""
-        live = {change_set.path for change_set in self._change_sets()}
-        return sorted(found.path for found in self._all_change_sets() if found.path not in live)
-
-    def _commit(self, changes: DataFrame) -> None:
-        number = 1 + max((change_set.last for change_set in self._change_sets()), default=0)
-        numbered = changes.withColumn("_change", F.lit(number).cast("long"))
-        self._write_changes(numbered, number, number)
-        span = 1
-        while number % (span * _MERGE_FACTOR) == 0:
-            span *= _MERGE_FACTOR
-        if span > 1:
-            recent = [found for found in self._change_sets() if found.first > number - span]
-            self._write_changes(self._latest_changes(recent), number - span + 1, number)
-
-    def _write_changes(self, changes: DataFrame, first: int, last: int) -> None:
-        rows = changes.select(self._change_schema.names).sortWithinPartitions(self.day)
-        folders.write_folder(rows, f"{self.path}/_changes/{first}-{last}-{uuid.uuid4().hex}")
-
-    def _all_change_sets(self) -> list[_ChangeSet]:
-        root = f"{self.path}/_changes"
-        names = folders.child_names(self.spark, root)
-        return [_ChangeSet(*map(int, name.split("-")[:2]), f"{root}/{name}") for name in names]
-
-    def _change_sets(self) -> list[_ChangeSet]:
-        """The fewest complete change sets that hold every change, newest first."""
-        live: list[_ChangeSet] = []
-        for found in sorted(self._all_change_sets(), key=lambda each: (-each.last, each.first)):
-            covered = bool(live) and found.last >= live[-1].first
-            if not covered and folders.is_complete(self.spark, found.path):
-                live.append(found)
-        return live
-
     @property
-    def _change_schema(self) -> StructType:
-        return schemas.schema(self.schema, _change=schemas.LONG, _deleted=schemas.BOOLEAN)
-
-    def _scan_changes(self, change_sets: list[_ChangeSet]) -> DataFrame:
-        return folders.scan(self.spark, self._change_schema, *(each.path for each in change_sets))
-
-    def _latest_changes(self, change_sets: list[_ChangeSet]) -> DataFrame:
-        changes = self._scan_changes(change_sets)
-        return changes if len(change_sets) == 1 else keep_greatest(changes, self.key, ["_change"])
-
-
-def bronze_table(spark: SparkSession, path: str, by_ticker: bool = True) -> KeyedTable:
+    def _pending(self) -> str:
+        return f"{self.path}/_pending"
+
+    def _is_unfinished(self) -> bool:
+        return folders.is_complete(self.spark, self._pending)
+
+    def _read(self, layout: Layout) -> DataFrame:
+        """The rows with their partition columns, taking unfinished partitions from their copy."""
+        derived = [name for name in layout if name not in self.schema.names]
+        types = {name: schemas.DATE if name == _MONTH else schemas.LONG for name in derived}
+        stored = folders.read_folder(self.spark, schemas.schema(self.schema, **types), self.path)
+        if not self._is_unfinished():
+            return stored
+        staged = folders.scan(self.spark, self.schema, self._pending)
+        untouched = stored.where(f"NOT {_in_partitions_of(staged, layout)}")
+        return untouched.unionByName(staged.withColumns(layout))
+
+    def _prepare_change(self) -> Layout:
+        folders.require_complete(self.spark, self.path)
+        if not (layout := self._layout()):
+            raise FolderConflictError(f"{self.path} has another writer's layout; export it first")
+        if self._is_unfinished():
+            self._finish(layout)
+        return layout
+
+    def _stage(self, partitions: DataFrame) -> DataFrame:
+        return folders.store(partitions, self._pending)
+
+    def _finish(self, layout: Layout) -> None:
+        # The copy's own columns, since the job that left it may have known more than this one.
+        staged = self.spark.read.parquet(self._pending)
+        whole = dataclasses.replace(self, schema=staged.schema)
+        folders.write_partitions(whole._clustered(staged, layout), self.path, *layout)
+        folders.withdraw(self.spark, self._pending)
+
+    def _clustered(self, rows: DataFrame, layout: Layout) -> DataFrame:
+        rows = rows.select(self.schema.names)
+        if "ticker" in layout:
+            return spread_series(rows).sortWithinPartitions("ticker", self.day)
+        # The rebalance splits a large partition over many tasks.
+        spread = rows.withColumns(layout).hint("rebalance", *layout)
+        return spread.sortWithinPartitions(*layout, *self.key)
+
+    def _first_entry(self) -> str | None:
+        names = folders.child_names(self.spark, self.path)
+        return next((name for name in names if not name.startswith(("_", "."))), None)
+
+    def _layout(self) -> Layout:
+        """The layout that the folder names show, if it is a known one; without rows, the own."""
+        if (entry := self._first_entry()) is None:
+            return self._layout_for(self.by_ticker, self.ticker_buckets)
+        buckets = re.match(rf"{_BUCKET}(\d+)=", entry)
+        layout = self._layout_for(entry.startswith("ticker="), int(buckets[1]) if buckets else 1)
+        return layout if entry.startswith(f"{next(iter(layout))}=") else {}
+
+    def _layout_for(self, by_ticker: bool, n_buckets: int) -> Layout:
+        if by_ticker:
+            return {"ticker": F.col("ticker")}
+        layout = {}
+        if "ticker" in self.key:
+            layout[f"{_BUCKET}{n_buckets}"] = F.pmod(F.xxhash64("ticker"), F.lit(n_buckets))
+        if self.day in self.key:
+            layout[_MONTH] = F.trunc(F.col(self.day).cast("date"), "month")
+        return layout
+
+
+def _in_partitions_of(rows: DataFrame, layout: Layout) -> str:
+    """A partition filter. It collects one number per folder, less than Spark's own listing."""
+    numbers = rows.select(F.xxhash64(*layout.values())).distinct().collect()
+    return is_one_of(f"xxhash64({', '.join(layout)})", (number for (number,) in numbers))
+
+
+def bronze_table(
+    spark: SparkSession, path: str, by_ticker: bool = True, ticker_buckets: int = 1
+) -> KeyedTable:
     """The validated bars with their lineage."""
-    return KeyedTable(spark, path, schemas.BRONZE, by_ticker=by_ticker)
+    return KeyedTable(
+        spark, path, schemas.BRONZE, by_ticker=by_ticker, ticker_buckets=ticker_buckets
+    )
 
 
-def silver_table(spark: SparkSession, path: str, by_ticker: bool = True) -> KeyedTable:
+def silver_table(
+    spark: SparkSession, path: str, by_ticker: bool = True, ticker_buckets: int = 1
+) -> KeyedTable:
     """The bronze rows with their indicators."""
-    return KeyedTable(spark, path, schemas.SILVER, by_ticker=by_ticker)
+    return KeyedTable(
+        spark, path, schemas.SILVER, by_ticker=by_ticker, ticker_buckets=ticker_buckets
+    )

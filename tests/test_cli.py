@@ -28,14 +28,26 @@ def test_the_stages_one_by_one_and_then_a_merge(spark, run, small_market, tmp_pa
 
     merge = "merge --updates {0}/bar_updates.parquet --bronze {1}/bronze --silver {1}/silver"
     assert run(merge) == 0
-    assert run("publish --silver {1}/silver") == 1
-    assert run("export silver --source {1}/silver --target {1}/plain --large-files") == 0
-    assert run("publish --silver {1}/plain") == 0
-    assert spark.newSession().table("staging_bars").count() > expected.num_rows
+    n_merged = spark.newSession().table("staging_bars").count()
+    assert n_merged > expected.num_rows
+    assert run("export bronze --source {1}/bronze --target {1}/monthly --large-files") == 0
+    rebuild = "silver --bronze {1}/monthly --silver {1}/silver --large-files --ticker-buckets 2"
+    assert run(rebuild) == 0
+    assert spark.newSession().table("staging_bars").count() == n_merged
     assert run("latest ZEVQOR --silver {1}/silver") == 0
     assert "volatility_30d" in capsys.readouterr().out
 
 
+def test_the_daily_load_leaves_a_view_that_gold_is_loaded_from(spark, run, caplog):
+    assert run(
+        "daily --data {0} --root {1} --run-date 2024-12-31 --view today --preview ZEVQOR"
+    ) == 0
+    assert "silver preview of ZEVQOR" in caplog.text
+    assert run("gold --data {0} --target {1}/gold --view today") == 0
+    later = spark.newSession()
+    assert 0 < later.table("gold_daily_facts").count() <= later.table("today").count()
+
+
 @pytest.mark.parametrize(
     "line",
     [

@@ -1,9 +1,12 @@
 """The batch jobs: what they store and report, and what happens when they run again."""
 
 import logging
+import re
 from dataclasses import replace
 from datetime import date, datetime
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -11,26 +14,28 @@ from candlemill.errors import (
     CopyMismatchError,
     FolderConflictError,
     IncompleteFolderError,
+    MissingColumnError,
     QualityError,
 )
 from candlemill.operators.cleaning import with_lineage
 from candlemill.operators.feed import to_raw
 from candlemill.operators.indicators import to_silver
-from candlemill.operators.partial_silver import history_since, history_starts
+from candlemill.operators.partial_silver import history_since, history_starts, usual_starts
 from candlemill.plans import bronze as bronze_jobs
 from candlemill.plans import silver as silver_jobs
-from candlemill.plans.daily import run_daily_load
+from candlemill.plans.daily import DailyLoad
+from candlemill.plans.gold import GoldLayer
 from candlemill.plans.landing import ingest_lines, land_download
 from candlemill.plans.serving import publish_staging, publish_ticker_summary
 from candlemill.queries.dataset import Dataset
 from candlemill.queries.index import expected_sql
-from candlemill.schemas import BAR_UPDATES, BARS
+from candlemill.schemas import BAR_UPDATES, BARS, RAW_BARS, SECTOR_MAP, TRADING_DAYS
 from candlemill.sources.folders import write_folder
 from candlemill.sources.landing import read_landing
 from candlemill.sources.tables import bronze_table, silver_table
 from tests.comparing import assert_same_rows, run_sql
 from tests.failing import failing_midway, fails
-from tests.made_up import LIMITS, at, bar, day, frame, series, update
+from tests.made_up import LIMITS, arrow_table, at, bar, day, frame, series, update
 
 
 @pytest.fixture
@@ -59,6 +64,14 @@ def test_landing_reports_failures_and_can_be_repeated(spark, data, tmp_path, cap
     assert "failed_symbols: symbol=NONE.AX" in caplog.text
 
 
+def test_the_whole_list_of_failed_symbols_lies_at_a_logged_path(spark, data, tmp_path, caplog):
+    caplog.set_level(logging.INFO, "candlemill")
+    many = spark.range(50).selectExpr("concat('NONE', id) AS symbol")
+    land_download(replace(data.download(), universe=many), str(tmp_path))
+    (path,) = re.findall("failed_symbols: the whole report is in (.*)", caplog.text)
+    assert spark.read.parquet(path).where("status = 'empty'").count() == 50
+
+
 def test_the_landed_range_includes_its_start_but_not_the_run_date(data):
     download = replace(data.download(), start=date(2024, 3, 4), run_date=date(2024, 3, 6))
     days = {row.date for row in to_raw(download).collect()}
@@ -81,6 +94,44 @@ def test_the_bronze_load_reports_its_figures(data, bronze, caplog):
     assert "price_range" in caplog.text
 
 
+def test_the_bronze_load_checks_every_file_and_takes_any_time_unit(bronze, tmp_path):
+    (raw := tmp_path / "raw").mkdir()
+    first, second = (arrow_table(RAW_BARS, [bar(ticker, at(day(0)))]) for ticker in "AB")
+    pq.write_table(first, raw / "a.parquet")
+    pq.write_table(
+        second.set_column(0, "date", second[0].cast(pa.timestamp("ns"))), raw / "m.parquet"
+    )
+    run = bronze_jobs.build_bronze(str(raw), bronze, LIMITS)
+    assert sorted(run.bars.select("ticker", "date").collect()) == [("A", day(0)), ("B", day(0))]
+    pq.write_table(first.drop_columns("close"), raw / "z.parquet")
+    with pytest.raises(MissingColumnError, match=r"z\.parquet lacks .*: close"):
+        bronze_jobs.build_bronze(str(raw), bronze, LIMITS)
+
+
+def test_the_silver_build_previews_a_ticker(spark, bronze, silver, caplog):
+    caplog.set_level(logging.INFO, "candlemill")
+    bronze.replace(with_lineage(series(spark, A=range(1, 8), B=[50])))
+    silver_jobs.build_silver(bronze, silver, preview="A")
+    assert re.findall(r"preview of A: .* close=(\d)", caplog.text) == list("76543")
+
+
+def test_gold_keys_outlive_their_facts_and_are_never_reused(spark, tmp_path):
+    gold = GoldLayer(spark, str(tmp_path), "some_tickers", "some_days", "some_facts")
+    open_days = frame(spark, TRADING_DAYS, [{"trade_date": day(0)}])
+
+    def load(sector_of_b, **closes):
+        publish_staging(to_silver(series(spark, **closes)), "for_gold")
+        sectors = frame(spark, SECTOR_MAP, [{"ticker": "b", "sector": sector_of_b}])
+        gold.load(sectors, open_days, LIMITS, "for_gold")
+        return sorted(
+            gold.read().select("ticker_key", "ticker", "sector", "is_trading_day").collect()
+        )
+
+    assert load("Ores", b=[1], Z=[1], A=[0]) == [(1, "Z", "Unknown", True), (2, "b", "Ores", True)]
+    assert load("Ores", A=[None, 1]) == [(3, "A", "Unknown", False)]
+    assert load("Fuels", b=[1]) == [(2, "b", "Fuels", True)]
+
+
 def test_a_failing_load_can_be_kept_from_replacing_bronze(spark, data, bronze):
     bronze.replace(with_lineage(series(spark, A=[1])))
     with pytest.raises(QualityError, match="price_range"):
@@ -146,7 +197,8 @@ def test_a_refresh_takes_only_the_history_that_it_needs(spark, silver):
     new = [bar(ticker, day(0)) for ticker in ("DAILY", "SPARSE", "UNDATED", None, "LISTING")]
     new.append(bar("UNDATED", None))
     stored, changed = (frame(spark, BARS, rows) for rows in (history, new))
-    taken = history_since(stored, history_starts(stored, changed)).groupBy("ticker").count()
+    starts = history_starts(stored, usual_starts(changed))
+    taken = history_since(stored, starts).groupBy("ticker").count()
     assert dict(taken.collect()) == {"DAILY": 98, None: 98, "SPARSE": 200, "UNDATED": 200}
 
     silver.replace(to_silver(with_lineage(stored)))
@@ -210,10 +262,10 @@ def test_the_daily_load_recovers_from_a_stop(spark, data, bronze, silver, tmp_pa
 
     with monkeypatch.context() as patch, fails():
         patch.setattr(bronze_jobs, "with_lineage", stamp_and_fail)
-        run_daily_load(data.download(), str(tmp_path))
+        DailyLoad(str(tmp_path)).run(data.download())
     with pytest.raises(IncompleteFolderError):
         silver_jobs.build_silver(bronze, silver)
-    run = run_daily_load(data.download(), str(tmp_path))
+    run = DailyLoad(str(tmp_path)).run(data.download())
     assert_same_rows(run.staging, run_sql(expected_sql("feed_to_staging"), data.folder))
     assert (run.silver.rows_read, run.silver.n_files) == (run.bronze.rows_written, 5)
     assert spark.read.parquet(f"{tmp_path}/reports/quality_report").count() == 10

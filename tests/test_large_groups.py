@@ -9,10 +9,8 @@ from pyspark.sql import functions as F
 
 from candlemill.operators import revisions
 from candlemill.operators.graphs import connected_components, follow_links
-from candlemill.operators.market import volatility_ranks
 from candlemill.operators.ordering import slice_in_order, with_positions
 from candlemill.operators.similarity import correlation_groups, similar_pairs
-from candlemill.queries.dataset import Dataset
 from candlemill.queries.index import QUERIES, expected_sql
 from candlemill.schemas import BAR_UPDATES, SECTOR_MAP
 from tests.comparing import assert_same_rows, run_sql
@@ -40,7 +38,9 @@ def test_positions_and_neighbours_run_across_slices(spark, configure):
     assert found.orderBy("key", "n").collect() == expected
 
 
-@pytest.mark.parametrize("name", ["bar_version_history", "momentum_quintiles", "sector_rotation"])
+@pytest.mark.parametrize(
+    "name", ["bar_version_history", "momentum_quintiles", "sector_rotation", "volatility_ranks"]
+)
 def test_results_do_not_depend_on_the_slices(spark, awkward_market, configure, name):
     configure(MANY_SLICES)
     expected = run_sql(expected_sql(name), awkward_market)
@@ -65,12 +65,6 @@ def test_one_polled_bar_and_one_redelivered_message_fill_no_slice(spark, configu
     assert max(slice_sizes) < 100
 
 
-def test_ranks_from_counts_equal_ranks_from_rows(spark, awkward_market):
-    silver = Dataset(spark, awkward_market).usable_silver("sector")
-    expected = run_sql(expected_sql("volatility_ranks"), awkward_market)
-    assert_same_rows(volatility_ranks(silver, max_window_rows=1), expected)
-
-
 def test_links_are_followed_to_their_end_or_found_to_cycle(spark):
     chance = random.Random(0)
     links = {node: chance.randrange(205) for node in range(200)}

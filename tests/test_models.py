@@ -8,19 +8,22 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from candlemill.errors import ConvergenceError
 from candlemill.models.anomalies import score_bars
 from candlemill.models.direction import predict_direction
 from candlemill.models.factors import factor_loadings
+from candlemill.models.least_risk import least_risk_weights
 from candlemill.models.peer_groups import cluster_profiles, risk_profiles
-from candlemill.models.regimes import RegimeModel, label_regimes
+from candlemill.models.regimes import RegimeModel, fit_regimes, label_regimes, return_sequences
 from candlemill.models.sectors import classify_sectors
 from candlemill.models.volatility import forecast_volatility
 from candlemill.operators.indicators import to_silver
 from candlemill.operators.vectors import return_vectors
-from candlemill.queries import learning
+from candlemill.queries import exposure, learning
 from candlemill.queries.dataset import Dataset
 from candlemill.queries.index import expected_sql
 from candlemill.schemas import BARS, SECTOR_MAP
+from candlemill.sources.scratch import materialize
 from tests.comparing import assert_same_rows, run_sql
 from tests.made_up import bar, day, frame, series
 
@@ -202,6 +205,52 @@ def test_planted_regimes_are_recovered_at_any_level_of_volatility(spark):
     assert ((found.regime == "turbulent") == np.concatenate(list(turbulent.values()))).mean() > 0.9
 
 
+def test_the_regime_fit_runs_until_it_has_settled_or_says_so(spark, medium_market):
+    sequences = materialize(return_sequences(Dataset(spark, medium_market).usable_bars()))
+    with pytest.raises(ConvergenceError):
+        fit_regimes(sequences, max_passes=2)
+    settled = fit_regimes(sequences)
+    once_more = fit_regimes(sequences, settled, max_passes=1)
+    np.testing.assert_allclose(once_more.variances, settled.variances, rtol=0.01)
+
+
+def test_factors_span_any_number_of_days(spark):
+    moves = np.random.default_rng(0).normal(0, 0.01, (2, 9000))
+    bars = series(spark, A=50 * np.exp(moves[0].cumsum()), B=50 * np.exp(moves[1].cumsum()))
+    loadings = np.array(factor_loadings(return_vectors(bars)).drop("ticker").collect())
+    np.testing.assert_allclose(np.linalg.norm(loadings, axis=1), 1)
+
+
+def assert_least_risk(weights, matrix):
+    """No mix is shorter than the distance at which all vectors lie along the portfolio."""
+    assert weights.weight.min() >= 0 and weights.weight.sum() == pytest.approx(1, abs=1e-9)
+    np.testing.assert_allclose(weights.volatility, np.linalg.norm(matrix, axis=1))
+    portfolio = weights.weight.to_numpy() @ matrix
+    risk = np.linalg.norm(portfolio)
+    np.testing.assert_allclose(weights.portfolio_volatility, risk, atol=1e-12)
+    assert risk <= 1e-6 or risk <= 1.01 * (matrix @ portfolio).min() / risk + 1e-6
+
+
+def test_the_least_risky_portfolio_of_a_market(spark, market):
+    returns = run_sql(expected_sql("daily_returns"), market).to_pandas()
+    moves = returns.pivot(index="ticker", columns="date", values="log_return").clip(-0.2, 0.2)
+    moves = moves[(moves.count(axis=1) >= 200) & (moves.abs().max(axis=1) > 0)]
+    matrix = moves.mul(np.sqrt(252 / moves.count(axis=1)), axis=0).fillna(0)
+    found = exposure.min_variance_portfolio(spark, market).orderBy("ticker").toPandas()
+    assert list(found.ticker) == list(matrix.index)
+    assert_least_risk(found, matrix.to_numpy())
+
+
+@pytest.mark.parametrize("common", [0, 1], ids=["risk_can_vanish", "risk_remains"])
+def test_a_small_working_set_finds_the_least_risk_among_more_tickers_than_days(spark, common):
+    noise = np.random.default_rng(1).normal(0, 0.01, (301, 30))
+    moves = np.repeat(noise[1:] + common * noise[0], 2, axis=0)
+    closes = {f"T{n:03}": np.exp(np.append(0, row.cumsum())) for n, row in enumerate(moves)}
+    vectors = return_vectors(series(spark, **closes), min_returns=30)
+    found = least_risk_weights(vectors, entrants=40).orderBy("ticker").toPandas()
+    assert_least_risk(found, moves * np.sqrt(252 / 30))
+
+
 def test_planted_anomalies_score_highest(spark):
     noise = pd.DataFrame(np.random.default_rng(0).normal(0, 0.01, (300, 4)))
     rows = [

@@ -7,17 +7,20 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from candlemill.operators.cleaning import with_lineage
 from candlemill.operators.feed import to_raw
 from candlemill.operators.feed_text import parse_lines
 from candlemill.operators.indicators import to_silver
 from candlemill.operators.marts import latest_bars
+from candlemill.operators.partial_silver import usual_starts
+from candlemill.plans.silver import refresh_silver
 from candlemill.queries import audits, screens
 from candlemill.queries.dataset import Dataset
 from candlemill.queries.index import QUERIES
-from candlemill.schemas import RAW_BARS
+from candlemill.schemas import BARS, RAW_BARS
 from candlemill.sources.landing import replace_tickers
-from candlemill.sources.tables import silver_table
-from tests.made_up import bar, frame
+from candlemill.sources.tables import KeyedTable, silver_table
+from tests.made_up import bar, day, frame, series
 
 # The JVM interprets methods longer than this instead of compiling them.
 LONGEST_COMPILED_METHOD = 8000
@@ -87,6 +90,33 @@ def test_a_lookup_opens_only_the_folder_of_its_ticker(spark, data, tmp_path):
     assert "TakeOrderedAndProject" in text and "Exchange" not in text
 
 
+def test_a_merged_table_is_read_by_a_plain_scan(spark, tmp_path, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    table = KeyedTable(spark, str(tmp_path), BARS)
+    table.replace(series(spark, A=range(1, 90)))
+    table.upsert(series(spark, A=[5], B=[6]))
+    assert not re.search("Exchange|Join|Union", plan(table.read()))
+
+
+def test_a_refresh_opens_only_the_months_and_buckets_that_it_needs(spark, tmp_path):
+    silver = silver_table(spark, str(tmp_path), by_ticker=False, ticker_buckets=2)
+    history = with_lineage(series(spark, **dict.fromkeys("ABCDEF", range(1, 361))))
+    silver.replace(to_silver(history))
+    files = spark.read.parquet(str(tmp_path)).withColumn("file", F.col("_metadata.file_path"))
+    needed = files.where("ticker = 'A' AND date >= DATE '2024-09-01'").select("file").distinct()
+    needed = {uri.removeprefix("file:") for (uri,) in needed.collect()}
+    others = [file for file in tmp_path.rglob("*.parquet") if str(file) not in needed]
+    assert (len(needed), len(others)) == (4, 20)
+    for file in others:
+        # Spoilt on purpose: opening any of these would fail the refresh.
+        file.write_bytes(b"not Parquet at all")
+    changed = with_lineage(frame(spark, BARS, [bar("A", day(360), 361)]))
+    refresh_silver(changed, silver)
+    assert [row.sma_50 for row in silver.read_namesakes_of(changed).collect()] == [336.5]
+    scan = plan(silver.read_since(usual_starts(changed)), "formatted")
+    assert re.search(r"PartitionFilters: .*ticker_bucket_of_2.*month_start#\d+ >= 2024-09-01", scan)
+
+
 def test_top_movers_are_cut_before_their_shuffle(spark, small_market):
     assert "10, Partial" in plan(QUERIES["top_movers"](spark, small_market))
 

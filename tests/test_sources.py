@@ -13,7 +13,7 @@ from candlemill.queries.dataset import Dataset
 from candlemill.schemas import RAW_BARS
 from candlemill.sources.folders import require_apart
 from candlemill.sources.landing import read_landing, replace_tickers
-from candlemill.sources.raw_files import read_mixed_raw, read_raw
+from candlemill.sources.raw_files import read_raw
 from candlemill.sources.scratch import scratch_folder
 from candlemill.sources.text_files import read_lines
 from tests.comparing import assert_same_rows
@@ -42,7 +42,7 @@ def test_files_of_many_writers_in_one_folder(spark, tmp_path):
         pq.write_table(table, tmp_path / f"{name}.parquet")
     pq.write_table(RAW, tmp_path / "int96.parquet", use_deprecated_int96_timestamps=True)
     expected = pa.concat_tables([RAW] * 6 + [whole_seconds])
-    assert_same_rows(read_mixed_raw(spark, str(tmp_path)), expected)
+    assert_same_rows(read_raw(spark, str(tmp_path)), expected)
 
 
 def test_a_folder_written_by_pandas_needs_no_option(spark, tmp_path):
@@ -57,12 +57,31 @@ def test_a_source_without_a_required_column_is_refused(spark, tmp_path):
         read_raw(spark, str(tmp_path))
     pq.write_table(RAW, tmp_path / "a.parquet")
     with pytest.raises(MissingColumnError, match=r"z\.parquet lacks .*: close"):
-        read_mixed_raw(spark, str(tmp_path))
+        read_raw(spark, str(tmp_path))
+
+
+def test_a_ticker_may_stand_in_the_folder_name(spark, tmp_path):
+    (tmp_path / "ticker=007").mkdir()
+    pq.write_table(RAW.drop_columns(["ticker"]), tmp_path / "ticker=007/bars.parquet")
+    assert [row.ticker for row in read_raw(spark, str(tmp_path)).collect()] == ["007"] * 3
+
+
+@pytest.mark.parametrize("file_format", ["parquet", "orc", "json", "csv"])
+def test_an_input_table_of_any_format_needs_its_columns(spark, tmp_path, file_format):
+    errors = spark.sql("SELECT TIMESTAMP_NTZ '2024-01-01' AS failed_at, 'made up' AS message")
+    errors.write.save(f"{tmp_path}/fetch_errors.{file_format}", file_format, header=True)
+    with pytest.raises(MissingColumnError, match="symbol"):
+        Dataset(spark, str(tmp_path)).table("fetch_errors")
+
+
+def test_a_single_file_needs_its_columns_too(spark, tmp_path):
+    pq.write_table(RAW.drop_columns(["volume"]), tmp_path / "raw_bars.parquet")
+    with pytest.raises(MissingColumnError, match="volume"):
+        Dataset(spark, str(tmp_path)).table("raw_bars")
 
 
-@pytest.mark.parametrize("read", [read_raw, read_mixed_raw])
-def test_an_empty_folder_has_no_rows(spark, tmp_path, read):
-    assert_same_rows(read(spark, str(tmp_path)), RAW.slice(0, 0))
+def test_an_empty_folder_has_no_rows(spark, tmp_path):
+    assert_same_rows(read_raw(spark, str(tmp_path)), RAW.slice(0, 0))
 
 
 @pytest.mark.parametrize("file_format", ["orc", "json", "csv"])

@@ -4,18 +4,24 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from candlemill.errors import IncompleteFolderError
+from candlemill.errors import FolderConflictError, IncompleteFolderError
 from candlemill.schemas import BARS
-from candlemill.sources import tables
+from candlemill.sources import folders
 from candlemill.sources.tables import KeyedTable
 from tests.comparing import assert_same_rows
 from tests.failing import MESSAGE, failing_midway, fails
 from tests.made_up import bar, day, frame, series
 
+LAYOUTS = {"by_ticker": {"by_ticker": True}, "by_month": {}, "in_buckets": {"ticker_buckets": 3}}
 
-@pytest.fixture(params=[True, False], ids=["by_ticker", "large_files"])
+
+@pytest.fixture(params=LAYOUTS)
 def table(request, spark, tmp_path):
-    return KeyedTable(spark, str(tmp_path / "table"), BARS, by_ticker=request.param)
+    return KeyedTable(spark, str(tmp_path / "table"), BARS, **LAYOUTS[request.param])
+
+
+def as_any_reader_sees(table):
+    return table.spark.read.schema(BARS).parquet(table.path)
 
 
 def closes(rows):
@@ -39,12 +45,21 @@ def test_a_full_load_leaves_nothing_from_before(spark, table, configure):
     assert closes(table.read()) == {("A", day(0)): 4}
 
 
-def test_an_upsert_replaces_and_inserts_without_rewriting_files(spark, table):
+def test_an_upsert_replaces_and_inserts_for_any_reader(spark, table):
     table.replace(frame(spark, BARS, [bar("A", day(0), 1), bar(None, None, 2)]))
-    before = table.read()
-    table.upsert(frame(spark, BARS, [bar(None, None, None), bar("A", None, 3)]))
-    assert closes(table.read()) == {("A", day(0)): 1, (None, None): None, ("A", None): 3}
-    assert closes(before) == {("A", day(0)): 1, (None, None): 2}
+    unaware_of_layout = KeyedTable(spark, table.path, BARS, by_ticker=not table.by_ticker)
+    unaware_of_layout.upsert(frame(spark, BARS, [bar(None, None, None), bar("A", None, 3)]))
+    expected = {("A", day(0)): 1, (None, None): None, ("A", None): 3}
+    assert closes(table.read()) == closes(as_any_reader_sees(table)) == expected
+
+
+def test_an_upsert_leaves_the_files_of_other_partitions_alone(spark, table):
+    table.replace(frame(spark, BARS, [bar("A", day(0)), bar("B", day(40))]))
+    before = set(table.read().inputFiles())
+    table.upsert(frame(spark, BARS, [bar("A", day(1))]))
+    table.upsert(series(spark))
+    assert len(before & set(table.read().inputFiles())) == 1
+    assert table.read().count() == 3
 
 
 def test_a_stopped_full_load_is_not_read(spark, table):
@@ -76,13 +91,27 @@ def test_a_stopped_upsert_changes_nothing(spark, table):
     assert_same_rows(table.read(), changes)
 
 
-def test_files_of_an_upsert_count_only_once_it_is_complete(spark, table, tmp_path):
-    table.replace(series(spark, A=[1]))
-    table.upsert(series(spark, A=[2]))
-    (flag,) = tmp_path.glob("table/_changes/*/_SUCCESS")
-    flag.unlink()
-    assert closes(table.read()) == {("A", day(0)): 1}
-    assert table.obsolete_folders() == [str(flag.parent)]
+def test_a_stop_in_the_middle_of_a_rewrite_loses_no_bar(spark, table, tmp_path, monkeypatch):
+    def lose_the_old_files_and_stop(*_):
+        for file in tmp_path.glob("table/ticker*/**/*.parquet"):
+            file.unlink()
+        raise RuntimeError(MESSAGE)
+
+    table.replace(series(spark, A=[1, 2]))
+    with monkeypatch.context() as patch, fails():
+        patch.setattr(folders, "write_partitions", lose_the_old_files_and_stop)
+        table.upsert(series(spark, A=[7]))
+    assert not table.is_blank()
+    assert closes(table.read()) == {("A", day(0)): 7, ("A", day(1)): 2}
+    table.upsert(frame(spark, BARS, [bar("B", day(40), 3)]))
+    assert sorted(closes(as_any_reader_sees(table)).values()) == [2, 3, 7]
+
+
+def test_a_folder_without_partitions_is_read_but_not_changed(spark, table):
+    folders.write_folder(series(spark, A=[1]), table.path)
+    assert closes(table.read_days_of(series(spark, B=[2]))) == {("A", day(0)): 1}
+    with pytest.raises(FolderConflictError, match="export"):
+        table.upsert(series(spark, A=[2]))
 
 
 def test_replacing_a_range_also_removes_rows_from_it(spark, table):
@@ -92,18 +121,21 @@ def test_replacing_a_range_also_removes_rows_from_it(spark, table):
     assert closes(table.read()) == expected
 
 
-def test_many_changes_are_merged_into_few_folders(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(tables, "_MERGE_FACTOR", 2)
-    table = KeyedTable(spark, str(tmp_path / "table"), BARS)
-    table.replace(series(spark, GONE=[1]))
-    table.replace_where(F.col("ticker") == "GONE", series(spark))
-    expected = {}
-    for number in range(2, 8):
+def test_replacing_a_range_can_empty_whole_partitions(spark, table):
+    table.replace(frame(spark, BARS, [bar("A", day(0), 1), bar("B/C 5%", day(40), 2)]))
+    table.replace_where(F.col("date") > F.lit(day(20)), series(spark))
+    assert closes(table.read()) == closes(as_any_reader_sees(table)) == {("A", day(0)): 1}
+
+
+def test_many_changes_leave_no_more_folders_than_one(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path / "table"), BARS).create_if_absent()
+    expected, n_folders = {}, set()
+    for number in range(6):
         table.upsert(frame(spark, BARS, [bar("A", day(number % 4), number)]))
         expected["A", day(number % 4)] = number
+        n_folders.add(sum(path.is_dir() for path in tmp_path.rglob("*")))
     assert closes(table.read()) == expected
-    in_use = {name.split("/")[-2][:3] for name in table.read().inputFiles() if "/_changes/" in name}
-    assert in_use == {"1-4", "5-6", "7-7"}
+    assert len(n_folders) == 1
 
 
 @pytest.mark.parametrize("n_days", [0, 1, 3, 5000])
