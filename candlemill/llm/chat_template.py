@@ -84,7 +84,7 @@ _KINDS = {"text": Text, "image": Image, "audio": Audio, "document": Document}
 
 
 def typed_parts(records: Iterable[Mapping[str, Any] | None]) -> Iterator[Part]:
-    """The parts that records describe. One of unknown type is a document if it has a URI, else text.
+    """The parts that records describe. An unknown type is a document if it has a URI, else text.
 
     Neighbouring texts are joined, so that no marker can be put together from two halves.
     """
@@ -136,7 +136,8 @@ class Flattener:
         self._attach("audio", part.uri, max(n_tokens, 1))
 
     def visit_document(self, part: Document) -> None:
-        self._attach("document", part.uri, (_amount(part.pages) or 1) * self.template.tokens_per_page)
+        n_pages = _amount(part.pages) or 1
+        self._attach("document", part.uri, n_pages * self.template.tokens_per_page)
 
     def _attach(self, kind: str, uri: str | None, n_tokens: int) -> None:
         self.attachments.append({"type": kind, "uri": uri, "at": self.length, "n_tokens": n_tokens})

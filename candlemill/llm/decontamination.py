@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from candlemill.llm.fm_index import FmIndex
 from candlemill.llm.frames import (
     DOCUMENT_KEY,
-    Batches,
     attach,
     covered,
     cut_spans,
@@ -29,6 +28,7 @@ from candlemill.llm.frames import (
 )
 from candlemill.llm.texts import Texts, owners, ranges, shards
 from candlemill.operators.keys import union_all
+from candlemill.operators.summing import Batches
 
 _SEPARATORS = bytes(byte for byte in range(128) if not chr(byte).isalnum())
 # Symbol 0 ends the shard and symbol 1 ends each document, so no phrase runs across two.
@@ -61,7 +61,9 @@ def find_contamination(
     if window < 1:
         raise ValueError(f"a window has at least one word, not {window}")
     texts = keyed_texts(docs)
-    passes = [_search(texts, items, window, shard_bytes) for items in _blocks(benchmark, block_bytes)]
+    passes = [
+        _search(texts, items, window, shard_bytes) for items in _blocks(benchmark, block_bytes)
+    ]
     hits = union_all(passes).where(F.size("spans") > 0)
     in_bytes = F.struct(F.min("start_byte").alias("start"), F.max("end_byte").alias("end"))
     spans = merge_spans(hits.select(*DOCUMENT_KEY, F.inline("spans")), in_bytes.alias("bytes"))

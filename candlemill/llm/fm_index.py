@@ -100,7 +100,8 @@ class FmIndex:
         pending, steps = np.arange(len(rows)), 0
         while len(pending):
             sampled = self._is_sampled[rows]
-            positions[pending[sampled]] = self._samples[self._is_sampled.rank(rows[sampled])] + steps
+            sample = self._is_sampled.rank(rows[sampled])
+            positions[pending[sampled]] = self._samples[sample] + steps
             symbols, ranks = self._transform.symbol_and_rank(rows[~sampled])
             pending, rows, steps = pending[~sampled], self._smaller[symbols] + ranks, steps + 1
         return positions

@@ -1,26 +1,21 @@
 """DataFrame steps that several corpus operators share."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from functools import reduce
 from operator import and_
 from string import ascii_lowercase, ascii_uppercase
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from candlemill.sources.folders import session_defaults
 from candlemill.sources.scratch import materialize
 
-Batches = Iterator[pa.RecordBatch]
-
 # What tells documents apart. The hash of the text keeps rows that wrongly share an id from being
 # judged by one another's text.
 DOCUMENT_KEY = ("doc_id", "text_hash")
 
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
-_SUM_SLICES = 1024
 
 
 def stage(rows: DataFrame) -> DataFrame:
@@ -148,41 +143,9 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
-def sum_over_partitions(
-    rows: DataFrame, partial_sum: Callable[[Batches], np.ndarray], length: int
-) -> np.ndarray:
-    """The total of the vectors of ``length`` numbers that ``partial_sum`` gives per partition.
-
-    The vectors are added slice by slice on the executors, so only the total is collected.
-    """
-    width = -(-length // _SUM_SLICES)
-    schema = "slice long, numbers binary"
-
-    def as_batch(slices: dict[int, np.ndarray]) -> pa.RecordBatch:
-        numbers = pa.array([values.tobytes() for values in slices.values()], pa.binary())
-        return pa.record_batch({"slice": pa.array(slices.keys(), pa.int64()), "numbers": numbers})
-
-    def deal(batches: Batches) -> Batches:
-        vector = np.zeros((_SUM_SLICES, width))
-        vector.flat[:length] = partial_sum(batches)
-        yield as_batch({number: values for number, values in enumerate(vector) if values.any()})
-
-    def add(batches: Batches) -> Batches:
-        totals = {}
-        for batch in batches:
-            for number, numbers in zip(batch["slice"].to_pylist(), batch["numbers"]):
-                totals[number] = totals.get(number, 0) + np.frombuffer(numbers.as_buffer())
-        yield as_batch(totals)
-
-    total = np.zeros((_SUM_SLICES, width))
-    for row in rows.mapInArrow(deal, schema).repartition("slice").mapInArrow(add, schema).collect():
-        total[row.slice] = np.frombuffer(row.numbers)
-    return total.ravel()[:length]
-
-
 def binary_labels(labels: DataFrame) -> DataFrame:
     """One ``label`` of 0 or 1 per ``doc_id``. Other values, nulls and disputed ids are left out."""
     given = labels.select(F.col("doc_id").cast("long"), F.col("label").cast("int"))
     valid = given.where(F.col("doc_id").isNotNull() & F.col("label").isin(0, 1))
-    extremes = valid.groupBy("doc_id").agg(F.min("label").alias("label"), F.max("label").alias("top"))
-    return extremes.where(F.col("label") == F.col("top")).drop("top")
+    agreed = F.when(F.min("label") == F.max("label"), F.min("label"))
+    return valid.groupBy("doc_id").agg(agreed.alias("label")).dropna()

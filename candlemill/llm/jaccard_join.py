@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 
 from candlemill.llm.frames import (
     DOCUMENT_KEY,
-    Batches,
     attach,
     document_key,
     keyed_texts,
@@ -34,6 +33,7 @@ from candlemill.llm.set_join import Threshold, Tile
 from candlemill.llm.shingles import commonness, shingle_sets
 from candlemill.llm.texts import Texts, bounds_of, groups, ranges, shards
 from candlemill.operators.graphs import connected_components
+from candlemill.operators.summing import Batches
 
 _PROFILES = "doc_id long, text_hash long, size long, digest binary, prefix array<long>"
 _MEETING = ("low_family", "high_family")
@@ -185,7 +185,9 @@ class _Sets:
         """Cut both sides of each meeting into parts, and seat every set against ``host_parts``."""
         visits = stage(visits.select("set_id", "size", "family", "host").distinct())
         load = F.sum(F.greatest("size", F.lit(_LEAST_LOAD))) / self.tile_tokens
-        sides = visits.groupBy("family", "host").agg(F.least(F.ceil(load), F.count("*")).alias("parts"))
+        sides = visits.groupBy("family", "host").agg(
+            F.least(F.ceil(load), F.count("*")).alias("parts")
+        )
         meetings = stage(sides.join(sides.toDF("host", "family", "host_parts"), ["family", "host"]))
         seated = (
             visits.join(meetings, ["family", "host"])
@@ -222,7 +224,7 @@ class _Sets:
         )
 
     def with_components(self, results: DataFrame) -> DataFrame:
-        """The distinct sets, with the key and ``set_id`` of the first one in their ``component``."""
+        """The distinct sets, with the key and ``set_id`` of the first in their ``component``."""
         edges = results.select(F.col("set_id").alias("node"), F.col("root").alias("target"))
         roots = connected_components(edges).toDF("set_id", "root")
         sets = self.distinct.join(roots, "set_id", "left")

@@ -17,14 +17,17 @@ def temperature_weights(sizes: DataFrame, temperature: float = 2.0) -> DataFrame
     return sizes.select("source", F.pow("size", 1 / temperature).alias("weight"))
 
 
-def repetition_rates(sizes: DataFrame, weights: DataFrame, budget: float | None = None) -> DataFrame:
+def repetition_rates(
+    sizes: DataFrame, weights: DataFrame, budget: float | None = None
+) -> DataFrame:
     """The mean ``rate`` at which each source must repeat to fill its share of the ``budget``.
 
     The budget is in the unit of the sizes, and by default their total. ``weights (source, weight)``
     are relative, and add up where a source repeats. Sources without a size or without a positive
     weight have no row and no share. Null is a source like any other.
     """
-    wanted = weights.where(F.col("weight") > 0).groupBy("source").agg(F.sum("weight").alias("weight"))
+    positive = weights.where(F.col("weight") > 0)
+    wanted = positive.groupBy("source").agg(F.sum("weight").alias("weight"))
     sources, given = attach(sizes.where(F.col("size") > 0), wanted, {"source": F.col("source")})
     weight = F.col(given)["weight"]
     total_size, total_weight = sources.agg(F.sum("size"), F.sum(weight)).first()
@@ -60,19 +63,16 @@ def mix(docs: DataFrame, rates: DataFrame, seed: int = 0) -> DataFrame:
     names. The result is in the order of that key across partitions, however many they are.
 
     Counts and order depend only on the seed, the id and the rate, so a retried task gives the same
-    rows. Rows with equal or null ids draw alike, and texts of any length, or none, are treated alike.
+    rows. Rows with equal or null ids draw alike, and what a text holds does not matter.
     """
     rated, source = attach(docs, rates, {"source": F.col("source")})
     uniform = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 11) / float(1 << 53)
     count = poisson_count(F.col(source)["rate"], uniform)
-    copies = rated.withColumn("copy", F.explode(F.transform(F.array_repeat(F.lit(0), count), _index)))
+    numbers = F.transform(F.array_repeat(F.lit(0), count), lambda _, number: number)
+    copies = rated.withColumn("copy", F.explode(numbers)).drop(source)
     key = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "copy"), 1)
     # The keys are uniform, so equal ranges of them need no sampling pass to be found.
     n_ranges = shuffle_partitions(docs.sparkSession)
     key_range = F.shiftright(F.shiftright("shuffle_key", 32) * n_ranges, 31).cast("int")
-    shuffled = copies.drop(source).withColumn("shuffle_key", key).repartitionById(n_ranges, key_range)
+    shuffled = copies.withColumn("shuffle_key", key).repartitionById(n_ranges, key_range)
     return shuffled.sortWithinPartitions("shuffle_key")
-
-
-def _index(_: Column, index: Column) -> Column:
-    return index

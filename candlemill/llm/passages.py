@@ -44,7 +44,7 @@ class Shard:
         self.is_window[ranges(self.texts.bounds[1:] - overhang, overhang)] = False
 
     def sorted_windows(self, repeated_only: bool) -> WindowGroups:
-        """Group equal windows: they are neighbours in the suffix array that share ``width`` bytes."""
+        """Group equal windows: neighbours in the suffix array that share ``width`` bytes."""
         data = self.texts.data
         order = suffix_array(np.frombuffer(data, np.uint8))
         continues = common_prefixes(data, order, self.width) == self.width
@@ -103,7 +103,8 @@ class Shard:
         cut = b"".join(data[at : at + n] for at, n in zip(runs[0].tolist(), lengths.tolist()))
         buffers = [None, pa.py_buffer(bounds_of(lengths).astype(np.int32)), pa.py_buffer(cut)]
         placed = self.spans(runs).drop_columns("end").rename_columns({"start": "offset"})
-        return placed.append_column("text", pa.Array.from_buffers(pa.binary(), len(lengths), buffers))
+        texts = pa.Array.from_buffers(pa.binary(), len(lengths), buffers)
+        return placed.append_column("text", texts)
 
 
 def runs_of(marked: np.ndarray) -> np.ndarray:

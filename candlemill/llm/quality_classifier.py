@@ -15,8 +15,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from candlemill.llm.frames import Batches, binary_labels, stage, sum_over_partitions
+from candlemill.llm.frames import binary_labels, stage
 from candlemill.llm.text_statistics import N_STATISTICS, statistics_of_column, text_statistics
+from candlemill.operators.summing import Batches, sum_over_partitions
 
 # Ridge scores aim at 0 and 1. They are tallied in this many steps from -0.5 to 1.5.
 _STEPS = 2000
@@ -82,9 +83,9 @@ def fit_quality(
         for statistics, label in _arrays(batches):
             mapped = features(statistics)
             total += mapped.T @ np.column_stack((mapped, label))
-        return total.ravel()
+        return total
 
-    equations = sum_over_partitions(examples, normal_equations, size * (size + 1)).reshape(size, -1)
+    equations = sum_over_partitions(examples, normal_equations, size, size + 1)
     # Not ``inv``: some OpenBLAS builds deadlock in it once a process has forked, as for the JVM.
     inverse = np.linalg.pinv(equations[:, :-1] + ridge * np.eye(size), hermitian=True)
     weights = inverse @ equations[:, -1]
@@ -98,9 +99,9 @@ def fit_quality(
             left_out = (mapped @ weights - leverage * label) / (1 - leverage)
             step = np.clip((left_out + 0.5) * _STEPS / 2, 0, _STEPS - 1).astype(int)
             np.add.at(total, step, np.column_stack((np.ones_like(label), label)))
-        return total.ravel()
+        return total
 
-    counts, positives = sum_over_partitions(examples, tally, 2 * _STEPS).reshape(-1, 2).T
+    counts, positives = sum_over_partitions(examples, tally, _STEPS, 2).T
     scores = (np.arange(_STEPS) + 0.5) * 2 / _STEPS - 0.5
     return QualityModel(features, weights, isotonic_curve(scores, counts, positives))
 

@@ -62,7 +62,7 @@ PROSE_RULES = (
 def apply_rules(
     docs: DataFrame, rules: Sequence[Rule] = PROSE_RULES, stop_words: Collection[str] = STOP_WORDS
 ) -> DataFrame:
-    """Add or replace the struct ``quality``: the ``counts`` of ``text`` and its ``failed`` measures.
+    """Add or replace the struct ``quality``: the text's ``counts`` and ``failed`` measures.
 
     Every row is judged by itself, over its whole text, without a shuffle. A null text has no words
     or lines. A ratio of nothing fails no rule. See :func:`text_counts` for what is counted.

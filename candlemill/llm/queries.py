@@ -86,7 +86,7 @@ def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
-    """How many words of each document lie in ten-word phrases of the benchmark, and of which items."""
+    """How many words of each document lie in ten-word phrases of which benchmark items."""
     found = find_contamination(read(spark, folder, "documents"), read(spark, folder, "benchmark"))
     return found.select(
         "doc_id",
@@ -140,8 +140,8 @@ def _labels(spark: SparkSession, folder: str, kind: str) -> DataFrame:
 
 
 def _predictions(scored: DataFrame, held_out: Column) -> DataFrame:
-    predicted = (F.col("score") >= DECISION_SCORE).cast("int")
-    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+    predicted = (F.col("score") >= DECISION_SCORE).cast("int").alias("predicted")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted)
 
 
 def _listed(spark: SparkSession, rows: Sequence[Sequence[str]], *columns: str) -> DataFrame:

@@ -39,7 +39,7 @@ class Threshold:
         return np.minimum(size, size + (-self.numerator * size // self.denominator) + 1)
 
     def reach(self, size: np.ndarray, position: np.ndarray) -> np.ndarray:
-        """The size of the largest set that can link if the first shared token is at ``position``."""
+        """The largest size of a set that can link with its first shared token at ``position``."""
         return (size - position) * (self.numerator + self.denominator) // self.numerator - size
 
 
@@ -47,8 +47,8 @@ class Tile:
     """Non-empty sets laid end to end, with an inverted index of their prefixes.
 
     The list of a token is cut into blocks of sets of one size, each ordered by the token's position
-    in the set. All sets of a block need the same overlap with a probe, so at the first position that
-    is too late for it the rest of the block is skipped.
+    in the set. All sets of a block need the same overlap with a probe, so at the first position
+    that is too late for it the rest of the block is skipped.
     """
 
     def __init__(self, tokens: np.ndarray, bounds: np.ndarray, threshold: Threshold) -> None:
@@ -115,7 +115,7 @@ class Tile:
         token, size = np.divmod(probe_keys, self._stride)
         largest = np.minimum(self._threshold.reach(size, earliest), self._stride - 1)
         first = np.searchsorted(self._block_keys, token * self._stride)
-        n_blocks = np.searchsorted(self._block_keys, token * self._stride + largest, "right") - first
+        n_blocks = np.searchsorted(self._block_keys, token * self._stride + largest + 1) - first
 
         # The smallest probe asks least of a block, and it comes first.
         blocks, asked_first = np.unique(ranges(first, n_blocks), return_index=True)

@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 
 from candlemill.llm.frames import (
     DOCUMENT_KEY,
-    Batches,
     attach,
     bytes_outside,
     cut_spans,
@@ -33,6 +32,7 @@ from candlemill.llm.frames import (
 )
 from candlemill.llm.passages import MergedWindows, Shard, runs_of
 from candlemill.llm.texts import SLICE_BYTES, changes, groups, shards
+from candlemill.operators.summing import Batches
 
 _SPANS = "doc_id long, text_hash long, start long, end long"
 _PASSAGES = "doc_id long, text_hash long, offset long, text binary"
@@ -225,7 +225,8 @@ def _merge_shards(passages: DataFrame, width: int, shard_bytes: int) -> DataFram
             for part in shards(bucket, shard_bytes):
                 shard = Shard(part, width)
                 equal = shard.sorted_windows(repeated_only=False)
-                earliest = merged.merge(shard.contents(equal.starts[equal.firsts]), equal.earliest())
+                contents = shard.contents(equal.starts[equal.firsts])
+                earliest = merged.merge(contents, equal.earliest())
                 yield shard.spans(runs_of(shard.mark(equal.later_than(earliest))))
 
     return (

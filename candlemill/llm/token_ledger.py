@@ -96,7 +96,9 @@ class TokenLedger:
             gone = deleted.select(F.col("doc_id").cast("long"))
             touched = touched.unionByName(gone, allowMissingColumns=True)
         touched = touched.groupBy("doc_id").agg(
-            F.collect_set("replaced").alias("replaced"), F.bool_or(F.isnull("replaced")).alias("gone")
+            F.collect_set("replaced").alias("replaced"), F.bool_or(
+                F.isnull("replaced")
+            ).alias("gone")
         )
         earlier = self._read("entries", ENTRIES, list(filter(self._is_committed, self._begun())))
         outdated = F.col("gone") | F.array_contains("replaced", F.col("tokenizer"))

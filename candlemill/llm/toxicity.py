@@ -1,8 +1,8 @@
 """A linear toxicity classifier on character n-grams scaled by naive Bayes log-count ratios.
 
-After Wang and Manning, "Baselines and Bigrams" (ACL 2012). A feature is the presence of an n-gram
-times the logarithm of how much more often toxic texts have it than others. The penalty on the
-weights therefore favours the n-grams that naive Bayes already finds telling.
+After Wang and Manning, "Baselines and Bigrams" (ACL 2012). A feature is an n-gram's damped count,
+``log(1 + count)``, times the logarithm of how much more often toxic texts have it than others. The
+penalty on the weights therefore favours the n-grams that naive Bayes already finds telling.
 """
 
 from __future__ import annotations
@@ -16,12 +16,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from candlemill.llm.frames import Batches, binary_labels, stage, sum_over_partitions
-from candlemill.llm.texts import GOLDEN, bounds_of, changes, owners, shards, text_slices
+from candlemill.llm.frames import binary_labels, stage
+from candlemill.llm.texts import GOLDEN, bounds_of, owners, shards, text_slices
+from candlemill.operators.summing import Batches, sum_over_partitions
 
 _CELL_BITS = 20
 _CELLS = 1 << _CELL_BITS
 _LENGTHS = (3, 4, 5)
+_SLICE_BYTES = 1 << 17
 _SPACE = ord(" ")
 # ASCII punctuation and white space all read as a space; the last entry stands for all the rest.
 _IS_LETTER = np.array([chr(code).isalnum() for code in range(128)] + [True])
@@ -48,16 +50,15 @@ def _ngrams(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
             yield cells, bounds
 
 
-def _present(column: pa.Array, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct pairs ``(row, cell)`` of the n-grams that fall into ``wanted`` cells."""
+def _features(column: pa.Array, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row, cell and damped count of the n-grams that fall into ``wanted`` cells, ordered by row."""
     pairs, row_at = [], None
     for cells, bounds in _ngrams(column):
         row_at = owners(bounds) if row_at is None else row_at
         at = np.flatnonzero(wanted[cells])
         pairs.append(row_at[at] << _CELL_BITS | cells[at])
-    pairs = np.sort(np.concatenate(pairs))
-    pairs = pairs[changes(pairs)]
-    return pairs >> _CELL_BITS, pairs & (_CELLS - 1)
+    pairs, counts = np.unique(np.concatenate(pairs), return_counts=True)
+    return pairs >> _CELL_BITS, pairs & (_CELLS - 1), np.log1p(counts)
 
 
 def _mask(cells: np.ndarray) -> np.ndarray:
@@ -68,7 +69,7 @@ def _mask(cells: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The sorted hash cells of the chosen n-grams, and what each adds to the log odds."""
+    """The sorted hash cells of the chosen n-grams, and the weight of each in the log odds."""
 
     cells: np.ndarray
     weights: np.ndarray
@@ -82,9 +83,9 @@ class ToxicityModel:
 
         def probability(column: pa.Array) -> pa.Array:
             wanted, odds = _mask(self.cells), np.full(len(column), self.bias)
-            for rows in text_slices(column):
-                row, cell = _present(column[rows], wanted)
-                np.add.at(odds[rows], row, self.weights[np.searchsorted(self.cells, cell)])
+            for rows in text_slices(column, _SLICE_BYTES):
+                row, cell, value = _features(column[rows], wanted)
+                np.add.at(odds[rows], row, value * self.weights[np.searchsorted(self.cells, cell)])
             return pa.array(_sigmoid(odds))
 
         return docs.withColumn(into, F.arrow_udf(probability, "double")("text"))
@@ -94,14 +95,14 @@ def fit_toxicity(
     docs: DataFrame,
     labels: DataFrame,
     max_examples: int = 50_000,
-    n_features: int = 2048,
-    penalty: float = 10.0,
+    n_features: int = 1024,
+    penalty: float = 2.0,
 ) -> ToxicityModel:
     """Learn ``labels (doc_id, label)`` from the whole texts of ``docs (doc_id, text)``.
 
     The fit uses at most ``max_examples`` labelled documents, chosen by the hash of their id. All
     their n-grams are counted on the executors. The ``n_features`` most telling ones then enter a
-    logistic regression, for which one bit per example and feature is collected.
+    logistic regression, for which at most one number per example and feature is collected.
 
     Labels that are not 0 or 1, contradict each other or have no document are ignored, as are other
     columns. Copies of a text count once per label. Without labels every text scores 0.5.
@@ -112,31 +113,28 @@ def fit_toxicity(
 
     def count(batches: Batches) -> np.ndarray:
         counts, every_cell = np.zeros(2 * _CELLS, np.int64), _mask(np.arange(_CELLS))
-        for shard in shards(batches, 1 << 18):
-            row, cell = _present(shard["text"], every_cell)
+        for shard in shards(batches, _SLICE_BYTES):
+            row, cell, _ = _features(shard["text"], every_cell)
             np.add.at(counts, cell << 1 | shard["label"].to_numpy()[row], 1)
         return counts
 
-    counts = sum_over_partitions(examples, count, 2 * _CELLS).reshape(-1, 2)
-    ratios, certainty = log_count_ratios(*counts.T)
+    ratios, certainty = log_count_ratios(*sum_over_partitions(examples, count, _CELLS, 2).T)
     best = np.argsort(-certainty, kind="stable")[:n_features]
     cells = np.sort(best[certainty[best] > 0])
 
     def encode(batches: Batches) -> Batches:
         wanted = _mask(cells)
-        for shard in shards(batches):
-            row, cell = _present(shard["text"], wanted)
-            has = np.zeros((len(shard), len(cells)), bool)
-            has[row, np.searchsorted(cells, cell)] = True
-            bits = pa.array([packed.tobytes() for packed in np.packbits(has, axis=1)])
-            yield pa.record_batch({"bits": bits, "label": shard["label"]})
+        for shard in shards(batches, _SLICE_BYTES):
+            row, cell, value = _features(shard["text"], wanted)
+            bounds = np.searchsorted(row, np.arange(len(shard) + 1))
+            lists = np.searchsorted(cells, cell).astype(np.int32), value.astype(np.float32)
+            columns = [shard["label"], *(pa.ListArray.from_arrays(bounds, each) for each in lists)]
+            yield pa.record_batch(columns, ["label", "features", "values"])
 
-    encoded = examples.mapInArrow(encode, "bits binary, label int")
-    rows = encoded.orderBy(F.xxhash64("bits"), "label").limit(max_examples).collect()
-    bits = np.frombuffer(b"".join(row.bits for row in rows), np.uint8)
-    bits = bits.reshape(len(rows), -(-len(cells) // 8))
-    weights, bias = _logistic_fit(bits, np.array([row.label for row in rows]), ratios[cells], penalty)
-    return ToxicityModel(cells, weights, bias)
+    encoded = examples.mapInArrow(encode, "label int, features array<int>, values array<float>")
+    # The order makes the fit repeatable, and the limit holds even if many texts share an id.
+    encoded = encoded.orderBy(F.xxhash64(*encoded.columns)).limit(max_examples)
+    return ToxicityModel(cells, *_logistic_fit(encoded.toArrow(), ratios[cells], penalty))
 
 
 def log_count_ratios(clean: np.ndarray, toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -156,28 +154,25 @@ def _sigmoid(odds: np.ndarray) -> np.ndarray:
 
 
 def _logistic_fit(
-    bits: np.ndarray, labels: np.ndarray, ratios: np.ndarray, penalty: float
+    examples: pa.Table, ratios: np.ndarray, penalty: float
 ) -> tuple[np.ndarray, float]:
-    """Weights (times their ratios) and bias of a logistic regression on packed presence bits."""
-    byte_bits = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).astype(float)
-    row, column = np.nonzero(bits)
-    # Each non-zero byte picks the sum of its features' weights from a table of 256 per column.
-    entry = column << 8 | bits[row, column]
-    n_columns = bits.shape[1]
-    scale = np.pad(ratios, (0, 8 * n_columns - len(ratios)))
+    """Weights (times their ratios) and bias of a logistic regression on the scaled features."""
+    labels = examples["label"].to_numpy()
+    row = owners(bounds_of(pc.list_value_length(examples["features"]).to_numpy()))
+    feature, value = (pc.list_flatten(examples[name]).to_numpy() for name in ("features", "values"))
+    value = value * ratios[feature]
+    # A slight penalty on the bias keeps it finite when all labels are the same.
+    penalties = np.append(np.full(len(ratios), penalty), 0.01)
 
     def loss_and_slope(point: np.ndarray) -> tuple[float, np.ndarray]:
-        table = (point[:-1] * scale).reshape(-1, 8) @ byte_bits.T
-        odds = np.bincount(row, table.ravel()[entry], len(labels)) + point[-1]
+        odds = np.bincount(row, value * point[feature], len(labels)) + point[-1]
         errors = _sigmoid(odds) - labels
-        by_feature = np.bincount(entry, errors[row], 256 * n_columns).reshape(-1, 256) @ byte_bits
-        # A slight penalty on the bias keeps it finite when all labels are the same.
-        pull = point * np.append(np.full(len(scale), penalty), 0.01)
-        loss = (np.logaddexp(0, odds) - labels * odds).sum() + pull @ point / 2
-        return loss, np.append(by_feature.ravel() * scale, errors.sum()) + pull
-
-    point = _minimize(loss_and_slope, np.zeros(len(scale) + 1))
-    return point[: len(ratios)] * ratios, float(point[-1])
+        loss = (np.logaddexp(0, odds) - labels * odds).sum() + penalties @ point**2 / 2
+        slope = np.append(np.bincount(feature, value * errors[row], len(ratios)), errors.sum())
+        return loss, slope + penalties * point
+
+    point = _minimize(loss_and_slope, np.zeros(len(penalties)))
+    return point[:-1] * ratios, float(point[-1])
 
 
 def _minimize(

@@ -49,7 +49,9 @@ def _rules(rows: DataFrame, name: Column, regex: Column, literal: Column, rank:
     whole_token = "(?<=[^a-z0-9*])[a-z0-9]+(?=[^a-z0-9*])"
     tokens = F.regexp_extract_all(ascii_lower(literal), F.lit(whole_token), 0)
     return rows.where(name.isNotNull() & F.col("verdict").isNotNull()).select(
-        name.alias("name"), "verdict", F.lit(rank).alias("rank"), regex.alias("regex"), tokens.alias("tokens")
+        name.alias("name"), "verdict", F.lit(rank).alias("rank"), regex.alias(
+            "regex"
+        ), tokens.alias("tokens")
     )
 
 
@@ -62,7 +64,8 @@ def filter_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> D
     empty host and path and fits no rule. Where no rule fits, the verdict is ``default``. Repeated
     rules count once; a repeated URL is judged once and every row keeps its place.
     """
-    host, path, rest = (F.regexp_extract(F.coalesce("url", F.lit("")), _PARTS, n) for n in (1, 2, 3))
+    url = F.coalesce("url", F.lit(""))
+    host, path, rest = (F.regexp_extract(url, _PARTS, group) for group in (1, 2, 3))
     address = F.concat(ascii_lower(host), path, rest)
     addresses = pages.select(address.alias("address")).distinct().where(F.col("address") != "")
     words = F.split(ascii_lower(F.col("address")), "[^a-z0-9]+")

@@ -57,7 +57,9 @@ def repeats(rows, width):
         for at in range(len(data) - width + 1):
             if doc_id is not None and earliest[data[at : at + width]] < doc_id:
                 removed[at : at + width] = [True] * width
-        result.append((doc_id, runs(removed), bytes(b for b, gone in zip(data, removed) if not gone)))
+        result.append(
+            (doc_id, runs(removed), bytes(b for b, gone in zip(data, removed) if not gone))
+        )
     return result
 
 

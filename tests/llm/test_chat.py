@@ -11,7 +11,7 @@ from candlemill.llm.chat_template import ChatTemplate, Flattener, read_turns, ty
 from tests.llm.corpus import table, with_clashing_columns
 
 TURNS = "conv_id long, turn long, role string, text string"
-fragments = ["<", "|", "\\", ">", "\n", "a", "<|im_end|>", "<|im_start|>", "<|newline|>", "im_end|>"]
+fragments = [*"<|\\>\na", "<|im_end|>", "<|im_start|>", "<|newline|>", "im_end|>"]
 hostile = st.lists(st.sampled_from(fragments), max_size=6).map("".join)
 
 
@@ -21,7 +21,9 @@ def test_no_role_or_text_can_forge_a_turn(turns):
     flat = Flattener(ChatTemplate())
     for role, texts in turns:
         flat.add_turn(role, typed_parts({"type": "text", "text": text} for text in texts))
-    assert list(read_turns("".join(flat.pieces))) == [(role, "".join(texts)) for role, texts in turns]
+    assert list(read_turns("".join(flat.pieces))) == [
+        (role, "".join(texts)) for role, texts in turns
+    ]
 
 
 def test_parts_become_ordered_placeholders_with_their_tokens(spark):

@@ -22,11 +22,15 @@ def junk_or_prose(chance, label):
 def insult_or_prose(chance, label):
     plain = words(chance, chance.randint(10, 300))
     for _ in range(3 * label):
-        plain.insert(chance.randint(0, len(plain)), chance.choice(["Gribble", "zogwit,", "dafthead"]))
+        plain.insert(
+            chance.randint(0, len(plain)), chance.choice(["Gribble", "zogwit,", "dafthead"])
+        )
     return " ".join(plain)
 
 
-@pytest.mark.parametrize("fit, write", [(fit_quality, junk_or_prose), (fit_toxicity, insult_or_prose)])
+@pytest.mark.parametrize(
+    "fit, write", [(fit_quality, junk_or_prose), (fit_toxicity, insult_or_prose)]
+)
 def test_held_out_documents_are_told_apart(spark, fit, write):
     chance = random.Random(8)
     labels = [(n, int(chance.random() < 0.3)) for n in range(700)]
@@ -37,7 +41,9 @@ def test_held_out_documents_are_told_apart(spark, fit, write):
     assert np.mean([(scores[n] - label) ** 2 for n, label in labels[500:]]) <= 0.02
 
     again = fit(docs.repartition(7), table(spark, labels[:500], LABELS, partitions=2))
-    assert dict(again.score(docs).select("doc_id", "score").collect()) == pytest.approx(scores, abs=1e-6)
+    assert dict(
+        again.score(docs).select("doc_id", "score").collect()
+    ) == pytest.approx(scores, abs=1e-6)
 
 
 def test_an_insult_at_the_end_of_a_very_long_text_counts(spark):
@@ -68,7 +74,9 @@ def test_odd_rows_get_a_score(spark, fit):
 def test_without_two_classes_every_text_gets_the_prior(spark, fit, label, expected):
     docs = documents(spark, [(n, f"text {n}") for n in range(20)])
     model = fit(docs, table(spark, [(n, label) for n in range(20)], LABELS))
-    assert [row.score for row in model.score(docs).collect()] == pytest.approx([expected] * 20, abs=0.01)
+    assert [row.score for row in model.score(docs).collect()] == pytest.approx(
+        [expected] * 20, abs=0.01
+    )
 
 
 @both
@@ -90,6 +98,8 @@ def test_calibration_pools_neighbours_that_are_out_of_order():
 
 
 def test_ratios_have_the_sign_of_the_class_and_need_evidence():
-    ratios, certainty = log_count_ratios(np.array([0, 500, 500, 0, 1]), np.array([500, 0, 500, 0, 1]))
+    ratios, certainty = log_count_ratios(
+        np.array([0, 500, 500, 0, 1]), np.array([500, 0, 500, 0, 1])
+    )
     assert np.sign(ratios).tolist() == [1, -1, 0, 0, 0]
     assert (certainty > 0).tolist() == [True, True, False, False, False]

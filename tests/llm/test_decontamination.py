@@ -22,7 +22,8 @@ def awkward_tables():
         quote = quoted[chance.randint(0, 5) :][: chance.randint(8, 25)]
         joint = chance.choice([" ", ", ", "\n", "_"])
         texts.append(" ".join([*words(chance, 9), joint.join(quote).title(), *words(chance, 3)]))
-    texts += [None, "", "...", "ha " * 500, "ha " * 9, "short", "item", "short-item lone", "No id here"]
+    texts += [None, "", "...", "ha " * 500, "ha " * 9]
+    texts += ["short", "item", "short-item lone", "No id here"]
     rows = list(enumerate(texts))
     return rows + rows[3:6] + [(4, "same id, lone text"), (None, items[2][1])], items
 

@@ -52,7 +52,9 @@ def test_wavelet_tree_gives_symbols_and_ranks(text):
     found, ranks = tree.symbol_and_rank(everywhere)
     assert found.tolist() == text
     assert ranks.tolist() == [text[:at].count(text[at]) for at in everywhere]
-    assert tree.rank(np.arange(6), np.full(6, len(text))).tolist() == list(map(text.count, range(6)))
+    assert tree.rank(np.arange(6), np.full(6, len(text))).tolist() == list(
+        map(text.count, range(6))
+    )
 
 
 @quick

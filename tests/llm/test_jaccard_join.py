@@ -27,7 +27,8 @@ def awkward_rows():
     texts += [" ".join(banner + words(chance, chance.randint(0, 8))) for _ in range(40)]
     texts += [prose(chance, 30)] * 30 + [prose(chance, chance.randint(1, 60)) for _ in range(40)]
     texts += [" ".join(long), " ".join(edited(chance, long, 40))]
-    texts += [None, None, "", " \n", "one", "ONE", "one two", "one\ttwo\n", "Été", "éTé", "a a a a a a"]
+    texts += [None, None, "", " \n", "one", "ONE"]
+    texts += ["one two", "one\ttwo\n", "Été", "éTé", "a a a a a a"]
     chance.shuffle(texts)
     rows = list(enumerate(texts, -5))
     return rows + rows[:9] + [(rows[20][0], "another text, same id"), (None, " ".join(flood))]

@@ -34,7 +34,9 @@ def quantile(mean, uniform):
 
 
 def test_counts_invert_the_distribution_for_small_and_large_means(spark):
-    cases = [(m, u) for m in (1e-6, 0.3, 1.0, 7.5, 2000.0) for u in (1e-9, 0.2, 0.5, 0.9, 0.9999995)]
+    cases = [
+        (m, u) for m in (1e-6, 0.3, 1.0, 7.5, 2000.0) for u in (1e-9, 0.2, 0.5, 0.9, 0.9999995)
+    ]
     rows = table(spark, [*cases, (0.0, 0.99)], "mean double, uniform double")
     found = rows.withColumn("n", poisson_count(F.col("mean"), F.col("uniform"))).collect()
     assert [row.n for row in found] == [quantile(row.mean, row.uniform) for row in found]

@@ -14,7 +14,8 @@ def test_counts_equal_brute_force(spark):
     pieces = ["a", "b", "A", " ", " ", "\n", "\r", "\t", "\v", "#", "<", "é", "😀", "\u00a0", "\x85"]
     texts = ["".join(chance.choices(pieces, k=chance.randint(0, 80))) for _ in range(200)]
     texts += [" ".join(chance.choices("abc", k=n)) for n in range(12) for _ in range(5)]
-    texts += [None, None, "", "\n\n", "a a a a", "x\n\nx\n x\nx", "ha " * 50_000, prose(chance, 50_000)]
+    texts += [None, None, "", "\n\n", "a a a a", "x\n\nx\n x\nx"]
+    texts += ["ha " * 50_000, prose(chance, 50_000)]
     found = apply_rules(documents(spark, list(enumerate(texts)))).orderBy("doc_id").collect()
     assert keeps_clashing_columns(found)
     names = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")

@@ -18,7 +18,8 @@ def awkward_rows():
         at = chance.randrange(len(source))
         quote = source[at : at + chance.randint(30, 90)]
         texts.append(prose(chance, 5) + quote + prose(chance, 8) + line * (n % 3 == 0))
-    texts += [prose(chance, 40)] * 40 + [long, long[7000:30_000], "ab" * 900, "ba" * 40, "\0" * 70] * 2
+    texts += [prose(chance, 40)] * 40
+    texts += [long, long[7000:30_000], "ab" * 900, "ba" * 40, "\0" * 70] * 2
     texts += [None, "", "x" * 49, "x" * 49, "y" * 50, "y" * 50, prose(chance, 20) * 3]
     chance.shuffle(texts)
     rows = list(enumerate(texts, -3))
@@ -33,7 +34,9 @@ def test_removed_and_kept_bytes_equal_brute_force(spark):
     assert in_any_order(found) == in_any_order(brute_force.repeats(rows, 50))
 
 
-@pytest.mark.parametrize("width, shard_bytes, n_buckets", [(50, 1500, 4), (9, 4000, 4), (50, 200, 64)])
+@pytest.mark.parametrize(
+    "width, shard_bytes, n_buckets", [(50, 1500, 4), (9, 4000, 4), (50, 200, 64)]
+)
 def test_shards_and_buckets_of_any_size_give_the_same_spans(
     spark, configure, width, shard_bytes, n_buckets
 ):

@@ -28,12 +28,16 @@ def ids(spark, *doc_ids):
     return table(spark, [(doc_id,) for doc_id in doc_ids], "doc_id long")
 
 
-@pytest.mark.parametrize("name", ["byte_bpe_50k.tiktoken", "byte_bpe_50k.json", "piece_bpe_32k.model"])
+@pytest.mark.parametrize(
+    "name", ["byte_bpe_50k.tiktoken", "byte_bpe_50k.json", "piece_bpe_32k.model"]
+)
 def test_every_format_counts_whole_texts(spark, name):
     vocabulary = Vocabulary.read(os.path.join(os.environ["TOKENIZER_DIR"], name))
     texts = [None, "", "Hello world", "Hello world", "the" + " the" * 99_999, "<|endoftext|>"]
     rows = [(n, None, "en", text) for n, text in enumerate(texts)]
-    docs = with_clashing_columns(table(spark, rows, "doc_id long, source string, lang string, text string"))
+    docs = with_clashing_columns(
+        table(spark, rows, "doc_id long, source string, lang string, text string")
+    )
     found = count_tokens(docs, [vocabulary]).orderBy("doc_id").collect()
     assert [row.n_tokens for row in found[:5]] == [0, 0, 2, 2, 100_000]
     assert found[5].n_tokens > 1

@@ -10,11 +10,15 @@ from tests.llm.corpus import keeps_clashing_columns, runs_python, table, with_cl
 
 def rules_of(spark, sites=(), patterns=()):
     by_site = site_rules(table(spark, sites, "verdict string, host string, path string"))
-    return by_site.unionByName(pattern_rules(table(spark, patterns, "verdict string, pattern string")))
+    return by_site.unionByName(
+        pattern_rules(table(spark, patterns, "verdict string, pattern string"))
+    )
 
 
 def judge(spark, urls, **rules):
-    pages = with_clashing_columns(table(spark, [(url, "old") for url in urls], "url string, host string"))
+    pages = with_clashing_columns(
+        table(spark, [(url, "old") for url in urls], "url string, host string")
+    )
     judged = filter_urls(pages, rules_of(spark, **rules))
     assert not runs_python(judged)
     rows = judged.collect()
@@ -29,7 +33,7 @@ def test_the_longest_site_rule_decides_and_patterns_judge_the_rest(spark):
     patterns += [("allow", "^casino^royale^")]
     long = "/" + "a/" * 50_000
     expected = {
-        "http://WWW.Example.ORG/en/12?a#b": ("www.example.org", "/en/12", "example.org/en/1", "block"),
+        "x://W.Example.ORG/en/12?a#b": ("w.example.org", "/en/12", "example.org/en/1", "block"),
         "http://example.org/EN/1": ("example.org", "/EN/1", "org/", "allow"),
         "http://notexample.org/en/1": ("notexample.org", "/en/1", "org/", "allow"),
         "http://example.org": ("example.org", "", None, "allow"),
@@ -55,7 +59,9 @@ def test_the_longest_site_rule_decides_and_patterns_judge_the_rest(spark):
 
 def test_the_index_loses_no_match_of_trying_every_pattern(spark):
     chance = random.Random(2)
-    patterns = {"".join(chance.choices(["a", "b", "ab", "/", ".", "^", "*"], k=5)) for _ in range(60)}
+    patterns = {
+        "".join(chance.choices(["a", "b", "ab", "/", ".", "^", "*"], k=5)) for _ in range(60)
+    }
     patterns = [each for each in patterns if each.count("*") < 2]
     urls = ["x://" + "".join(parts) for parts in product(["a", "b", "/", "."], repeat=5)]
     meaning = {"*": ".*", "^": r"(^|[^a-z]|$)", ".": r"\."}
@@ -70,7 +76,9 @@ def test_the_index_loses_no_match_of_trying_every_pattern(spark):
 
 def test_a_rule_is_indexed_under_its_rarest_whole_token(spark):
     seen = table(spark, [("example",)] * 5 + [("org",)] * 3 + [("en",)] * 2, "token string")
-    rules = rules_of(spark, [("block", "example.org", "/en/1")], [("block", "ads*^org^"), ("block", "x")])
+    rules = rules_of(
+        spark, [("block", "example.org", "/en/1")], [("block", "ads*^org^"), ("block", "x")]
+    )
     index = rule_index(rules, seen).select("name", "token")
     assert dict(index.collect()) == {"example.org/en/1": "en", "ads*^org^": "org", "x": ""}
 
