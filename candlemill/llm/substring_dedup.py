@@ -3,22 +3,22 @@
 1. The corpus is cut into shards. Each gets a suffix array and common prefixes, which settle the
    repeats inside it. A passage that floods the corpus thus leaves each shard only once.
 2. Merging every shard with every other would take quadratic time. So the shards first compare
-   small anchors, to learn which of their windows can occur elsewhere at all.
-3. Those windows are dealt into buckets by content, so that equal ones meet. A bucket is again cut
-   into shards with suffix arrays, which are merged one after the other by binary search.
+   small anchors, to learn which of their windows can occur elsewhere at all, and where to send
+   them so that equal ones meet.
+3. What meets at one address is again cut into shards with suffix arrays, which are merged one
+   after the other by binary search.
 
 Hashes only decide where bytes are sent. Every removal rests on a comparison of the bytes.
 """
 
-from collections.abc import Iterable, Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from candlemill.llm import anchor_census
 from candlemill.llm.frames import (
     DOCUMENT_KEY,
     attach,
@@ -31,18 +31,18 @@ from candlemill.llm.frames import (
     stage,
 )
 from candlemill.llm.passages import MergedWindows, Shard, runs_of
-from candlemill.llm.texts import SLICE_BYTES, changes, groups, shards
+from candlemill.llm.texts import changes, groups, shards
 from candlemill.operators.summing import Batches
 
 _SPANS = "doc_id long, text_hash long, start long, end long"
 _PASSAGES = "doc_id long, text_hash long, offset long, text binary"
+_SHARD_BYTES = 1 << 18
 # What one task holds in memory: the anchors of so much text, or so many windows.
 _TEXT_PER_CENSUS = 16 << 20
-_ANCHORS_AT_ONCE = 1 << 21
 _WINDOWS_PER_BUCKET = 1 << 19
 
 
-def repeated_spans(docs: DataFrame, width: int = 50, shard_bytes: int = SLICE_BYTES) -> DataFrame:
+def repeated_spans(docs: DataFrame, width: int = 50, shard_bytes: int = _SHARD_BYTES) -> DataFrame:
     """The UTF-8 bytes covered by any ``width`` bytes that a document with a smaller id also has.
 
     Gives the key and the longest such ``spans`` of each document in ``docs (doc_id, text)`` that
@@ -121,108 +121,65 @@ def _unpack(packed: pa.Scalar, width: int) -> Shard:
 
 
 def _possibly_shared(indexed: DataFrame, width: int) -> DataFrame:
-    """Passages with their ``anchor``, which hold every surviving window that two shards have."""
-    spark = indexed.sparkSession
+    """Passages that hold every surviving window that two shards have, each with its ``address``."""
     n_bytes = indexed.agg(F.sum("n_bytes")).first()[0] or 0
-    n_tasks = shuffle_partitions(spark)
+    n_tasks = shuffle_partitions(indexed.sparkSession)
     n_buckets = max(n_tasks, n_bytes // _TEXT_PER_CENSUS)
 
-    def addressed_runs(shard: Shard) -> tuple[np.ndarray, np.ndarray]:
-        """The shard's runs, with anchors made up of a bucket and a 32-bit mark."""
-        runs, hashes = shard.anchored_runs()
-        return runs, (hashes % np.uint64(n_buckets << 32)).astype(np.int64)
-
     def announce(batches: Batches) -> Batches:
         for batch in batches:
             for number, packed in zip(batch["shard"], batch["survivors"]):
-                anchors = np.sort(addressed_runs(_unpack(packed, width))[1])
-                anchors = anchors[changes(anchors)]
-                marks = _lists("bucket", anchors >> 32, "marks", anchors.astype(np.int32))
-                yield marks.append_column("shard", pa.repeat(number, len(marks)))
+                _, hashes = _unpack(packed, width).anchored_runs()
+                yield anchor_census.announce(number, anchor_census.anchors_of(hashes, n_buckets))
 
     def excerpt(batches: Batches) -> Batches:
         for batch in batches:
-            for packed, replies in zip(batch["survivors"], batch["anchors"]):
+            for packed, replies in zip(batch["survivors"], batch["replies"]):
                 shard = _unpack(packed, width)
-                runs, anchors = addressed_runs(shard)
-                shared = pc.is_in(anchors, replies.values).to_numpy(zero_copy_only=False)
-                yield shard.excerpts(runs[:, shared]).append_column("anchor", anchors[shared])
+                runs, hashes = shard.anchored_runs()
+                anchors = anchor_census.anchors_of(hashes, n_buckets)
+                shared, addresses = anchor_census.look_up(anchors, replies.values)
+                firsts, ends = runs[:, shared]
+                # Runs that follow one another to the same address travel as one passage.
+                opens = changes(addresses) | (firsts != np.roll(ends, 1))
+                joined = np.stack((firsts[opens], ends[np.roll(opens, -1)]))
+                yield shard.excerpts(joined).append_column("address", addresses[opens])
 
     survivors = indexed.select("shard", "survivors")
     replies = stage(
-        survivors.mapInArrow(announce, "bucket long, marks array<int>, shard long")
+        survivors.mapInArrow(announce, anchor_census.ANNOUNCEMENTS)
         .repartitionById(n_tasks, (F.col("bucket") % n_tasks).cast("int"))
         .sortWithinPartitions("bucket")
-        .mapInArrow(_find_shared_anchors, "shard long, anchors array<long>")
+        .mapInArrow(anchor_census.reply, anchor_census.REPLIES)
         .groupBy("shard")
-        .agg(F.flatten(F.collect_list("anchors")).alias("anchors"))
+        .agg(F.flatten(F.collect_list("replies")).alias("replies"))
     )
-    return stage(survivors.join(replies, "shard").mapInArrow(excerpt, f"{_PASSAGES}, anchor long"))
-
-
-def _lists(key: str, keys: np.ndarray, name: str, values: np.ndarray) -> pa.RecordBatch:
-    """One row for each run of equal keys, with the list of its values."""
-    firsts = np.flatnonzero(changes(keys))
-    lists = pa.ListArray.from_arrays(np.append(firsts, len(keys)), values)
-    return pa.record_batch({key: keys[firsts], name: lists})
-
-
-def _find_shared_anchors(batches: Batches) -> Batches:
-    """Tell each shard which of its anchors another shard has too.
-
-    A bucket streams past its distinct anchors, so an anchor of any frequency takes no more room.
-    """
-    told = -1
-    for bucket in groups(batches, "bucket"):
-        anchors = holders = np.zeros(0, np.int64)
-        for rows in _gathered(bucket):
-            marks, number = rows["marks"], rows["bucket"].to_numpy()[0]
-            arrived = number << 32 | marks.flatten().to_numpy().view(np.uint32)
-            senders = np.repeat(rows["shard"].to_numpy(), marks.value_lengths().to_numpy())
-            anchors, holders = np.append(anchors, arrived), np.append(holders, senders)
-            order = np.argsort(anchors)
-            anchors, holders = anchors[order], holders[order]
-            first = changes(anchors)
-            news = np.flatnonzero(~(first & np.roll(first, -1)) & (holders != told))
-            news = news[np.argsort(holders[news])]
-            yield _lists("shard", holders[news], "anchors", anchors[news])
-            holders[news] = told
-            anchors, holders = anchors[first], holders[first]
-
-
-def _gathered(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The batches joined into ones of about ``_ANCHORS_AT_ONCE`` marks."""
-    waiting, n_marks = [], 0
-    for batch in batches:
-        waiting.append(batch)
-        n_marks += len(batch["marks"].flatten())
-        if n_marks >= _ANCHORS_AT_ONCE:
-            yield pa.concat_batches(waiting)
-            waiting, n_marks = [], 0
-    if waiting:
-        yield pa.concat_batches(waiting)
+    return stage(survivors.join(replies, "shard").mapInArrow(excerpt, f"{_PASSAGES}, address long"))
 
 
 def _merge_shards(passages: DataFrame, width: int, shard_bytes: int) -> DataFrame:
-    """The spans of anchored passages that repeat an earlier document's.
+    """The spans of addressed passages that repeat an earlier document's.
 
-    The windows of an anchor that would fill more than a bucket are dealt out one by one.
+    A home shard's address is a bucket by itself. Common anchors share buckets, and the windows of
+    one that would fill more than a bucket are dealt out one by one.
     """
+    is_common = F.col("address") < 0
     n_windows = F.sum(F.length("text") - width + 1).alias("n_windows")
-    total = passages.agg(n_windows).first()[0] or 0
+    loads = stage(passages.where(is_common).groupBy("address").agg(n_windows))
+    total = loads.agg(F.sum("n_windows")).first()[0] or 0
     n_tasks = shuffle_partitions(passages.sparkSession)
     n_buckets = max(n_tasks, total // _WINDOWS_PER_BUCKET)
-    loads = passages.groupBy("anchor").agg(n_windows)
     # Fewer than ``n_buckets`` anchors can each have more than an even share.
-    crowded = F.broadcast(stage(loads.where(F.col("n_windows") > total / n_buckets)))
+    crowded = F.broadcast(loads.where(F.col("n_windows") > total / n_buckets))
     is_crowded = F.col("n_windows").isNotNull()
     windows = F.when(is_crowded, 1).otherwise(shard_bytes)
-    address = F.when(is_crowded, F.xxhash64("text")).otherwise(F.xxhash64("anchor"))
+    hashed = F.when(is_crowded, F.xxhash64("text")).otherwise(F.xxhash64("address"))
+    bucket = F.when(is_common, -1 - F.pmod(hashed, F.lit(n_buckets))).otherwise(F.col("address"))
 
     def merge(batches: Batches) -> Batches:
-        for bucket in groups(batches, "bucket"):
+        for arrivals in groups(batches, "bucket"):
             merged = MergedWindows(width)
-            for part in shards(bucket, shard_bytes):
+            for part in shards(arrivals, shard_bytes):
                 shard = Shard(part, width)
                 equal = shard.sorted_windows(repeated_only=False)
                 contents = shard.contents(equal.starts[equal.firsts])
@@ -230,9 +187,9 @@ def _merge_shards(passages: DataFrame, width: int, shard_bytes: int) -> DataFram
                 yield shard.spans(runs_of(shard.mark(equal.later_than(earliest))))
 
     return (
-        _divide(passages.join(crowded, "anchor", "left"), width, windows)
-        .select(*DOCUMENT_KEY, "offset", "text", F.pmod(address, F.lit(n_buckets)).alias("bucket"))
-        .repartitionById(n_tasks, (F.col("bucket") % n_tasks).cast("int"))
+        _divide(passages.join(crowded, "address", "left"), width, windows)
+        .select(*DOCUMENT_KEY, "offset", "text", bucket.alias("bucket"))
+        .repartition(n_tasks, "bucket")
         .sortWithinPartitions("bucket", "doc_id")
         .mapInArrow(merge, _SPANS)
     )
