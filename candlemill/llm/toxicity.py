@@ -1,7 +1,7 @@
 """A linear toxicity classifier on character n-grams scaled by naive Bayes log-count ratios.
 
 After Wang and Manning, "Baselines and Bigrams" (ACL 2012). A feature is an n-gram's damped count,
-``log(1 + count)``, times the logarithm of how much more often toxic texts have it than others. The
+``log2(1 + count)``, times the logarithm of how much more of it toxic texts have than others. The
 penalty on the weights therefore favours the n-grams that naive Bayes already finds telling.
 """
 
@@ -58,7 +58,7 @@ def _features(column: pa.Array, wanted: np.ndarray) -> tuple[np.ndarray, np.ndar
         at = np.flatnonzero(wanted[cells])
         pairs.append(row_at[at] << _CELL_BITS | cells[at])
     pairs, counts = np.unique(np.concatenate(pairs), return_counts=True)
-    return pairs >> _CELL_BITS, pairs & (_CELLS - 1), np.log1p(counts)
+    return pairs >> _CELL_BITS, pairs & (_CELLS - 1), np.log2(1 + counts)
 
 
 def _mask(cells: np.ndarray) -> np.ndarray:
@@ -112,13 +112,15 @@ def fit_toxicity(
     examples = stage(labelled.select("text", "label").distinct())
 
     def count(batches: Batches) -> np.ndarray:
-        counts, every_cell = np.zeros(2 * _CELLS, np.int64), _mask(np.arange(_CELLS))
+        counts, every_cell = np.zeros(2 * _CELLS), _mask(np.arange(_CELLS))
         for shard in shards(batches, _SLICE_BYTES):
-            row, cell, _ = _features(shard["text"], every_cell)
-            np.add.at(counts, cell << 1 | shard["label"].to_numpy()[row], 1)
+            row, cell, value = _features(shard["text"], every_cell)
+            np.add.at(counts, cell << 1 | shard["label"].to_numpy()[row], value)
         return counts
 
-    ratios, certainty = log_count_ratios(*sum_over_partitions(examples, count, _CELLS, 2).T)
+    # Rounding keeps equal sums equal in whatever order they were added.
+    totals = sum_over_partitions(examples, count, _CELLS, 2).round(6)
+    ratios, certainty = log_count_ratios(*totals.T)
     best = np.argsort(-certainty, kind="stable")[:n_features]
     cells = np.sort(best[certainty[best] > 0])
 
