@@ -89,8 +89,8 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> Da
 
     A document that held nothing else goes. See :func:`find_contamination` for what is matched.
     """
-    found = find_contamination(docs, benchmark, window)
-    return cut_spans(docs, stage(found.where(F.col("n_hit") > 0)))
+    found = find_contamination(docs, benchmark, window).where(F.col("n_hit") > 0)
+    return cut_spans(docs, stage(found.select(*DOCUMENT_KEY, "spans").distinct()))
 
 
 def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[list[tuple[str | None, str]]]:
@@ -144,7 +144,8 @@ class _Phrases:
 
 
 def _search_shard(shard: pa.RecordBatch, phrases: _Phrases) -> pa.RecordBatch:
-    words = Texts.of(shard["text"]).lowered().words(_SEPARATORS)
+    texts = Texts.of(shard["text"])
+    words = texts.lowered().words(_SEPARATORS)
     coded = words.spelled().dictionary_encode()
     symbols = np.insert(coded.indices.to_numpy() + _FIRST_WORD, words.bounds[1:], _DOCUMENT_END)
     doc_bounds = words.bounds + np.arange(len(words.bounds))
@@ -169,8 +170,8 @@ def _search_shard(shard: pa.RecordBatch, phrases: _Phrases) -> pa.RecordBatch:
     spans = {
         "start": starts - doc_bounds[doc],
         "end": ends - doc_bounds[doc],
-        "start_byte": words.starts[starts - doc],
-        "end_byte": words.ends[ends - doc - 1],
+        "start_byte": words.starts[starts - doc] - texts.bounds[doc],
+        "end_byte": words.ends[ends - doc - 1] - texts.bounds[doc],
     }
     occurring = pa.table({"match": match_at, "doc": doc_at[positions]})
     quoting = pa.table({"match": match_of.ravel(), "item": phrases.items[found]})

@@ -37,6 +37,19 @@ def test_hits_equal_brute_force(spark, settings):
     assert in_any_order(found.drop("text_hash", "spans").collect()) == in_any_order(expected)
 
 
+def test_exactly_the_hit_words_are_cut_from_every_document_of_a_shard(spark):
+    rows, items = awkward_tables()
+    kept = decontaminate(
+        documents(spark, rows), table(spark, items, ITEMS)
+    ).select("doc_id", "text")
+    before = brute_force.contamination(rows, items, 10)
+    after = brute_force.contamination(kept.collect(), items, 10)
+    expected = [
+        (doc_id, n_words - n_hit, 0) for doc_id, n_words, n_hit, _ in before if n_words > n_hit
+    ]
+    assert in_any_order(row[:3] for row in after if row[1]) == in_any_order(expected)
+
+
 def test_overlapping_and_adjacent_occurrences_are_cut_as_one(spark):
     items = table(spark, [(1, "one two three four"), (2, "fünf")], ITEMS)
     rows = [(1, "Él: One, two three FOUR; fünf! End"), (2, "one two"), (3, "fünf\n"), (4, None)]
