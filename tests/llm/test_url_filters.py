@@ -23,7 +23,10 @@ def judge(spark, urls, **rules):
     assert not runs_python(judged)
     rows = judged.collect()
     assert len(rows) == len(urls) and keeps_clashing_columns(rows)
-    return {row.url: (row.host, row.path, row.site_rule or row.pattern_rule, row.verdict) for row in rows}
+    return {
+        row.url: (row.host, row.path, row.site_rule or row.pattern_rule, row.verdict)
+        for row in rows
+    }
 
 
 def test_the_longest_site_rule_decides_and_patterns_judge_the_rest(spark):
