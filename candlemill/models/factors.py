@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from candlemill.errors import ConvergenceError
 from candlemill.operators.summing import Batches, sum_over_partitions
-from candlemill.operators.vectors import days_of, in_chunks, unit_matrix
+from candlemill.operators.vectors import days_of, in_chunks, unit_rows
 from candlemill.schemas import DOUBLE, STRING, schema
 from candlemill.sources.scratch import materialize
 
@@ -29,9 +29,8 @@ def _times_gram(vectors: DataFrame, days: np.ndarray, block: np.ndarray) -> np.n
     def multiply(batches: Batches) -> np.ndarray:
         product = np.zeros_like(block)
         for chunk in in_chunks(batches):
-            matrix, chunk_days = unit_matrix(chunk)
-            rows = np.searchsorted(days, chunk_days)
-            product[rows] += matrix.T @ (matrix @ block[rows])
+            matrix = unit_rows(chunk, days)
+            product += matrix.T @ (matrix @ block)
         return product
 
     return sum_over_partitions(vectors, multiply, *block.shape)
@@ -74,8 +73,7 @@ def factor_loadings(vectors: DataFrame, n_factors: int = 3, tolerance: float = 1
 
     def project(batches: Batches) -> Batches:
         for chunk in in_chunks(batches):
-            matrix, chunk_days = unit_matrix(chunk)
-            loadings = matrix @ factors[np.searchsorted(days, chunk_days)]
+            loadings = unit_rows(chunk, days) @ factors
             yield pa.record_batch([chunk["ticker"], *loadings.T], names=result.names)
 
     return vectors.mapInArrow(project, result)

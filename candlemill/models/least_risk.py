@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from candlemill.errors import ConvergenceError
 from candlemill.operators.summing import Batches
-from candlemill.operators.vectors import days_of, in_chunks, unit_matrix
+from candlemill.operators.vectors import days_of, in_chunks, unit_rows
 from candlemill.settings import BARS_PER_YEAR
 from candlemill.sources.scratch import materialize
 
@@ -65,10 +65,7 @@ def _solve(vectors: DataFrame, leeway: float, entrants: int) -> tuple[pa.Table,
 
 def _annual_matrix(vectors: pa.Table | pa.RecordBatch, days: np.ndarray) -> np.ndarray:
     """The vectors as rows over all ``days``, each as long as its annual volatility."""
-    unit, own_days = unit_matrix(vectors)
-    matrix = np.zeros((len(unit), len(days)))
-    matrix[:, np.searchsorted(days, own_days)] = unit * vectors["volatility"].to_numpy()[:, None]
-    return matrix
+    return unit_rows(vectors, days) * vectors["volatility"].to_numpy()[:, None]
 
 
 def _with_covariance(vectors: DataFrame, days: np.ndarray, portfolio: np.ndarray) -> DataFrame:

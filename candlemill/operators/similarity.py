@@ -5,7 +5,7 @@ bounded size and compared there as matrices, and only matches leave the task.
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from candlemill.operators.feed import with_mapped_sector
 from candlemill.operators.graphs import connected_components
+from candlemill.operators.pivot_tiles import pivot_tiles, unpack
 from candlemill.operators.vectors import in_chunks, unit_matrix
 from candlemill.sources.scratch import materialize
 
@@ -160,12 +161,14 @@ def _least_connected(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarr
     return least
 
 
-def _spanning_links(tiles: GroupedData, threshold: float) -> DataFrame:
+def _spanning_links(
+    tiles: GroupedData, threshold: float, as_matrix: Callable[[pa.Table], np.ndarray]
+) -> DataFrame:
     """Enough links to connect the similar vectors of each tile: at most one per row."""
 
     def link(tile: pa.Table) -> pa.Table:
         tile = tile.sort_by("ticker")
-        left, right, _ = _pairs_reaching(tile, unit_matrix(tile)[0], threshold)
+        left, right, _ = _pairs_reaching(tile, as_matrix(tile), threshold)
         least = _least_connected(tile.num_rows, left, right)
         linked = np.flatnonzero(least != np.arange(tile.num_rows))
         tickers = tile["ticker"]
@@ -184,16 +187,18 @@ def correlation_groups(
     """Groups of tickers in one sector that are joined by cosines of at least ``threshold``.
 
     By default the result is exact. Tasks stay small however large a sector is, but their number
-    grows with the square of its blocks. For sectors of millions of tickers, allow a ``miss_rate``
-    per link, which switches to the search of :func:`similar_pairs`.
+    grows with the square of its blocks, less those that the angles between tight crowds rule out.
+    For sectors of millions of tickers, allow a ``miss_rate`` per link, which switches to the search
+    of :func:`similar_pairs`.
     """
     vectors = materialize(with_mapped_sector(vectors, sector_map))
     if miss_rate:
         hashing = _Hyperplanes.tuned(vectors.count(), threshold, miss_rate, seed=0)
         tiles = _shortlisted_tiles(vectors, ["sector"], hashing, block_size)
+        links = _spanning_links(tiles, threshold, lambda tile: unit_matrix(tile)[0])
     else:
-        tiles = _tiles(vectors, ["sector"], block_size).groupBy("sector", *_TILE)
-    links = _spanning_links(tiles, threshold)
+        tiles = pivot_tiles(vectors, threshold, block_size).groupBy("sector", *_TILE)
+        links = _spanning_links(tiles, threshold, unpack)
     followers = connected_components(links).toDF("ticker", "group_ticker")
     sizes = followers.groupBy("group_ticker").agg((F.count("*") + 1).alias("group_size"))
     return (

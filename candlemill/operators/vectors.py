@@ -48,6 +48,14 @@ def unit_matrix(vectors: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndar
     return matrix / np.linalg.norm(matrix, axis=1, keepdims=True), days
 
 
+def unit_rows(vectors: pa.Table | pa.RecordBatch, days: np.ndarray) -> np.ndarray:
+    """The vectors as rows of length 1 with a column for each of ``days``, theirs among them."""
+    matrix, own_days = unit_matrix(vectors)
+    rows = np.zeros((len(matrix), len(days)))
+    rows[:, np.searchsorted(days, own_days)] = matrix
+    return rows
+
+
 def in_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Batches of whole series, cut small enough to unpack into dense matrices."""
     for batch in batches:

@@ -1,11 +1,9 @@
 """Data quality: the checks on a load, and the faults that fixed checks do not catch."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from candlemill.operators import calendars, irregularities, profiles, quality
-from candlemill.operators.cleaning import best_bars, clean
-from candlemill.operators.keys import union_all
+from candlemill.operators.cleaning import clean
 from candlemill.queries.dataset import Dataset
 
 
@@ -29,12 +27,7 @@ def quality_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, tickers and date extent before and after the bronze load."""
-    raw = Dataset(spark, data_dir).table("raw_bars")
-    layers = {"raw": raw, "bronze": best_bars(raw, columns=[])}
-    return union_all(
-        profiles.load_profile(bars).select(F.lit(layer).alias("layer"), "*")
-        for layer, bars in layers.items()
-    )
+    return profiles.layer_profiles(Dataset(spark, data_dir).table("raw_bars"))
 
 
 def ticker_inventory(spark: SparkSession, data_dir: str) -> DataFrame:

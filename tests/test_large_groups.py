@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from candlemill.operators import revisions
 from candlemill.operators.graphs import connected_components, follow_links
 from candlemill.operators.ordering import slice_in_order, with_positions
+from candlemill.operators.pivot_tiles import pivot_tiles
 from candlemill.operators.similarity import correlation_groups, similar_pairs
 from candlemill.queries.index import QUERIES, expected_sql
 from candlemill.schemas import BAR_UPDATES, SECTOR_MAP
@@ -127,3 +128,17 @@ def test_groups_across_many_tiles_equal_brute_force(spark, planted, miss_rate):
     sector_map = spark.createDataFrame(list(sectors.items()), SECTOR_MAP)
     found = correlation_groups(vectors, sector_map, miss_rate=miss_rate, block_size=150).collect()
     assert sorted(found) == [(ticker, min(group), len(group)) for ticker, group in groups.items()]
+
+
+def test_crowds_that_lie_far_apart_are_not_compared_but_linked_ones_are(spark):
+    centres = np.eye(50)[:4]
+    centres[3] = 0.78 * centres[2] + np.sqrt(1 - 0.78**2) * centres[3]
+    matrix = np.repeat(centres, 60, axis=0) + np.random.default_rng(0).normal(0, 0.01, (240, 50))
+    rows = [(f"T{n:03}", "Ores", list(enumerate(row))) for n, row in enumerate(matrix.tolist())]
+    layout = "ticker string, sector string, entries array<struct<day:int, value:double>>"
+    vectors = spark.createDataFrame(rows, layout)
+    tiles = pivot_tiles(vectors, 0.8, block_size=30).select("low_block", "high_block").distinct()
+    # Of the 36 pairs of eight blocks: three in each lone crowd, ten in the two that touch.
+    assert tiles.count() == 16
+    groups = correlation_groups(vectors, vectors, block_size=30).drop("ticker").distinct()
+    assert sorted(groups.collect()) == [("T000", 60), ("T060", 60), ("T120", 120)]
