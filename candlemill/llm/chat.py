@@ -14,11 +14,12 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from candlemill.llm.chat_template import ChatTemplate, Flattener, read_turns, typed_parts, unescape
+from candlemill.llm.frames import attach, stage
 from candlemill.operators.summing import Batches
 
 PART = "type string, text string, uri string, width int, height int, seconds double, pages int"
 _FORMATTED = (
-    "conv_id long, segment long, piece long, n_turns long, text string, "
+    "conv_id long, segment long, piece long, is_whole boolean, n_turns long, text string, "
     "loss_spans array<struct<start: long, end: long>>, "
     "attachments array<struct<type: string, uri: string, at: long, n_tokens: long>>, "
     "attachment_tokens long"
@@ -50,9 +51,9 @@ def format_chats(
 
     Gives the formatted ``text``, its ``loss_spans`` (the texts of trained roles), and the
     ``attachments`` in the order of their placeholders, each with the tokens that it expands into.
-    A conversation is one row unless it is very long: each ``segment`` of ``segment_turns`` turn
-    numbers goes to a task of its own, and a new ``piece`` begins with the first turn after
-    ``piece_chars`` characters. No turn is ever cut or left out.
+    A conversation is one row, which ``is_whole``, unless it is very long: each ``segment`` of
+    ``segment_turns`` turn numbers goes to a task of its own, and a new ``piece`` begins with the
+    first turn after ``piece_chars`` characters. No turn is ever cut or left out.
 
     Turns are ordered by number (null last), then role and parts; repeated rows are repeated turns.
     A null role, text or list of parts is empty. Rows without a ``conv_id`` form one conversation.
@@ -60,12 +61,15 @@ def format_chats(
     """
 
     def flatten(rows: Iterator[Record]) -> Iterator[Record]:
-        for (conv_id, segment), run in groupby(rows, itemgetter("conv_id", "segment")):
-            for piece, flat in enumerate(_flattened(run, template, piece_chars)):
+        for (conv_id, segment, split), run in groupby(
+            rows, itemgetter("conv_id", "segment", "split")
+        ):
+            for piece, (flat, is_last) in enumerate(_flattened(run, template, piece_chars)):
                 yield {
                     "conv_id": conv_id,
                     "segment": segment,
                     "piece": piece,
+                    "is_whole": piece == 0 and is_last and not split,
                     "n_turns": flat.n_turns,
                     "text": "".join(flat.pieces),
                     "loss_spans": flat.loss_spans,
@@ -73,9 +77,13 @@ def format_chats(
                     "attachment_tokens": sum(part["n_tokens"] for part in flat.attachments),
                 }
 
+    segment = F.expr(f"turn div {segment_turns:d}").alias("segment")
+    turns = turns.select(F.col("conv_id").cast("long"), segment, "turn", "role", "parts")
+    n_segments = turns.select("conv_id", "segment").distinct().groupBy("conv_id").count()
+    turns, several = attach(turns, stage(n_segments.where("count > 1")), {"conv_id": turns.conv_id})
     ordered = (
-        turns.select(F.col("conv_id").cast("long"), "turn", "role", "parts")
-        .withColumn("segment", F.expr(f"turn div {segment_turns:d}"))
+        turns.withColumn("split", F.isnotnull(several))
+        .drop(several)
         .repartition("conv_id", "segment")
         .sortWithinPartitions("conv_id", F.asc_nulls_last("turn"), "role", "parts")
     )
@@ -84,14 +92,15 @@ def format_chats(
 
 def _flattened(
     turns: Iterable[Record], template: ChatTemplate, piece_chars: int
-) -> Iterator[Flattener]:
+) -> Iterator[tuple[Flattener, bool]]:
+    """The turns written out in pieces, each with whether it is the last."""
     flat = Flattener(template)
     for turn in turns:
         if flat.length >= piece_chars:
-            yield flat
+            yield flat, False
             flat = Flattener(template)
         flat.add_turn(turn["role"] or "", typed_parts(turn["parts"] or ()))
-    yield flat
+    yield flat, True
 
 
 def read_back(formatted: DataFrame) -> DataFrame:
@@ -99,7 +108,7 @@ def read_back(formatted: DataFrame) -> DataFrame:
 
     ``turns_sha256`` covers role, line feed, content and line feed of each turn; ``loss_sha256`` and
     ``loss_chars`` cover the unescaped text under the mask. A digest has to see its input in order,
-    so a conversation streams through one task, a piece at a time.
+    so a conversation of several rows streams through one task, a piece at a time.
     """
 
     def digest(rows: Iterator[Record]) -> Iterator[Record]:
@@ -120,10 +129,9 @@ def read_back(formatted: DataFrame) -> DataFrame:
             digests = {"turns_sha256": turns.hexdigest(), "loss_sha256": masked.hexdigest()}
             yield {"conv_id": conv_id, **digests, **sizes}
 
-    in_order = formatted.repartition("conv_id").sortWithinPartitions(
-        "conv_id", F.asc_nulls_last("segment"), "piece"
-    )
-    return _map_records(in_order, digest, _READ_BACK)
+    pieces = formatted.where("NOT is_whole").repartition("conv_id")
+    in_order = pieces.sortWithinPartitions("conv_id", F.asc_nulls_last("segment"), "piece")
+    return _map_records(formatted.where("is_whole").union(in_order), digest, _READ_BACK)
 
 
 def _map_records(
