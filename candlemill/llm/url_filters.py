@@ -74,7 +74,8 @@ def filter_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> D
     candidates = tokens.join(rule_index(rules, tokens), "token")
     fitting = candidates.where(F.regexp_like("address", F.col("regex")))
     strongest = F.max(F.struct("rank", F.length("name"), "verdict", "name")).alias("rule")
-    decided = stage(fitting.groupBy("address").agg(strongest))
+    # These grow with the pages, so they are never broadcast.
+    decided = stage(fitting.groupBy("address").agg(strongest)).hint("merge")
 
     judged, found = attach(pages, decided, {"address": address})
     rule = F.col(found)["rule"]
