@@ -83,13 +83,12 @@ class FmIndex:
         Each phrase is read backwards, narrowing the rows whose suffixes begin with what was read.
         A negative symbol occurs nowhere.
         """
-        low, high = np.zeros(len(starts), np.int64), np.full(len(starts), self._smaller[-1])
+        n_unknown = bounds_of(symbols < 0)
+        possible = n_unknown[starts + lengths] == n_unknown[starts]
+        low, high = np.zeros(len(starts), np.int64), possible * self._smaller[-1]
         for done in range(lengths.max(initial=0)):
             alive = np.flatnonzero((low < high) & (done < lengths))
             symbol = symbols[starts[alive] + lengths[alive] - 1 - done]
-            known = symbol >= 0
-            high[alive[~known]] = low[alive[~known]]
-            alive, symbol = alive[known], symbol[known]
             for edge in (low, high):
                 edge[alive] = self._smaller[symbol] + self._transform.rank(symbol, edge[alive])
         return low, high - low

@@ -1,11 +1,14 @@
 """Token totals by source, language and tokenizer version, kept current from signed changes.
 
-A batch writes two folders and changes no other. ``entries/N`` has a row with sign +1 for every
+A batch only adds folders and changes no other. ``entries/N`` has a row with sign +1 for every
 count that it enters and -1 for every count that it takes back. ``totals/N`` is the previous totals
-plus those rows, and finishing it commits the batch. No text is ever counted twice.
+plus those rows, and finishing it commits the batch. No text is ever counted twice. Now and then
+the entries so far are netted into ``balances/N``, so that a batch opens only a few folders.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import islice
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,6 +36,7 @@ class TokenLedger:
 
     spark: SparkSession
     path: str
+    batches_per_balance: int = 32
 
     def apply(
         self, batch: int, counts: DataFrame | None = None, deleted: DataFrame | None = None
@@ -59,8 +63,7 @@ class TokenLedger:
         given = given.dropna(subset=["doc_id", "tokenizer"]).fillna(0, "n_tokens")
         entered = stage(keep_greatest(given, ["doc_id", "tokenizer"], ["n_tokens"]))
         signed = entered.withColumn("sign", F.lit(1)).unionByName(self._reversals(entered, deleted))
-        changes = _net(signed).sortWithinPartitions("doc_id")
-        entries = store(changes, self._folder("entries", batch))
+        entries = store(_net(signed), self._folder("entries", batch))
 
         sign = F.col("sign")
         deltas = entries.withColumns({"n_docs": sign, "n_tokens": sign * F.col("n_tokens")})
@@ -86,8 +89,7 @@ class TokenLedger:
 
     def last_batch(self, as_of: int | None = None) -> int | None:
         """The number of the last committed batch, if there is one up to ``as_of``."""
-        begun = (batch for batch in reversed(self._begun()) if as_of is None or batch <= as_of)
-        return next(filter(self._is_committed, begun), None)
+        return next(self._finished("totals", last=as_of), None)
 
     def _reversals(self, entered: DataFrame, deleted: DataFrame | None) -> DataFrame:
         """The opposites of all earlier entries for the counts that a batch replaces or deletes."""
@@ -100,19 +102,32 @@ class TokenLedger:
                 F.isnull("replaced")
             ).alias("gone")
         )
-        earlier = self._read("entries", ENTRIES, list(filter(self._is_committed, self._begun())))
+        touched = stage(touched)
+        # The range reaches the scan, so a batch of new ids skips all the earlier files.
+        in_range = F.col("doc_id").between(*touched.agg(F.min("doc_id"), F.max("doc_id")).first())
         outdated = F.col("gone") | F.array_contains("replaced", F.col("tokenizer"))
-        undone = earlier.join(stage(touched), "doc_id").where(outdated)
+        undone = self._entries().where(in_range).join(touched, "doc_id").where(outdated)
         return undone.select(*COUNTS.names, (-F.col("sign")).alias("sign"))
 
+    def _entries(self) -> DataFrame:
+        """The last balance and the entries committed since, netted anew if those have piled up."""
+        balance = list(islice(self._finished("balances"), 1))
+        since = list(self._finished("totals", first=balance[0] + 1 if balance else 0))
+        rows = self._read("balances", ENTRIES, balance).union(self._read("entries", ENTRIES, since))
+        if len(since) < self.batches_per_balance:
+            return rows
+        return store(_net(rows), self._folder("balances", since[0]))
+
     def _folder(self, kind: str, batch: int) -> str:
         return f"{self.path}/{kind}/{batch}"
 
-    def _begun(self) -> list[int]:
-        return sorted(map(int, filter(str.isdigit, child_names(self.spark, f"{self.path}/totals"))))
-
-    def _is_committed(self, batch: int) -> bool:
-        return is_complete(self.spark, self._folder("totals", batch))
+    def _finished(self, kind: str, first: int = 0, last: int | None = None) -> Iterator[int]:
+        """The batches in a range whose folder of this kind is complete, the latest first."""
+        names = filter(str.isdigit, child_names(self.spark, f"{self.path}/{kind}"))
+        for batch in sorted(map(int, names), reverse=True):
+            in_range = first <= batch and (last is None or batch <= last)
+            if in_range and is_complete(self.spark, self._folder(kind, batch)):
+                yield batch
 
     def _read(self, kind: str, columns: StructType, batches: list[int]) -> DataFrame:
         folders = [self._folder(kind, batch) for batch in batches]
@@ -134,4 +149,4 @@ def _sums() -> list[Column]:
 def _net(entries: DataFrame) -> DataFrame:
     """The entries without those that cancel out, such as a revision that changes nothing."""
     summed = entries.groupBy(*COUNTS.names).agg(F.sum("sign").alias("sign"))
-    return summed.where(F.col("sign") != 0)
+    return summed.where(F.col("sign") != 0).sortWithinPartitions("doc_id")

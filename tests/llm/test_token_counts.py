@@ -17,7 +17,7 @@ COUNTS = "doc_id long, source string, lang string, tokenizer string, n_tokens lo
 
 @pytest.fixture
 def ledger(spark, tmp_path):
-    return TokenLedger(spark, str(tmp_path / "ledger"))
+    return TokenLedger(spark, str(tmp_path / "ledger"), batches_per_balance=2)
 
 
 def counts(spark, *rows):
@@ -48,7 +48,7 @@ def test_every_format_counts_whole_texts(spark, name):
 
 def test_totals_equal_a_recount_after_every_batch(spark, ledger):
     chance, state, history = random.Random(10), {}, []
-    for batch in range(4):
+    for batch in range(5):
         deleted = chance.sample(range(40), 8)
         entered = {
             (doc_id, chance.choice(["v1", "v2"])): (chance.choice(["a", None]), chance.choice("xy"))
