@@ -3,7 +3,6 @@
 import zlib
 from hashlib import sha256
 
-import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -11,7 +10,7 @@ import pytest
 import corpus_pipeline
 from candlemill.llm import queries, statements
 from candlemill.llm.tables import COLUMNS
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_same_rows, run_sql
 from tests.conftest import sample_folder
 from tests.llm import brute_force
 from tests.llm.corpus import keeps_clashing_columns, with_clashing_columns
@@ -55,10 +54,7 @@ def texts_in(folder, name="documents"):
 
 @pytest.mark.parametrize("query", STATED)
 def test_query_matches_sql(spark, corpus, query):
-    with duckdb.connect() as connection:
-        for name in COLUMNS:
-            connection.read_parquet(f"{corpus}/{name}.parquet").create_view(name)
-        expected = pa.table(connection.sql(STATED[query]))
+    expected = run_sql(STATED[query], corpus)
     assert_same_rows(query(spark, corpus).select(expected.schema.names), expected)
 
 
