@@ -22,32 +22,33 @@ _MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
-def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """Hadoop's file system for a path, and the path in its terms."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def absolute(spark: SparkSession, path: str) -> str:
     """The path with its file system and all parent folders spelled out."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.makeQualified(location).toString()
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.exists(location)
 
 
 def file_size(spark: SparkSession, path: str) -> int | None:
     """The bytes in a file; ``None`` if ``path`` is absent or a folder."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.getFileStatus(location).getLen() if file_system.isFile(location) else None
 
 
 def read_bytes(spark: SparkSession, path: str, offset: int, length: int) -> bytes:
     """A short stretch of a file."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     with closing(file_system.open(location)) as file:
         file.seek(offset)
         return bytes(file.readNBytes(length))
@@ -55,7 +56,7 @@ def read_bytes(spark: SparkSession, path: str, offset: int, length: int) -> byte
 
 def child_names(spark: SparkSession, path: str) -> Iterator[str]:
     """Names of the entries directly in a folder, fetched as they are asked for; none if absent."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     if file_system.exists(location):
         for status in file_system.listStatus(location):
             yield status.getPath().getName()
@@ -74,7 +75,7 @@ def require_complete(spark: SparkSession, path: str) -> None:
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small file, creating the folders above it."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     with closing(file_system.create(location)) as file:
         file.write(text.encode())
 

@@ -2,13 +2,16 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from candlemill.session import is_local
-from candlemill.sources.folders import store
+from candlemill.sources.folders import locate, store
+
+_made_on_the_way: ContextVar[list[str]] = ContextVar("made_on_the_way")
 
 
 def _shared_root(spark: SparkSession) -> str:
@@ -30,9 +33,30 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and cut their lineage, in a way that outlives any executor.
 
     Unlike a checkpoint, a written table tells Spark its true size, on which later joins base the
-    decision to broadcast.
+    decision to broadcast. Its new folder is removed when the application ends.
     """
-    return store(rows, scratch_folder(rows.sparkSession))
+    folder = scratch_folder(rows.sparkSession)
+    stored = store(rows, folder)
+    file_system, location = locate(rows.sparkSession, folder)
+    file_system.deleteOnExit(location)
+    _made_on_the_way.get([]).append(folder)
+    return stored
+
+
+def keeping_only_result(compute: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what ``compute`` returns, and remove all that it materialized on the way."""
+    made: list[str] = []
+    outer = _made_on_the_way.set(made)
+    try:
+        rows = compute()
+    finally:
+        _made_on_the_way.reset(outer)
+    result = materialize(rows)
+    for folder in made:
+        file_system, location = locate(rows.sparkSession, folder)
+        file_system.delete(location, True)
+        file_system.cancelDeleteOnExit(location)
+    return result
 
 
 @contextmanager

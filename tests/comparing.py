@@ -8,16 +8,14 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from candlemill.queries.dataset import TABLES
-
 
 def run_sql(sql: str, folder: str) -> pa.Table:
     """The result of ``sql`` with every input table of the folder as a view."""
     with duckdb.connect() as connection:
-        for name in TABLES:
-            path = Path(folder, f"{name}.parquet")
-            files = path / "*.parquet" if path.is_dir() else path
-            connection.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{files}')")
+        for path in Path(folder).glob("*.parquet"):
+            if path.stem in sql:
+                files = path / "*.parquet" if path.is_dir() else path
+                connection.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{files}')")
         return pa.table(connection.sql(sql))
 
 

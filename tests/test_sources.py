@@ -11,10 +11,10 @@ from candlemill.errors import FolderConflictError, IncompleteFolderError, Missin
 from candlemill.operators.feed import flatten
 from candlemill.queries.dataset import Dataset
 from candlemill.schemas import RAW_BARS
-from candlemill.sources.folders import require_apart
+from candlemill.sources.folders import exists, require_apart
 from candlemill.sources.landing import read_landing, replace_tickers
 from candlemill.sources.raw_files import read_raw
-from candlemill.sources.scratch import scratch_folder
+from candlemill.sources.scratch import keeping_only_result, materialize, scratch_folder
 from candlemill.sources.text_files import read_lines
 from tests.comparing import assert_same_rows
 from tests.failing import failing_midway, fails
@@ -138,6 +138,17 @@ def test_overlapping_folders_are_refused(spark, tmp_path):
         require_apart(spark, f"{tmp_path}/bronze/raw", f"file:{tmp_path}/bronze/")
 
 
+def test_only_what_was_stored_on_the_way_to_a_result_is_removed(spark):
+    earlier, steps = materialize(spark.range(3)), []
+
+    def compute():
+        steps.append(keeping_only_result(lambda: materialize(earlier)))
+        return steps[0]
+
+    assert keeping_only_result(compute).count() == earlier.count() == 3
+    assert not any(exists(spark, file) for file in steps[0].inputFiles())
+
+
 def stand_in_session(master, checkpoint_dir):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     return SimpleNamespace(conf={"spark.checkpoint.dir": checkpoint_dir}, sparkContext=context)
