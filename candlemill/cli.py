@@ -59,7 +59,7 @@ _OPTIONS = {
     "--files-per-batch": {"type": int, "default": FILES_PER_BATCH, "help": "input files per batch"},
     "--until": {"dest": "run_date", "default": date.max, "help": "run date, if any", **_DAY},
     "--large-files": {"action": "store_true", "help": "files by month, not one per ticker"},
-    "--ticker-buckets": {"type": int, "default": 1, "help": "folders per month for large files"},
+    "--ticker-buckets": {"type": int, "help": "folders per month for large files"},
     "--preview": {"metavar": "TICKER", "help": "log the newest silver rows of this ticker"},
     "--stop-on-failure": {"action": "store_true", "help": "write nothing if a check fails"},
 }
@@ -74,7 +74,7 @@ def _download(spark: SparkSession, args: Arguments) -> Download:
     return replace(_dataset(spark, args).download(), start=args.start)
 
 
-def _layout(args: Arguments) -> dict[str, int]:
+def _layout(args: Arguments) -> dict[str, int | None]:
     return {"by_ticker": not args.large_files, "ticker_buckets": args.ticker_buckets}
 
 

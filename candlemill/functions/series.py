@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from candlemill.functions.numeric import log_ratio
+from candlemill.session import shuffle_partitions
 
 
 def spread_series(bars: DataFrame) -> DataFrame:
@@ -16,9 +17,7 @@ def spread_series(bars: DataFrame) -> DataFrame:
     Adaptive execution merges partitions by their bytes. That leaves cores idle in steps whose
     cost lies elsewhere, such as rolling windows or writing a file per ticker.
     """
-    settings = bars.sparkSession.conf
-    initial = settings.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-    return bars.repartition(int(initial or settings.get("spark.sql.shuffle.partitions")), "ticker")
+    return bars.repartition(shuffle_partitions(bars.sparkSession), "ticker")
 
 
 def whole_series() -> WindowSpec:

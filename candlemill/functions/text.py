@@ -1,7 +1,6 @@
 """Expressions for instrument codes and sector names."""
 
 from collections.abc import Iterable
-from datetime import date
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -24,9 +23,12 @@ def sector_or_unknown(sector: Column | str = "sector") -> Column:
     return F.coalesce(sector, F.lit(UNKNOWN_SECTOR))
 
 
-def is_one_of(expression: str, values: Iterable[int | date | None]) -> str:
-    """A condition in SQL, which Spark takes in much faster than a long list of literal columns."""
+def is_one_of(expression: str, values: Iterable[int | str | None]) -> str:
+    """Whether the expression is one of some integers or ISO dates, as a condition in SQL.
+
+    Spark takes this in much faster than a long list of literal columns.
+    """
     values = set(values)
-    literals = [f"DATE '{v}'" if isinstance(v, date) else f"{v:d}" for v in sorted(values - {None})]
+    literals = [f"DATE '{v}'" if isinstance(v, str) else f"{v:d}" for v in sorted(values - {None})]
     listed = f"{expression} IN ({', '.join(literals)})" if literals else "false"
     return f"({listed} OR {expression} IS NULL)" if None in values else f"({listed})"

@@ -8,6 +8,12 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that the session gives a shuffle, before any are merged."""
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def build_session(master: str | None = None, **settings: str) -> SparkSession:
     """A session on ``master``, or wherever ``spark-submit`` has put the job."""
     builder = SparkSession.builder.appName("candlemill").config(

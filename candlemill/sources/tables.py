@@ -20,11 +20,13 @@ from candlemill.errors import FolderConflictError
 from candlemill.functions.series import spread_series
 from candlemill.functions.text import is_one_of
 from candlemill.operators.keys import matching, not_matching
+from candlemill.session import shuffle_partitions
 from candlemill.sources import folders
 from candlemill.sources.scratch import cached
 
 _MONTH = "month_start"
 _BUCKET = "ticker_bucket_of_"
+_USUAL_MONTHS = 60
 
 # Partition columns by name, each with its value in terms of the key.
 Layout = dict[str, Column]
@@ -36,7 +38,8 @@ class KeyedTable:
 
     With ``by_ticker``, a full load is laid out as one file per ticker, which suits lookups.
     Otherwise it has a folder per month of ``day`` in each of ``ticker_buckets``, which suits scans
-    and merges. Reads and changes follow the layout that they find.
+    and merges. By default there are so many buckets that a folder is about the size of one of the
+    session's shuffle partitions. Reads and changes follow the layout that they find.
     """
 
     spark: SparkSession
@@ -45,7 +48,7 @@ class KeyedTable:
     key: tuple[str, ...] = schemas.BAR_KEY
     day: str = "date"
     by_ticker: bool = False
-    ticker_buckets: int = 1
+    ticker_buckets: int | None = None
 
     def create_if_absent(self) -> "KeyedTable":
         """Start the table without rows unless its folder is already in use."""
@@ -71,7 +74,7 @@ class KeyedTable:
         """The stored rows on the days that occur in ``rows``. The day must be part of the key."""
         layout, day = self._layout(), F.col(self.day)
         # The calendar bounds this list, however many rows there are.
-        found = rows.select(day, F.trunc(day, "month")).distinct().collect()
+        found = rows.select(day.cast("string"), _month_of(day).cast("string")).distinct().collect()
         stored = self._read(layout).where(is_one_of(self.day, (row[0] for row in found)))
         if _MONTH in layout:
             stored = stored.where(is_one_of(_MONTH, {row[1] for row in found}))
@@ -86,15 +89,15 @@ class KeyedTable:
             return self.read()
         name, folder = next(iter(layout.items()))
         # Null comes first in the order of a struct, but would be skipped among dates.
-        earliest = F.min(F.struct(F.trunc("since", "month").alias("month")))["month"]
+        earliest = F.min(F.struct(_month_of(F.col("since")).alias("month")))["month"].cast("string")
         wanted = defaultdict(list)
         for number, month in starts.groupBy(F.xxhash64(folder)).agg(earliest).collect():
             wanted[month].append(number)
         when = _MONTH if _MONTH in layout else self.day
-        conditions = [
-            is_one_of(f"xxhash64({name})", numbers) + f" AND {when} >= DATE '{month}'" * bool(month)
-            for month, numbers in wanted.items()
-        ]
+        conditions = []
+        for month, numbers in wanted.items():
+            late_enough = f"{when} >= DATE '{month}'" if month else "true"
+            conditions.append(is_one_of(f"xxhash64({name})", numbers) + f" AND {late_enough}")
         stored = self._read(layout).where(" OR ".join(conditions) or "false")
         return stored.select(self.schema.names)
 
@@ -122,9 +125,10 @@ class KeyedTable:
             staged = self._stage(kept.select(rows.columns).union(rows))
         # An overwrite passes over the partitions for which it has no rows.
         emptied = outdated.where(f"NOT {_in_partitions_of(staged, layout)}")
-        folder = F.regexp_replace("_metadata.file_path", "/[^/]*$", "")
-        for (uri,) in emptied.select(folder).distinct().collect():
-            folders.write_folder(staged.drop(*layout).limit(0), unquote(uri))
+        below_root = "".join(f"/{name}=[^/]*" for name in layout)
+        partition = F.regexp_substr("_metadata.file_path", F.lit(f"{below_root}(?=/[^/]*$)"))
+        for (name,) in emptied.select(partition).distinct().collect():
+            folders.write_folder(staged.drop(*layout).limit(0), self.path + unquote(name))
         self._finish(layout)
 
     def export(self, path: str) -> "KeyedTable":
@@ -190,17 +194,23 @@ class KeyedTable:
         layout = self._layout_for(entry.startswith("ticker="), int(buckets[1]) if buckets else 1)
         return layout if entry.startswith(f"{next(iter(layout))}=") else {}
 
-    def _layout_for(self, by_ticker: bool, n_buckets: int) -> Layout:
+    def _layout_for(self, by_ticker: bool, n_buckets: int | None) -> Layout:
         if by_ticker:
-            return {"ticker": F.col("ticker")}
+            # A folder name cannot tell an empty ticker from a missing one.
+            return {"ticker": F.nullif("ticker", F.lit(""))}
         layout = {}
         if "ticker" in self.key:
+            n_buckets = n_buckets or max(1, shuffle_partitions(self.spark) // _USUAL_MONTHS)
             layout[f"{_BUCKET}{n_buckets}"] = F.pmod(F.xxhash64("ticker"), F.lit(n_buckets))
         if self.day in self.key:
-            layout[_MONTH] = F.trunc(F.col(self.day).cast("date"), "month")
+            layout[_MONTH] = _month_of(F.col(self.day))
         return layout
 
 
+def _month_of(day: Column) -> Column:
+    return F.trunc(day.cast("date"), "month")
+
+
 def _in_partitions_of(rows: DataFrame, layout: Layout) -> str:
     """A partition filter. It collects one number per folder, less than Spark's own listing."""
     numbers = rows.select(F.xxhash64(*layout.values())).distinct().collect()
@@ -208,7 +218,7 @@ def _in_partitions_of(rows: DataFrame, layout: Layout) -> str:
 
 
 def bronze_table(
-    spark: SparkSession, path: str, by_ticker: bool = True, ticker_buckets: int = 1
+    spark: SparkSession, path: str, by_ticker: bool = True, ticker_buckets: int | None = None
 ) -> KeyedTable:
     """The validated bars with their lineage."""
     return KeyedTable(
@@ -217,7 +227,7 @@ def bronze_table(
 
 
 def silver_table(
-    spark: SparkSession, path: str, by_ticker: bool = True, ticker_buckets: int = 1
+    spark: SparkSession, path: str, by_ticker: bool = True, ticker_buckets: int | None = None
 ) -> KeyedTable:
     """The bronze rows with their indicators."""
     return KeyedTable(

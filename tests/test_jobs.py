@@ -207,6 +207,16 @@ def test_a_refresh_takes_only_the_history_that_it_needs(spark, silver):
     assert_same_rows(refreshed, to_silver(stored.unionByName(changed)))
 
 
+def test_a_refresh_takes_bars_from_the_ends_of_the_calendar(spark, silver):
+    silver = replace(silver, by_ticker=False)
+    stored = series(spark, A=[1, 2])
+    changed = frame(spark, BARS, [bar("A", date.min), bar("A", date.max)])
+    silver.replace(to_silver(with_lineage(stored)))
+    silver_jobs.refresh_silver(with_lineage(changed), silver)
+    refreshed = silver.read().drop("_ingested_at", "_source")
+    assert_same_rows(refreshed, to_silver(stored.unionByName(changed)))
+
+
 def test_merging_and_refreshing_in_steps_equals_a_full_build(data, bronze, silver):
     bronze.replace(data.bronze())
     silver_jobs.build_silver(bronze, silver)
