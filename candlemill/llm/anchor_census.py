@@ -2,8 +2,8 @@
 
 An anchor of a few shards is at home in the first of them, and that shard's number is its address.
 The anchors along a copied passage mostly have the same home, so the passage travels in one piece,
-and a home receives only a few times its own size. An anchor of many shards has a negative address
-of its own, so that common text is spread out.
+and a home receives a bounded multiple of its own size. An anchor of many shards has a negative
+address of its own, so that common text is spread out.
 """
 
 from collections.abc import Iterable, Iterator
@@ -18,7 +18,7 @@ from candlemill.operators.summing import Batches
 ANNOUNCEMENTS = "bucket long, marks array<int>, shard long"
 REPLIES = "shard long, replies array<struct<anchor: long, address: long>>"
 
-_FEW_SHARDS = 16
+_FEW_SHARDS = 128
 _ANCHORS_AT_ONCE = 1 << 20
 # Stands in for all holders of a common anchor that have had their reply.
 _ANSWERED = -1
@@ -40,7 +40,7 @@ def announce(shard: pa.Scalar, anchors: np.ndarray) -> pa.RecordBatch:
 def reply(announcements: Batches) -> Batches:
     """From announcements sorted by bucket, tell each shard the addresses of its shared anchors.
 
-    A common anchor is answered as it streams past, so no anchor is held more than a few times.
+    A common anchor is answered as it streams past, so no anchor is held for many shards.
     """
     for bucket in groups(announcements, "bucket"):
         anchors = holders = np.zeros(0, np.int64)

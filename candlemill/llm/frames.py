@@ -5,7 +5,7 @@ from functools import reduce
 from operator import and_
 from string import ascii_lowercase, ascii_uppercase
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlemill.sources.folders import session_defaults
@@ -24,9 +24,13 @@ def stage(rows: DataFrame) -> DataFrame:
         return materialize(rows)
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    """The number of partitions that the session wants a shuffle to have."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+def growing(rows: DataFrame) -> DataFrame:
+    """Mark the narrow side of a join as one that grows with the corpus.
+
+    It is then never broadcast. Both sides are shuffled at every size, and only this one is hashed,
+    so that the texts need no sorting.
+    """
+    return rows.hint("shuffle_hash")
 
 
 def unused_name(rows: DataFrame, name: str) -> str:

@@ -25,14 +25,16 @@ from candlemill.llm.frames import (
     bytes_outside,
     cut_spans,
     document_key,
+    growing,
     keyed_texts,
     merge_spans,
-    shuffle_partitions,
     stage,
 )
 from candlemill.llm.passages import MergedWindows, Shard, runs_of
 from candlemill.llm.texts import changes, groups, shards
 from candlemill.operators.summing import Batches
+from candlemill.session import shuffle_partitions
+from candlemill.sources.scratch import keeping_only_result
 
 _SPANS = "doc_id long, text_hash long, start long, end long"
 _PASSAGES = "doc_id long, text_hash long, offset long, text binary"
@@ -53,17 +55,7 @@ def repeated_spans(docs: DataFrame, width: int = 50, shard_bytes: int = _SHARD_B
     """
     if not 8 <= width <= shard_bytes:
         raise ValueError(f"the width must be from 8 bytes to a whole shard, not {width}")
-    texts = keyed_texts(docs).where(F.col("doc_id").isNotNull() & (F.octet_length("text") >= width))
-    whole = texts.withColumns({"offset": F.lit(0).cast("long"), "text": texts.text.cast("binary")})
-    passages = _divide(whole, width, F.lit(shard_bytes - width + 1))
-    indexed = passages.select(*DOCUMENT_KEY, "offset", "text").mapInArrow(
-        partial(_index_shards, width=width, shard_bytes=shard_bytes),
-        f"n_bytes long, survivors binary, spans array<struct<{_SPANS}>>",
-    )
-    indexed = stage(indexed.withColumn("shard", F.monotonically_increasing_id()))
-    within = indexed.select(F.inline("spans"))
-    across = _merge_shards(_possibly_shared(indexed, width), width, shard_bytes)
-    return stage(merge_spans(within.unionByName(across)))
+    return keeping_only_result(lambda: _find_spans(docs, width, shard_bytes))
 
 
 def with_repeats(docs: DataFrame, width: int = 50) -> DataFrame:
@@ -71,7 +63,7 @@ def with_repeats(docs: DataFrame, width: int = 50) -> DataFrame:
 
     Columns that already have these names are replaced. A null text keeps no bytes.
     """
-    rows, found = attach(docs, repeated_spans(docs, width), document_key())
+    rows, found = attach(docs, growing(repeated_spans(docs, width)), document_key())
     rows = rows.withColumn("spans", F.coalesce(F.col(found)["spans"], F.array())).drop(found)
     kept = F.array_join(bytes_outside(F.col("text"), F.col("spans")), "")
     return rows.withColumn("kept", kept.cast("binary"))
@@ -82,7 +74,21 @@ def remove_repeats(docs: DataFrame, width: int = 50) -> DataFrame:
 
     Characters are kept whole or removed whole. A document that held nothing else goes.
     """
-    return cut_spans(docs, repeated_spans(docs, width))
+    return cut_spans(docs, growing(repeated_spans(docs, width)))
+
+
+def _find_spans(docs: DataFrame, width: int, shard_bytes: int) -> DataFrame:
+    texts = keyed_texts(docs).where(F.col("doc_id").isNotNull() & (F.octet_length("text") >= width))
+    whole = texts.withColumns({"offset": F.lit(0).cast("long"), "text": texts.text.cast("binary")})
+    passages = _divide(whole, width, F.lit(shard_bytes - width + 1))
+    indexed = passages.select(*DOCUMENT_KEY, "offset", "text").mapInArrow(
+        partial(_index_shards, width=width, shard_bytes=shard_bytes),
+        f"n_bytes long, survivors binary, spans array<struct<{_SPANS}>>",
+    )
+    indexed = stage(indexed.withColumn("shard", F.monotonically_increasing_id()))
+    within = indexed.select(F.inline("spans"))
+    across = _merge_shards(_possibly_shared(indexed, width), width, shard_bytes)
+    return stage(merge_spans(within.unionByName(across)))
 
 
 def _divide(passages: DataFrame, width: int, windows: Column) -> DataFrame:
@@ -169,12 +175,13 @@ def _merge_shards(passages: DataFrame, width: int, shard_bytes: int) -> DataFram
     total = loads.agg(F.sum("n_windows")).first()[0] or 0
     n_tasks = shuffle_partitions(passages.sparkSession)
     n_buckets = max(n_tasks, total // _WINDOWS_PER_BUCKET)
-    # Fewer than ``n_buckets`` anchors can each have more than an even share.
-    crowded = F.broadcast(loads.where(F.col("n_windows") > total / n_buckets))
+    crowded = stage(loads.where(F.col("n_windows") > total / n_buckets))
     is_crowded = F.col("n_windows").isNotNull()
     windows = F.when(is_crowded, 1).otherwise(shard_bytes)
     hashed = F.when(is_crowded, F.xxhash64("text")).otherwise(F.xxhash64("address"))
     bucket = F.when(is_common, -1 - F.pmod(hashed, F.lit(n_buckets))).otherwise(F.col("address"))
+    # The shared buckets are of even size, so they are dealt to the tasks in turn.
+    turn = F.when(F.col("bucket") < 0, F.col("bucket")).otherwise(F.xxhash64("bucket"))
 
     def merge(batches: Batches) -> Batches:
         for arrivals in groups(batches, "bucket"):
@@ -189,7 +196,7 @@ def _merge_shards(passages: DataFrame, width: int, shard_bytes: int) -> DataFram
     return (
         _divide(passages.join(crowded, "address", "left"), width, windows)
         .select(*DOCUMENT_KEY, "offset", "text", bucket.alias("bucket"))
-        .repartition(n_tasks, "bucket")
+        .repartitionById(n_tasks, F.pmod(turn, F.lit(n_tasks)).cast("int"))
         .sortWithinPartitions("bucket", "doc_id")
         .mapInArrow(merge, _SPANS)
     )

@@ -4,6 +4,7 @@ import random
 
 import pytest
 
+from candlemill.llm import anchor_census
 from candlemill.llm.substring_dedup import remove_repeats, repeated_spans, with_repeats
 from tests.llm import brute_force
 from tests.llm.corpus import documents, in_any_order, keeps_clashing_columns, prose
@@ -38,8 +39,11 @@ def test_removed_and_kept_bytes_equal_brute_force(spark):
     "width, shard_bytes, n_buckets", [(50, 1500, 4), (9, 4000, 4), (50, 200, 64)]
 )
 def test_shards_and_buckets_of_any_size_give_the_same_spans(
-    spark, configure, width, shard_bytes, n_buckets
+    spark, configure, monkeypatch, width, shard_bytes, n_buckets
 ):
+    monkeypatch.setattr(anchor_census, "_FEW_SHARDS", 4)
+    monkeypatch.setattr(anchor_census, "_ANCHORS_AT_ONCE", 500)
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "20"})
     configure({"spark.sql.shuffle.partitions": str(n_buckets)})
     rows = list(set(awkward_rows()))
     if n_buckets > 4:
