@@ -1,7 +1,7 @@
 """The exact self-join of documents by the Jaccard similarity of their word shingles.
 
 1. Documents with equal sets are counted and go on as one set.
-2. Linked sets share a token of their short prefixes, so only prefixes are indexed and shuffled.
+2. Linked sets share tokens of their short prefixes, so only prefixes are indexed and shuffled.
 3. Each set joins the *family* of the longest index list that it is on. Near copies, however many,
    fall into a few families. Sets are then matched with families, never with one another.
 4. The sets that two families have to compare are cut into tiles of bounded size. Each tile is
@@ -10,7 +10,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 from hashlib import sha256
 from itertools import pairwise
 
@@ -20,20 +20,14 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from candlemill.llm.frames import (
-    DOCUMENT_KEY,
-    attach,
-    document_key,
-    keyed_texts,
-    shuffle_partitions,
-    stage,
-    unused_name,
-)
+from candlemill.llm.frames import DOCUMENT_KEY, attach, document_key, growing, keyed_texts, stage
 from candlemill.llm.set_join import Threshold, Tile
 from candlemill.llm.shingles import commonness, shingle_sets
 from candlemill.llm.texts import Texts, bounds_of, groups, ranges, shards
 from candlemill.operators.graphs import connected_components
 from candlemill.operators.summing import Batches
+from candlemill.session import shuffle_partitions
+from candlemill.sources.scratch import keeping_only_result
 
 _PROFILES = "doc_id long, text_hash long, size long, digest binary, prefix array<long>"
 _MEETING = ("low_family", "high_family")
@@ -83,20 +77,24 @@ def drop_near_duplicates(
     becomes one family whose members need not meet again, so a flood of near copies costs work in
     proportion to its size.
     """
-    sets = _Sets.of(docs, n_words, threshold, tile_tokens)
+    surplus = keeping_only_result(lambda: _surplus(_Sets.of(docs, n_words, threshold, tile_tokens)))
+    rows, found = attach(docs, growing(surplus), document_key())
+    repeated = rows.where(F.col(found)["is_first"]).dropDuplicates([found])
+    return rows.where(F.col(found).isNull()).union(repeated).drop(found)
+
+
+def _surplus(sets: _Sets) -> DataFrame:
+    """The documents that follow another in their component, or are first but have several rows."""
     postings = sets.shared_postings()
     results = sets.compare(sets.chained_seats(postings))
     if not results.isEmpty():
         postings = _regroup(postings, sets.with_components(results))
     results = results.unionByName(sets.compare(sets.seats(postings)))
     members = sets.documents(sets.with_components(results).select("digest", "component"))
-    is_first = F.struct(*DOCUMENT_KEY) == F.col("component").dropFields("set_id")
-    later = stage(members.where(~is_first).select(*DOCUMENT_KEY).distinct())
-
-    rows, duplicate = attach(docs, later, document_key())
-    key = unused_name(docs, "key")
-    firsts = rows.where(F.col(duplicate).isNull()).drop(duplicate)
-    return firsts.withColumn(key, F.xxhash64("text")).dropDuplicates(["doc_id", key]).drop(key)
+    key = F.struct(*DOCUMENT_KEY)
+    is_first = key == F.coalesce(F.col("component").dropFields("set_id"), key)
+    counted = members.groupBy(*DOCUMENT_KEY, is_first.alias("is_first")).count()
+    return counted.where("count > 1 OR NOT is_first")
 
 
 def _regroup(postings: DataFrame, sets: DataFrame) -> DataFrame:
@@ -152,26 +150,32 @@ class _Sets:
         return stage(shared.drop("count")).withColumn("settled", F.lit(False))
 
     def seats(self, postings: DataFrame) -> DataFrame:
-        """Every tile that each set must be in, for no link to be missed."""
-        threshold = self.shingling.threshold
-        # ``Threshold.reach``, times the numerator.
-        reach = F.col("size") * threshold.denominator - F.col("position") * (
-            threshold.numerator + threshold.denominator
-        )
+        """Every tile that each set must be in, for no link to be missed.
+
+        A set visits a family if one shared token comes early enough in both for the sizes that they
+        have, and if the extended prefixes share as many tokens as those of linked sets must.
+        """
+        least, whole = astuple(self.shingling.threshold)
+        size = F.col("size")
+        # ``Threshold.reach`` times ``least``, and the ``extension`` of the smallest linked set.
+        reach = size * whole - F.col("position") * (least + whole)
+        extension = F.expr(f"(size * {least} div {whole}) * {whole - least} div {3 * whole}")
         hosts = stage(
             postings.groupBy("token", F.col("family").alias("host")).agg(
                 F.count("*").alias("n_hosts"),
-                F.min("size").alias("host_size"),
+                F.min(size).alias("host_size"),
                 F.max(reach).alias("host_reach"),
             )
         )
-        away = F.col("host") != F.col("family")
-        may_link = (
-            (F.col("host_size") * threshold.numerator <= reach)
-            & (F.col("size") * threshold.numerator <= F.col("host_reach"))
-            & (away | (F.col("n_hosts") > 1) & ~F.col("settled"))
+        at_home = (F.col("n_hosts") > 1) & ~F.col("settled")
+        early = (F.col("host_size") * least <= reach) & (size * least <= F.col("host_reach"))
+        visits = (
+            postings.join(hosts, "token")
+            .where((F.col("host") != F.col("family")) | at_home)
+            .groupBy("set_id", "size", "family", "host")
+            .agg((F.bool_or(early) & (F.count("*") > extension)).alias("may_link"))
+            .where("may_link")
         )
-        visits = postings.join(hosts, "token").where(may_link)
         return self._seat(visits, F.sequence(F.lit(0), F.col("host_parts") - 1))
 
     def chained_seats(self, postings: DataFrame) -> DataFrame:
@@ -215,7 +219,7 @@ class _Sets:
         if wanted.isEmpty():
             return seats.sparkSession.createDataFrame([], schema).limit(0)
         return stage(
-            self.texts.join(wanted, list(DOCUMENT_KEY))
+            self.texts.join(growing(wanted), list(DOCUMENT_KEY))
             .dropDuplicates(["set_id"])
             .select("set_id", "copies", "text", F.inline("seats"))
             .repartition(shuffle_partitions(seats.sparkSession), *_TILE)
@@ -254,7 +258,8 @@ class _Shingling:
         for shard in shards(batches):
             tokens, bounds = self._sets(shard)
             sizes = np.diff(bounds)
-            lengths = self.threshold.prefix_length(sizes)
+            extended = self.threshold.prefix_length(sizes) + self.threshold.extension(sizes)
+            lengths = np.minimum(sizes, extended)
             prefixes = tokens[ranges(bounds[:-1], lengths)]
             yield pa.record_batch(
                 {

@@ -38,6 +38,10 @@ class Threshold:
         """How many leading tokens are sure to hold the first one shared with any linked set."""
         return np.minimum(size, size + (-self.numerator * size // self.denominator) + 1)
 
+    def extension(self, size: np.ndarray) -> np.ndarray:
+        """A third of a prefix. Prefixes that are so much longer share so many more tokens."""
+        return size * (self.denominator - self.numerator) // (3 * self.denominator)
+
     def reach(self, size: np.ndarray, position: np.ndarray) -> np.ndarray:
         """The largest size of a set that can link with its first shared token at ``position``."""
         return (size - position) * (self.numerator + self.denominator) // self.numerator - size
