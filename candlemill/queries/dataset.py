@@ -13,7 +13,8 @@ from candlemill.operators.feed import Download
 from candlemill.operators.indicators import to_silver
 from candlemill.operators.quality import usable
 from candlemill.settings import QualityLimits
-from candlemill.sources.inputs import find_table, read_table
+from candlemill.sources.footers import file_layouts
+from candlemill.sources.inputs import find_table, read_table, required_columns
 from candlemill.sources.scratch import scratch_folder
 from candlemill.streaming.running import FILES_PER_BATCH, read_stream
 
@@ -58,7 +59,8 @@ class Dataset:
         return read_table(self.spark, TABLES[name], self.path(name))
 
     def stream(self, name: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
-        """An input table as a stream of its files."""
+        """An input table as a stream of its files. Those already there must have its columns."""
+        file_layouts(self.spark, self.path(name), required_columns(TABLES[name]))
         return read_stream(self.spark, TABLES[name], self.path(name), files_per_batch)
 
     @cached_property

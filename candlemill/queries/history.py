@@ -30,7 +30,8 @@ def bars_as_known(
     """Bronze as it stood when a day began, by default the first of the run date's month."""
     data = Dataset(spark, data_dir)
     bronze, updates = best_bars(data.table("raw_bars")), data.table("bar_updates")
-    day = day or data.limits.run_date.replace(day=1)
+    if day is None:
+        day = loaded_on = max(data.limits.run_date.replace(day=1), loaded_on or date.min)
     return revisions.as_known_before(bronze, updates, day, loaded_on)
 
 

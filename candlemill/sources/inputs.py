@@ -30,13 +30,14 @@ def read_table(spark: SparkSession, schema: StructType, path: str) -> DataFrame:
     if file_format in ("orc", "json"):
         found = spark.read.load(path, file_format, mergeSchema=True).columns
         # A JSON file without rows has no columns either.
-        require_columns(_required(schema) if found else [], [name.lower() for name in found], path)
+        if found:
+            require_columns(required_columns(schema), [name.lower() for name in found], path)
         return spark.read.load(path, file_format, schema, mode="FAILFAST")
-    file_layouts(spark, path, _required(schema))
+    file_layouts(spark, path, required_columns(schema))
     return scan(spark, schema, path)
 
 
-def _required(schema: StructType) -> list[str]:
+def required_columns(schema: StructType) -> list[str]:
     """The columns that a delivery must have."""
     return [name for name in schema.names if name not in _OPTIONAL]
 
@@ -45,6 +46,6 @@ def _read_csv(spark: SparkSession, schema: StructType, path: str) -> DataFrame:
     """Columns are taken by their headings; a schema given to the reader would go by position."""
     text = spark.read.csv(path, header=True, enforceSchema=False, mode="FAILFAST")
     present = [heading.lower() for heading in text.columns]
-    require_columns(_required(schema), present, path)
+    require_columns(required_columns(schema), present, path)
     whole = text.withColumns({name: F.lit(None) for name in schema.names if name not in present})
     return whole.select([F.col(field.name).cast(field.dataType) for field in schema])
