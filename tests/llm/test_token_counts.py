@@ -102,3 +102,17 @@ def test_odd_counts_roll_up_at_every_level(spark, ledger):
             ("v", None, None, "all", 2, 7),
         ]
     )
+
+
+def test_a_stream_that_starts_over_adds_nothing_twice(spark, ledger, tmp_path):
+    for doc_id in (1, 2):
+        arrival = table(spark, [(doc_id, "a", "x", "v", 10)], COUNTS, partitions=1)
+        arrival.write.parquet(f"{tmp_path}/arrivals", mode="append")
+    stream = spark.readStream.load(f"{tmp_path}/arrivals", schema=COUNTS, maxFilesPerTrigger=1)
+    applied = []
+    writer = stream.writeStream.foreachBatch(lambda rows, n: applied.append(ledger.apply(n, rows)))
+    for progress in ("first", "lost"):
+        query = writer.trigger(availableNow=True).start(checkpointLocation=f"{tmp_path}/{progress}")
+        query.awaitTermination()
+    assert applied == [True, True, False, False]
+    assert ledger.totals().collect() == [("a", "x", "v", 2, 20)]
