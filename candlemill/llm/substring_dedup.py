@@ -15,7 +15,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candlemill.llm import anchor_census
@@ -80,21 +80,21 @@ def remove_repeats(docs: DataFrame, width: int = 50) -> DataFrame:
 def _find_spans(docs: DataFrame, width: int, shard_bytes: int) -> DataFrame:
     texts = keyed_texts(docs).where(F.col("doc_id").isNotNull() & (F.octet_length("text") >= width))
     whole = texts.withColumns({"offset": F.lit(0).cast("long"), "text": texts.text.cast("binary")})
-    passages = _divide(whole, width, F.lit(shard_bytes - width + 1))
+    passages = _divide(whole, width, shard_bytes - width + 1)
     indexed = passages.select(*DOCUMENT_KEY, "offset", "text").mapInArrow(
         partial(_index_shards, width=width, shard_bytes=shard_bytes),
         f"n_bytes long, survivors binary, spans array<struct<{_SPANS}>>",
     )
     indexed = stage(indexed.withColumn("shard", F.monotonically_increasing_id()))
     within = indexed.select(F.inline("spans"))
-    across = _merge_shards(_possibly_shared(indexed, width), width, shard_bytes)
-    return stage(merge_spans(within.unionByName(across)))
+    across = _across_shards(_possibly_shared(indexed, width), width, shard_bytes)
+    return merge_spans(within.unionByName(across))
 
 
-def _divide(passages: DataFrame, width: int, windows: Column) -> DataFrame:
+def _divide(passages: DataFrame, width: int, windows: int) -> DataFrame:
     """Cut passages into overlapping ones that have at most so many ``windows``."""
-    skips = F.sequence(F.lit(0), F.length("text") - width, windows)
-    part = F.substring("text", F.col("skip") + 1, windows + width - 1)
+    skips = F.sequence(F.lit(0), F.length("text") - width, F.lit(windows))
+    part = F.substring("text", F.col("skip") + 1, F.lit(windows + width - 1))
     parts = passages.withColumn("skip", F.explode(skips))
     return parts.withColumns({"offset": F.col("offset") + F.col("skip"), "text": part}).drop("skip")
 
@@ -163,40 +163,51 @@ def _possibly_shared(indexed: DataFrame, width: int) -> DataFrame:
     return stage(survivors.join(replies, "shard").mapInArrow(excerpt, f"{_PASSAGES}, address long"))
 
 
-def _merge_shards(passages: DataFrame, width: int, shard_bytes: int) -> DataFrame:
+def _across_shards(passages: DataFrame, width: int, shard_bytes: int) -> DataFrame:
     """The spans of addressed passages that repeat an earlier document's.
 
-    A home shard's address is a bucket by itself. Common anchors share buckets, and the windows of
-    one that would fill more than a bucket are dealt out one by one.
+    A home shard's address is a bucket by itself, and common anchors share buckets of even size. An
+    anchor with more windows than two full buckets is a flood, which no single task is given.
     """
     is_common = F.col("address") < 0
     n_windows = F.sum(F.length("text") - width + 1).alias("n_windows")
     loads = stage(passages.where(is_common).groupBy("address").agg(n_windows))
     total = loads.agg(F.sum("n_windows")).first()[0] or 0
-    n_tasks = shuffle_partitions(passages.sparkSession)
-    n_buckets = max(n_tasks, total // _WINDOWS_PER_BUCKET)
-    crowded = stage(loads.where(F.col("n_windows") > total / n_buckets))
-    is_crowded = F.col("n_windows").isNotNull()
-    windows = F.when(is_crowded, 1).otherwise(shard_bytes)
-    hashed = F.when(is_crowded, F.xxhash64("text")).otherwise(F.xxhash64("address"))
-    bucket = F.when(is_common, -1 - F.pmod(hashed, F.lit(n_buckets))).otherwise(F.col("address"))
-    # The shared buckets are of even size, so they are dealt to the tasks in turn.
-    turn = F.when(F.col("bucket") < 0, F.col("bucket")).otherwise(F.xxhash64("bucket"))
+    n_buckets = max(shuffle_partitions(passages.sparkSession), total // _WINDOWS_PER_BUCKET)
+    floods = stage(loads.where(F.col("n_windows") > 2 * _WINDOWS_PER_BUCKET))
+    shared = -1 - F.pmod(F.xxhash64("address"), F.lit(n_buckets))
+    bucket = F.when(is_common, shared).otherwise(F.col("address"))
+    ordinary = passages.join(floods, "address", "left_anti").withColumn("bucket", bucket)
+    flooding = passages.join(floods, "address", "left_semi")
+    return _merge_shards(ordinary, width, shard_bytes).union(_settle_floods(flooding, width))
+
 
+def _merge_shards(passages: DataFrame, width: int, shard_bytes: int) -> DataFrame:
     def merge(batches: Batches) -> Batches:
-        for arrivals in groups(batches, "bucket"):
+        for bucket in groups(batches, "bucket"):
             merged = MergedWindows(width)
-            for part in shards(arrivals, shard_bytes):
+            for part in shards(bucket, shard_bytes):
                 shard = Shard(part, width)
                 equal = shard.sorted_windows(repeated_only=False)
                 contents = shard.contents(equal.starts[equal.firsts])
                 earliest = merged.merge(contents, equal.earliest())
                 yield shard.spans(runs_of(shard.mark(equal.later_than(earliest))))
 
+    n_tasks = shuffle_partitions(passages.sparkSession)
+    # The shared buckets are of even size, so they are dealt to the tasks in turn.
+    turn = F.when(F.col("bucket") < 0, F.col("bucket")).otherwise(F.xxhash64("bucket"))
     return (
-        _divide(passages.join(crowded, "address", "left"), width, windows)
-        .select(*DOCUMENT_KEY, "offset", "text", bucket.alias("bucket"))
+        passages.select(*DOCUMENT_KEY, "offset", "text", "bucket")
         .repartitionById(n_tasks, F.pmod(turn, F.lit(n_tasks)).cast("int"))
         .sortWithinPartitions("bucket", "doc_id")
         .mapInArrow(merge, _SPANS)
     )
+
+
+def _settle_floods(passages: DataFrame, width: int) -> DataFrame:
+    """Merge window by window, with a partial aggregate and a join that Spark splits if skewed."""
+    windows = _divide(passages, width, 1)
+    earliest = stage(windows.groupBy("text").agg(F.min("doc_id").alias("earliest")))
+    later = windows.join(growing(earliest), "text").where(F.col("doc_id") > F.col("earliest"))
+    start = F.col("offset")
+    return later.select(*DOCUMENT_KEY, start.alias("start"), (start + width).alias("end"))

@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from candlemill.llm import anchor_census
+from candlemill.llm import anchor_census, substring_dedup
 from candlemill.llm.substring_dedup import remove_repeats, repeated_spans, with_repeats
 from tests.llm import brute_force
 from tests.llm.corpus import documents, in_any_order, keeps_clashing_columns, prose
@@ -35,25 +35,28 @@ def test_removed_and_kept_bytes_equal_brute_force(spark):
     assert in_any_order(found) == in_any_order(brute_force.repeats(rows, 50))
 
 
-@pytest.mark.parametrize(
-    "width, shard_bytes, n_buckets", [(50, 1500, 4), (9, 4000, 4), (50, 200, 64)]
-)
+@pytest.mark.parametrize("width, shard_bytes, bucket", [(50, 1500, 100), (9, 4000, 20_000)])
 def test_shards_and_buckets_of_any_size_give_the_same_spans(
-    spark, configure, monkeypatch, width, shard_bytes, n_buckets
+    spark, configure, monkeypatch, width, shard_bytes, bucket
 ):
+    # With the smaller buckets, the line in every third text is a flood.
+    monkeypatch.setattr(substring_dedup, "_WINDOWS_PER_BUCKET", bucket)
     monkeypatch.setattr(anchor_census, "_FEW_SHARDS", 4)
     monkeypatch.setattr(anchor_census, "_ANCHORS_AT_ONCE", 500)
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "20"})
-    configure({"spark.sql.shuffle.partitions": str(n_buckets)})
-    rows = list(set(awkward_rows()))
-    if n_buckets > 4:
-        # Few passages and many buckets, so that the common line crowds its anchors.
-        rows = [row for row in rows if len(row[1] or "") < 400]
+    flooding, settle = [], substring_dedup._settle_floods
+
+    def note_and_settle(passages, width):
+        flooding.append(passages.count())
+        return settle(passages, width)
+
+    monkeypatch.setattr(substring_dedup, "_settle_floods", note_and_settle)
+    rows = list(dict.fromkeys(awkward_rows()))
     found = repeated_spans(documents(spark, rows), width, shard_bytes).collect()
     expected = [row[:2] for row in brute_force.repeats(rows, width) if row[1]]
-    assert in_any_order((row.doc_id, list(map(tuple, row.spans))) for row in found) == in_any_order(
-        expected
-    )
+    found = [(row.doc_id, list(map(tuple, row.spans))) for row in found]
+    assert in_any_order(found) == in_any_order(expected)
+    assert any(flooding) == (bucket == 100)
 
 
 def test_matches_do_not_run_across_documents(spark):
