@@ -22,18 +22,18 @@ from pyspark.sql import functions as F
 
 from candlemill.llm.frames import DOCUMENT_KEY, attach, document_key, growing, keyed_texts, stage
 from candlemill.llm.set_join import Threshold, Tile
-from candlemill.llm.shingles import commonness, shingle_sets
+from candlemill.llm.shingles import commonness, is_rare, shingle_sets
 from candlemill.llm.texts import Texts, bounds_of, groups, ranges, shards
 from candlemill.operators.graphs import connected_components
 from candlemill.operators.summing import Batches
 from candlemill.session import shuffle_partitions
 from candlemill.sources.scratch import keeping_only_result
 
-_PROFILES = "doc_id long, text_hash long, size long, digest binary, prefix array<long>"
-_MEETING = ("low_family", "high_family")
-_TILE = (*_MEETING, "low_part", "high_part")
+_PROFILES = "doc_id long, text_hash long, size long, n_rare long, digest binary, prefix array<long>"
+_TILE = ("low_family", "high_family", "low_part", "high_part")
 # A small set takes up this much of a tile, which bounds the number of sets on each side.
 _LEAST_LOAD = 256
+_HUBS = 16
 
 
 def jaccard_join(
@@ -51,31 +51,38 @@ def jaccard_join(
     ``tile_tokens`` shingles.
 
     Counting the links among different near copies takes work for each pair of them, which is
-    spread over tiles. :func:`drop_near_duplicates` needs no counts and saves that work.
+    spread over tiles. :func:`similarity_components` leaves out the counts and saves that work.
     """
     sets = _Sets.of(docs, n_words, threshold, tile_tokens)
-    results = sets.compare(sets.seats(sets.shared_postings()))
+    postings = sets.shared_postings()
+    results = sets.compare(sets.seats(postings, _families(postings)))
     partners = results.groupBy("set_id").agg(F.sum("n_links").alias("n_partners"))
     facts = sets.with_components(results).join(partners, "set_id", "left")
     n_links = F.col("copies") - 1 + F.coalesce("n_partners", F.lit(0))
     facts = facts.select("digest", "component", n_links.alias("n_links"))
-    return sets.documents(facts).select(
-        *DOCUMENT_KEY,
-        F.col("size").alias("n_shingles"),
-        F.coalesce("component.doc_id", "doc_id").alias("component_id"),
-        F.coalesce("n_links", F.lit(0)).alias("n_links"),
-    )
+    members = sets.documents(facts).fillna(0, "n_links")
+    return members.select(*DOCUMENT_KEY, *_membership(), "n_links")
+
+
+def similarity_components(
+    docs: DataFrame, n_words: int = 5, threshold: float = 0.8, tile_tokens: int = 1 << 19
+) -> DataFrame:
+    """The result of :func:`jaccard_join` without ``n_links``, and just as exact.
+
+    A family with a long list is first compared, part by part, with the most typical sets on it.
+    What that connects need not meet again, so a flood of near copies costs work in proportion to
+    its size.
+    """
+    members = _connect(_Sets.of(docs, n_words, threshold, tile_tokens))
+    return members.select(*DOCUMENT_KEY, *_membership())
 
 
 def drop_near_duplicates(
     docs: DataFrame, n_words: int = 5, threshold: float = 0.8, tile_tokens: int = 1 << 19
 ) -> DataFrame:
-    """Of each component of :func:`jaccard_join`, one row with the smallest id, with all columns.
+    """Of each of the :func:`similarity_components`, one whole row with the smallest id.
 
     Rows without shingles or without an id are duplicates of nothing, but a repeated row stays once.
-    A family that fills several tiles is first compared along a chain of them. What that connects
-    becomes one family whose members need not meet again, so a flood of near copies costs work in
-    proportion to its size.
     """
     surplus = keeping_only_result(lambda: _surplus(_Sets.of(docs, n_words, threshold, tile_tokens)))
     rows, found = attach(docs, growing(surplus), document_key())
@@ -83,28 +90,52 @@ def drop_near_duplicates(
     return rows.where(F.col(found).isNull()).union(repeated).drop(found)
 
 
+def _membership() -> list[Column]:
+    component_id = F.coalesce("component.doc_id", "doc_id")
+    return [F.col("size").alias("n_shingles"), component_id.alias("component_id")]
+
+
+def _connect(sets: _Sets) -> DataFrame:
+    """Every row's profile with its ``component``, without comparing sets known to be connected."""
+    postings = sets.shared_postings()
+    families = _families(postings)
+    results = sets.compare(sets.hub_seats(postings, families))
+    results = results.union(sets.compare(sets.seats(postings, _regroup(families, results))))
+    return sets.documents(sets.with_components(results).select("digest", "component"))
+
+
 def _surplus(sets: _Sets) -> DataFrame:
     """The documents that follow another in their component, or are first but have several rows."""
-    postings = sets.shared_postings()
-    results = sets.compare(sets.chained_seats(postings))
-    if not results.isEmpty():
-        postings = _regroup(postings, sets.with_components(results))
-    results = results.unionByName(sets.compare(sets.seats(postings)))
-    members = sets.documents(sets.with_components(results).select("digest", "component"))
     key = F.struct(*DOCUMENT_KEY)
     is_first = key == F.coalesce(F.col("component").dropFields("set_id"), key)
-    counted = members.groupBy(*DOCUMENT_KEY, is_first.alias("is_first")).count()
+    counted = _connect(sets).groupBy(*DOCUMENT_KEY, is_first.alias("is_first")).count()
     return counted.where("count > 1 OR NOT is_first")
 
 
-def _regroup(postings: DataFrame, sets: DataFrame) -> DataFrame:
+def _roots(results: DataFrame) -> DataFrame:
+    """The least set that each ``set_id`` is connected with, as its ``root``, if that is another."""
+    edges = results.select(F.col("set_id").alias("node"), F.col("root").alias("target"))
+    return connected_components(edges).toDF("set_id", "root")
+
+
+def _families(postings: DataFrame) -> DataFrame:
+    """Each set's ``family``, which is the token of its longest list, and that list's ``count``."""
+    longest = F.max(F.struct("count", F.col("token").alias("family"))).alias("longest")
+    chosen = postings.groupBy("set_id", "size").agg(longest).select("set_id", "size", "longest.*")
+    return stage(chosen.withColumn("settled", F.lit(False)))
+
+
+def _regroup(families: DataFrame, results: DataFrame) -> DataFrame:
     """Move connected sets into ``settled`` families, whose numbers are negative unlike tokens."""
-    joined = sets.select("set_id", F.col("component.set_id").alias("root"))
-    joined = joined.where(F.col("set_id") != F.col("root"))
+    joined = _roots(results)
     roots = joined.select(F.col("root").alias("set_id"), "root").distinct()
     family = F.coalesce(-1 - F.col("root"), "family")
-    moved = postings.join(joined.unionByName(roots), "set_id", "left")
-    return stage(moved.withColumns({"family": family, "settled": F.isnotnull("root")}).drop("root"))
+    moved = families.join(joined.unionByName(roots), "set_id", "left")
+    return moved.withColumns({"family": family, "settled": F.isnotnull("root")}).drop("root")
+
+
+def _own_part() -> Column:
+    return F.pmod(F.xxhash64("set_id"), F.col("parts"))
 
 
 @dataclass(frozen=True)
@@ -129,15 +160,15 @@ class _Sets:
         profiles = stage(profiles.withColumn("digest", F.when(linkable, F.col("digest"))))
         distinct = (
             profiles.where(F.col("digest").isNotNull())
-            .groupBy("digest", "size")
+            .groupBy("digest", "size", "n_rare")
             .agg(F.min(F.struct(*DOCUMENT_KEY)).alias("first"), F.count("*").alias("copies"))
-            .select("digest", "size", "copies", "first.*")
+            .select("digest", "size", "n_rare", "copies", "first.*")
             .withColumn("set_id", F.monotonically_increasing_id())
         )
         return cls(texts, profiles, stage(distinct), shingling, tile_tokens)
 
     def shared_postings(self) -> DataFrame:
-        """The index entries of tokens that several prefixes have, with each set's ``family``."""
+        """The entries of index lists that have several, each with that ``count``."""
         prefixes = self.profiles.join(self.distinct.drop("digest", "size"), list(DOCUMENT_KEY))
         postings = (
             prefixes.select("set_id", "size", "prefix")
@@ -145,11 +176,9 @@ class _Sets:
             .select("set_id", "size", F.posexplode("prefix").alias("position", "token"))
         )
         lists = stage(postings.groupBy("token").count().where(F.col("count") > 1))
-        longest = F.max(F.struct("count", "token")).over(Window.partitionBy("set_id"))
-        shared = postings.join(lists, "token").withColumn("family", longest["token"])
-        return stage(shared.drop("count")).withColumn("settled", F.lit(False))
+        return stage(postings.join(growing(lists), "token"))
 
-    def seats(self, postings: DataFrame) -> DataFrame:
+    def seats(self, postings: DataFrame, families: DataFrame) -> DataFrame:
         """Every tile that each set must be in, for no link to be missed.
 
         A set visits a family if one shared token comes early enough in both for the sizes that they
@@ -160,6 +189,8 @@ class _Sets:
         # ``Threshold.reach`` times ``least``, and the ``extension`` of the smallest linked set.
         reach = size * whole - F.col("position") * (least + whole)
         extension = F.expr(f"(size * {least} div {whole}) * {whole - least} div {3 * whole}")
+        membership = growing(families.select("set_id", "family", "settled"))
+        postings = stage(postings.drop("count").join(membership, "set_id"))
         hosts = stage(
             postings.groupBy("token", F.col("family").alias("host")).agg(
                 F.count("*").alias("n_hosts"),
@@ -176,27 +207,39 @@ class _Sets:
             .agg((F.bool_or(early) & (F.count("*") > extension)).alias("may_link"))
             .where("may_link")
         )
-        return self._seat(visits, F.sequence(F.lit(0), F.col("host_parts") - 1))
-
-    def chained_seats(self, postings: DataFrame) -> DataFrame:
-        """Within families of several parts, the tiles of each part with the next."""
-        last = F.col("host_parts") - 1
-        neighbours = F.array(F.col("part") - 1, F.col("part") + 1)
-        visits = postings.withColumn("host", F.col("family"))
-        return self._seat(visits, F.filter(neighbours, lambda part: part.between(0, last)))
-
-    def _seat(self, visits: DataFrame, host_parts: Column) -> DataFrame:
-        """Cut both sides of each meeting into parts, and seat every set against ``host_parts``."""
-        visits = stage(visits.select("set_id", "size", "family", "host").distinct())
+        return self._seat(stage(visits))
+
+    def hub_seats(self, postings: DataFrame, families: DataFrame) -> DataFrame:
+        """For each part of a family whose list overfills a tile, one tile with that list's hubs.
+
+        The hubs are the sets on the list with the fewest rare shingles, to which most are near.
+        """
+        load = F.col("count") * F.greatest("size", F.lit(_LEAST_LOAD))
+        members = families.where(load > self.tile_tokens)
+        large = stage(members.groupBy("family").agg(self._parts()))
+        listed = postings.select("set_id", F.col("token").alias("family")).join(large, "family")
+        place = F.row_number().over(Window.partitionBy("family").orderBy("n_rare", "set_id"))
+        ranked = listed.join(self.distinct, "set_id").withColumn("place", place)
+        members, hubs = members.join(large, "family"), ranked.where(F.col("place") <= _HUBS)
+        every_part = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
+        seats = members.select("set_id", "family", _own_part().alias("part"))
+        seats = seats.union(hubs.select("set_id", "family", every_part)).distinct()
+        tiles = seats.select("set_id", "family", "family", "part", "part").toDF("set_id", *_TILE)
+        return tiles.withColumns({"is_probe": F.lit(True), "is_target": F.lit(True)})
+
+    def _parts(self) -> Column:
+        """Aggregate: into how many ``parts`` sets must be cut for each to fit a tile's side."""
         load = F.sum(F.greatest("size", F.lit(_LEAST_LOAD))) / self.tile_tokens
-        sides = visits.groupBy("family", "host").agg(
-            F.least(F.ceil(load), F.count("*")).alias("parts")
-        )
+        return F.least(F.ceil(load), F.count("*")).alias("parts")
+
+    def _seat(self, visits: DataFrame) -> DataFrame:
+        """Cut both sides of each meeting into parts, and seat each set against all its host's."""
+        sides = visits.groupBy("family", "host").agg(self._parts())
         meetings = stage(sides.join(sides.toDF("host", "family", "host_parts"), ["family", "host"]))
         seated = (
             visits.join(meetings, ["family", "host"])
-            .withColumn("part", F.pmod(F.xxhash64("set_id"), F.col("parts")))
-            .withColumn("host_part", F.explode(host_parts))
+            .withColumn("part", _own_part())
+            .withColumn("host_part", F.explode(F.sequence(F.lit(0), F.col("host_parts") - 1)))
         )
         own = F.struct("family", "part")
         other = F.struct(F.col("host").alias("family"), F.col("host_part").alias("part"))
@@ -211,17 +254,14 @@ class _Sets:
 
     def compare(self, seats: DataFrame) -> DataFrame:
         """For each seat with a link: ``set_id``, a ``root`` that it reaches, and ``n_links``."""
-        per_set = seats.groupBy("set_id").agg(
-            F.collect_list(F.struct(*_TILE, "is_probe", "is_target")).alias("seats")
-        )
-        wanted = stage(per_set.join(self.distinct.drop("digest", "size"), "set_id"))
-        schema = "set_id long, root long, n_links long"
-        if wanted.isEmpty():
+        seats, schema = stage(seats), "set_id long, root long, n_links long"
+        if seats.isEmpty():
             return seats.sparkSession.createDataFrame([], schema).limit(0)
+        wanted = self.distinct.join(seats.select("set_id").distinct(), "set_id")
+        texts = self.texts.join(growing(wanted), list(DOCUMENT_KEY))
+        texts = stage(texts.select("set_id", "copies", "text").dropDuplicates(["set_id"]))
         return stage(
-            self.texts.join(growing(wanted), list(DOCUMENT_KEY))
-            .dropDuplicates(["set_id"])
-            .select("set_id", "copies", "text", F.inline("seats"))
+            seats.join(texts, "set_id")
             .repartition(shuffle_partitions(seats.sparkSession), *_TILE)
             .sortWithinPartitions(*_TILE)
             .mapInArrow(self.shingling.join_tiles, schema)
@@ -229,9 +269,7 @@ class _Sets:
 
     def with_components(self, results: DataFrame) -> DataFrame:
         """The distinct sets, with the key and ``set_id`` of the first in their ``component``."""
-        edges = results.select(F.col("set_id").alias("node"), F.col("root").alias("target"))
-        roots = connected_components(edges).toDF("set_id", "root")
-        sets = self.distinct.join(roots, "set_id", "left")
+        sets = self.distinct.join(_roots(results), "set_id", "left")
         sets = sets.withColumn("root", F.coalesce("root", "set_id"))
         first = F.min(F.struct(*DOCUMENT_KEY, "set_id")).alias("component")
         return sets.join(stage(sets.groupBy("root").agg(first)), "root")
@@ -265,6 +303,7 @@ class _Shingling:
                 {
                     **{name: shard[name] for name in DOCUMENT_KEY},
                     "size": sizes,
+                    "n_rare": np.diff(bounds_of(is_rare(tokens))[bounds]),
                     "digest": [sha256(tokens[a:b]).digest()[:16] for a, b in pairwise(bounds)],
                     "prefix": pa.ListArray.from_arrays(bounds_of(lengths), prefixes),
                 }

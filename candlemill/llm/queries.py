@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from candlemill.llm.decontamination import find_contamination
 from candlemill.llm.frames import covered
-from candlemill.llm.jaccard_join import jaccard_join
+from candlemill.llm.jaccard_join import similarity_components
 from candlemill.llm.mixing import mix, repetition_rates, source_sizes, temperature_weights
 from candlemill.llm.quality_classifier import fit_quality
 from candlemill.llm.quality_rules import apply_rules
@@ -80,9 +80,9 @@ def rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's group and number of links, where a link is 90% of three-word shingles."""
-    linked = jaccard_join(read(spark, folder, "documents"), n_words=3, threshold=0.9)
-    return linked.select("doc_id", "n_shingles", "component_id", "n_links")
+    """Each document's group, where sharing 90% of three-word shingles links two documents."""
+    linked = similarity_components(read(spark, folder, "documents"), n_words=3, threshold=0.9)
+    return linked.select("doc_id", "n_shingles", "component_id")
 
 
 def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:

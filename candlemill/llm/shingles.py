@@ -44,6 +44,11 @@ def shingle_sets(
     return distinct_within(tokens, bounds_of(counts))
 
 
+def is_rare(tokens: np.ndarray) -> np.ndarray:
+    """Whether each token is on the lowest level of commonness."""
+    return tokens >> _LEVEL_SHIFT == 0
+
+
 def commonness(docs: DataFrame, n_words: int) -> np.ndarray:
     """A table of fixed size that tells, by a shingle's hash, how many documents have it.
 

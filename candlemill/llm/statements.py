@@ -76,8 +76,7 @@ reached(doc_id, origin) AS (
     SELECT other, origin FROM reached JOIN links USING (doc_id)
 )
 SELECT doc_id, n AS n_shingles,
-       (SELECT min(origin) FROM reached WHERE doc_id = sizes.doc_id) AS component_id,
-       (SELECT count(*) FROM links WHERE doc_id = sizes.doc_id) AS n_links
+       (SELECT min(origin) FROM reached WHERE doc_id = sizes.doc_id) AS component_id
 FROM sizes
 """
 

@@ -4,7 +4,8 @@ import random
 
 import pytest
 
-from candlemill.llm.jaccard_join import drop_near_duplicates, jaccard_join
+from candlemill.llm import jaccard_join as join_module
+from candlemill.llm.jaccard_join import drop_near_duplicates, jaccard_join, similarity_components
 from tests.llm import brute_force
 from tests.llm.corpus import documents, in_any_order, keeps_clashing_columns, prose, words
 
@@ -60,6 +61,25 @@ def test_the_first_document_of_each_group_stays(spark, tile_tokens):
     assert in_any_order(row[:2] for row in kept) == in_any_order(firsts)
 
 
+def test_a_flood_that_hangs_on_one_original_is_connected_in_linear_work(spark, monkeypatch):
+    chance, n_seats = random.Random(1), []
+    original = words(chance, 100)
+    rows = [(1000, " ".join(original))]
+    for n in range(1000):
+        # One changed word keeps 95 of 101 shingles, but two such copies mostly share 92 of 104.
+        at = 2 + n % 96
+        rows.append((n, " ".join([*original[:at], f"new{n}", *original[at + 1 :]])))
+
+    def count_and_compare(sets, seats, compare=join_module._Sets.compare):
+        n_seats.append(seats.count())
+        return compare(sets, seats)
+
+    monkeypatch.setattr(join_module._Sets, "compare", count_and_compare)
+    found = similarity_components(documents(spark, rows), 3, 0.9, tile_tokens=256 * 40)
+    assert found.groupBy("n_shingles", "component_id").count().collect() == [(98, 0, 1001)]
+    assert sum(n_seats) < 3 * len(rows)
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert jaccard_join(documents(spark, [])).collect() == []
     assert drop_near_duplicates(documents(spark, [])).collect() == []
