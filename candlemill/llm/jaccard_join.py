@@ -55,7 +55,8 @@ def jaccard_join(
     """
     sets = _Sets.of(docs, n_words, threshold, tile_tokens)
     postings = sets.shared_postings()
-    results = sets.compare(sets.seats(postings, _families(postings)))
+    families = sets.families(postings)
+    results = sets.compare(sets.seats(postings, families), sets.texts_of(families))
     partners = results.groupBy("set_id").agg(F.sum("n_links").alias("n_partners"))
     facts = sets.with_components(results).join(partners, "set_id", "left")
     n_links = F.col("copies") - 1 + F.coalesce("n_partners", F.lit(0))
@@ -98,9 +99,10 @@ def _membership() -> list[Column]:
 def _connect(sets: _Sets) -> DataFrame:
     """Every row's profile with its ``component``, without comparing sets known to be connected."""
     postings = sets.shared_postings()
-    families = _families(postings)
-    results = sets.compare(sets.hub_seats(postings, families))
-    results = results.union(sets.compare(sets.seats(postings, _regroup(families, results))))
+    families = sets.families(postings)
+    texts = sets.texts_of(families)
+    results = sets.compare(sets.hub_seats(postings, families), texts)
+    results = results.union(sets.compare(sets.seats(postings, _regroup(families, results)), texts))
     return sets.documents(sets.with_components(results).select("digest", "component"))
 
 
@@ -118,13 +120,6 @@ def _roots(results: DataFrame) -> DataFrame:
     return connected_components(edges).toDF("set_id", "root")
 
 
-def _families(postings: DataFrame) -> DataFrame:
-    """Each set's ``family``, which is the token of its longest list, and that list's ``count``."""
-    longest = F.max(F.struct("count", F.col("token").alias("family"))).alias("longest")
-    chosen = postings.groupBy("set_id", "size").agg(longest).select("set_id", "size", "longest.*")
-    return stage(chosen.withColumn("settled", F.lit(False)))
-
-
 def _regroup(families: DataFrame, results: DataFrame) -> DataFrame:
     """Move connected sets into ``settled`` families, whose numbers are negative unlike tokens."""
     joined = _roots(results)
@@ -178,6 +173,26 @@ class _Sets:
         lists = stage(postings.groupBy("token").count().where(F.col("count") > 1))
         return stage(postings.join(growing(lists), "token"))
 
+    def families(self, postings: DataFrame) -> DataFrame:
+        """Each set that may link, with its longest list's ``count`` and token, its ``family``."""
+        longest = F.max(F.struct("count", F.col("token").alias("family"))).alias("longest")
+        sets = postings.groupBy("set_id", "size").agg(longest, self._enough().alias("may_link"))
+        chosen = sets.where("may_link").select("set_id", "size", "longest.*")
+        return stage(chosen.withColumn("settled", F.lit(False)))
+
+    def texts_of(self, sets: DataFrame) -> DataFrame:
+        """One ``text`` for each of some sets, with its number of ``copies``."""
+        wanted = self.distinct.join(sets.select("set_id"), "set_id")
+        texts = self.texts.join(growing(wanted), list(DOCUMENT_KEY)).dropDuplicates(DOCUMENT_KEY)
+        return stage(texts.select("set_id", "copies", "text"))
+
+    def _enough(self) -> Column:
+        """Aggregate: whether there are as many postings as the smallest linked set would share."""
+        least, whole = astuple(self.shingling.threshold)
+        # ``Threshold.extension`` of that set.
+        extension = F.expr(f"(size * {least} div {whole}) * {whole - least} div {3 * whole}")
+        return F.count("*") > extension
+
     def seats(self, postings: DataFrame, families: DataFrame) -> DataFrame:
         """Every tile that each set must be in, for no link to be missed.
 
@@ -186,9 +201,8 @@ class _Sets:
         """
         least, whole = astuple(self.shingling.threshold)
         size = F.col("size")
-        # ``Threshold.reach`` times ``least``, and the ``extension`` of the smallest linked set.
+        # ``Threshold.reach`` times ``least``.
         reach = size * whole - F.col("position") * (least + whole)
-        extension = F.expr(f"(size * {least} div {whole}) * {whole - least} div {3 * whole}")
         membership = growing(families.select("set_id", "family", "settled"))
         postings = stage(postings.drop("count").join(membership, "set_id"))
         hosts = stage(
@@ -204,7 +218,7 @@ class _Sets:
             postings.join(hosts, "token")
             .where((F.col("host") != F.col("family")) | at_home)
             .groupBy("set_id", "size", "family", "host")
-            .agg((F.bool_or(early) & (F.count("*") > extension)).alias("may_link"))
+            .agg((F.bool_or(early) & self._enough()).alias("may_link"))
             .where("may_link")
         )
         return self._seat(stage(visits))
@@ -252,14 +266,11 @@ class _Sets:
             (own >= other).alias("is_target"),
         )
 
-    def compare(self, seats: DataFrame) -> DataFrame:
+    def compare(self, seats: DataFrame, texts: DataFrame) -> DataFrame:
         """For each seat with a link: ``set_id``, a ``root`` that it reaches, and ``n_links``."""
         seats, schema = stage(seats), "set_id long, root long, n_links long"
         if seats.isEmpty():
             return seats.sparkSession.createDataFrame([], schema).limit(0)
-        wanted = self.distinct.join(seats.select("set_id").distinct(), "set_id")
-        texts = self.texts.join(growing(wanted), list(DOCUMENT_KEY))
-        texts = stage(texts.select("set_id", "copies", "text").dropDuplicates(["set_id"]))
         return stage(
             seats.join(texts, "set_id")
             .repartition(shuffle_partitions(seats.sparkSession), *_TILE)

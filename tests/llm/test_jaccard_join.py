@@ -70,9 +70,9 @@ def test_a_flood_that_hangs_on_one_original_is_connected_in_linear_work(spark, m
         at = 2 + n % 96
         rows.append((n, " ".join([*original[:at], f"new{n}", *original[at + 1 :]])))
 
-    def count_and_compare(sets, seats, compare=join_module._Sets.compare):
+    def count_and_compare(sets, seats, texts, compare=join_module._Sets.compare):
         n_seats.append(seats.count())
-        return compare(sets, seats)
+        return compare(sets, seats, texts)
 
     monkeypatch.setattr(join_module._Sets, "compare", count_and_compare)
     found = similarity_components(documents(spark, rows), 3, 0.9, tile_tokens=256 * 40)
