@@ -80,6 +80,13 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         file.write(text.encode())
 
 
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller has itself written in this run. Never pass any other."""
+    file_system, location = locate(spark, path)
+    file_system.delete(location, True)
+    file_system.cancelDeleteOnExit(location)
+
+
 def require_apart(spark: SparkSession, *paths: str) -> None:
     """Refuse folders that contain one another, since replacing one would destroy the other."""
     seen: list[str] = []

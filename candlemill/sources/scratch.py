@@ -9,7 +9,7 @@ from contextvars import ContextVar
 from pyspark.sql import DataFrame, SparkSession
 
 from candlemill.session import is_local
-from candlemill.sources.folders import locate, store
+from candlemill.sources.folders import locate, remove_own, store
 
 _made_on_the_way: ContextVar[list[str]] = ContextVar("made_on_the_way")
 
@@ -53,9 +53,7 @@ def keeping_only_result(compute: Callable[[], DataFrame]) -> DataFrame:
         _made_on_the_way.reset(outer)
     result = materialize(rows)
     for folder in made:
-        file_system, location = locate(rows.sparkSession, folder)
-        file_system.delete(location, True)
-        file_system.cancelDeleteOnExit(location)
+        remove_own(rows.sparkSession, folder)
     return result
 
 

@@ -113,6 +113,7 @@ class KeyedTable:
             stored = self._read(layout).where(_in_partitions_of(rows, layout))
             self._stage(not_matching(stored, rows, self.key).select(rows.columns).union(rows))
         self._finish(layout)
+        folders.remove_own(self.spark, self._pending)
 
     def replace_where(self, condition: Column, rows: DataFrame) -> None:
         """Make ``rows`` the only rows that meet ``condition``, a condition on the key."""
@@ -130,6 +131,7 @@ class KeyedTable:
         for (name,) in emptied.select(partition).distinct().collect():
             folders.write_folder(staged.drop(*layout).limit(0), self.path + unquote(name))
         self._finish(layout)
+        folders.remove_own(self.spark, self._pending)
 
     def export(self, path: str) -> "KeyedTable":
         """Write the rows to another folder, in the layout that this object asks for."""

@@ -1,5 +1,6 @@
 """Keyed tables: full loads, upserts and what a stop leaves behind."""
 
+import duckdb
 import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
@@ -51,6 +52,7 @@ def test_an_upsert_replaces_and_inserts_for_any_reader(spark, table):
     unaware_of_layout.upsert(frame(spark, BARS, [bar(None, None, None), bar("A", None, 3)]))
     expected = {("A", day(0)): 1, (None, None): None, ("A", None): 3}
     assert closes(table.read()) == closes(as_any_reader_sees(table)) == expected
+    assert len(duckdb.read_parquet(f"{table.path}/**/*.parquet", hive_partitioning=True)) == 3
 
 
 def test_an_upsert_leaves_the_files_of_other_partitions_alone(spark, table):
