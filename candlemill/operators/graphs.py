@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candlemill.operators.keys import union_all
-from candlemill.sources.scratch import materialize
+from candlemill.sources.scratch import in_few_files, materialize
 
 # Joins between two materializations. Each pass multiplies the path length by one more than this.
 _JOINS_PER_PASS = 4
@@ -18,13 +18,13 @@ def follow_links(links: DataFrame) -> DataFrame:
     hence an extension that finishes none proves that the rest never end.
     """
     done = F.col("done")
-    paths = materialize(links.withColumns({"hops": F.lit(1).cast("long"), "done": F.lit(False)}))
+    paths = _stored(links.withColumns({"hops": F.lit(1).cast("long"), "done": F.lit(False)}))
     while True:
         extended = paths.where(~done)
         for _ in range(_JOINS_PER_PASS):
             extended = _extend(extended, paths)
         settled = paths.where(done).withColumn("just_done", F.lit(False))
-        paths = materialize(extended.unionByName(settled))
+        paths = _stored(extended.unionByName(settled))
         progressing, all_done = paths.agg(F.bool_or("just_done"), F.bool_and(done)).first()
         if all_done or not progressing:
             break
@@ -54,7 +54,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     merges = []
     edges = _downhill(edges)
-    while not merges or not edges.isEmpty():
+    roots = edges.toDF("node", "end").limit(0)
+    while not edges.isEmpty():
         parents = edges.groupBy("node").agg(F.min("target").alias("target"))
         roots = follow_links(parents).select("node", "end")
         merges.append(roots)
@@ -67,7 +68,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def _downhill(edges: DataFrame) -> DataFrame:
     """Each edge once, from its greater to its lesser end, without loops."""
     ends = [F.greatest("node", "target").alias("node"), F.least("node", "target").alias("target")]
-    return materialize(edges.where(F.col("node") != F.col("target")).select(ends).distinct())
+    return _stored(edges.where(F.col("node") != F.col("target")).select(ends).distinct())
+
+
+def _stored(links: DataFrame) -> DataFrame:
+    return materialize(in_few_files(links, "node", "target"))
 
 
 def _contract(edges: DataFrame, roots: DataFrame, side: str) -> DataFrame:

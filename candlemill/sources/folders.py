@@ -155,6 +155,12 @@ def store(rows: DataFrame, path: str) -> DataFrame:
     return scan(rows.sparkSession, rows.schema, path)
 
 
+def largest_input_bytes(rows: DataFrame) -> int:
+    """The size of the largest table that ``rows`` come from; huge if Spark does not know it."""
+    tables = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return max(int(tables.apply(n).stats().sizeInBytes()) for n in range(tables.size()))
+
+
 def count_files(stored: DataFrame) -> int:
     """The number of data files behind stored rows, from the listing that Spark already holds."""
     return len(stored._jdf.inputFiles())

@@ -7,10 +7,12 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from candlemill.session import is_local
-from candlemill.sources.folders import locate, remove_own, store
+from candlemill.sources.folders import largest_input_bytes, locate, remove_own, store
 
+_INPUT_BYTES_PER_FILE = 4 << 20
 _made_on_the_way: ContextVar[list[str]] = ContextVar("made_on_the_way")
 
 
@@ -43,6 +45,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     return stored
 
 
+def in_few_files(rows: DataFrame, *key: str) -> DataFrame:
+    """Deal narrow ``rows`` by a ``key`` without floods to as few tasks as their inputs call for.
+
+    A small result of many tasks would otherwise be stored as many tiny files, each of which costs
+    the file system several calls. The work that leads to the rows is spread as widely as before.
+    """
+    n_files = 1 + largest_input_bytes(rows) // _INPUT_BYTES_PER_FILE
+    return rows.repartition(F.pmod(F.xxhash64(*key), F.lit(n_files)))
+
+
 def keeping_only_result(compute: Callable[[], DataFrame]) -> DataFrame:
     """Materialize what ``compute`` returns, and remove all that it materialized on the way."""
     made: list[str] = []
