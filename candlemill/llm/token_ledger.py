@@ -98,9 +98,8 @@ class TokenLedger:
             gone = deleted.select(F.col("doc_id").cast("long"))
             touched = touched.unionByName(gone, allowMissingColumns=True)
         touched = touched.groupBy("doc_id").agg(
-            F.collect_set("replaced").alias("replaced"), F.bool_or(
-                F.isnull("replaced")
-            ).alias("gone")
+            F.collect_set("replaced").alias("replaced"),
+            F.bool_or(F.isnull("replaced")).alias("gone"),
         )
         touched = stage(touched)
         # The range reaches the scan, so a batch of new ids skips all the earlier files.

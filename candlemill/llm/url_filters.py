@@ -49,9 +49,11 @@ def _rules(rows: DataFrame, name: Column, regex: Column, literal: Column, rank:
     whole_token = "(?<=[^a-z0-9*])[a-z0-9]+(?=[^a-z0-9*])"
     tokens = F.regexp_extract_all(ascii_lower(literal), F.lit(whole_token), 0)
     return rows.where(name.isNotNull() & F.col("verdict").isNotNull()).select(
-        name.alias("name"), "verdict", F.lit(rank).alias("rank"), regex.alias(
-            "regex"
-        ), tokens.alias("tokens")
+        name.alias("name"),
+        "verdict",
+        F.lit(rank).alias("rank"),
+        regex.alias("regex"),
+        tokens.alias("tokens"),
     )
 
 
