@@ -25,6 +25,7 @@ from candlemill.llm.frames import (
     keyed_texts,
     merge_spans,
     stage,
+    stage_narrow,
 )
 from candlemill.llm.texts import Texts, owners, ranges, shards
 from candlemill.operators.keys import union_all
@@ -90,7 +91,8 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> Da
     A document that held nothing else goes. See :func:`find_contamination` for what is matched.
     """
     found = find_contamination(docs, benchmark, window).where(F.col("n_hit") > 0)
-    return cut_spans(docs, stage(found.select(*DOCUMENT_KEY, "spans").distinct()))
+    spans = found.select(*DOCUMENT_KEY, "spans").distinct()
+    return cut_spans(docs, stage_narrow(spans, *DOCUMENT_KEY))
 
 
 def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[list[tuple[str | None, str]]]:

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlemill.sources.folders import session_defaults
-from candlemill.sources.scratch import materialize
+from candlemill.sources.scratch import in_few_files, materialize
 
 # What tells documents apart. The hash of the text keeps rows that wrongly share an id from being
 # judged by one another's text.
@@ -24,6 +24,11 @@ def stage(rows: DataFrame) -> DataFrame:
         return materialize(rows)
 
 
+def stage_narrow(rows: DataFrame, *key: str) -> DataFrame:
+    """:func:`stage` rows without texts in few files, spread by a ``key`` without floods."""
+    return stage(in_few_files(rows, *key))
+
+
 def growing(rows: DataFrame) -> DataFrame:
     """Mark the narrow side of a join as one that grows with the corpus.
 

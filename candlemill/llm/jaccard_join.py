@@ -20,14 +20,22 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from candlemill.llm.frames import DOCUMENT_KEY, attach, document_key, growing, keyed_texts, stage
+from candlemill.llm.frames import (
+    DOCUMENT_KEY,
+    attach,
+    document_key,
+    growing,
+    keyed_texts,
+    stage,
+    stage_narrow,
+)
 from candlemill.llm.set_join import Threshold, Tile
 from candlemill.llm.shingles import commonness, is_rare, shingle_sets
 from candlemill.llm.texts import Texts, bounds_of, groups, ranges, shards
 from candlemill.operators.graphs import connected_components
 from candlemill.operators.summing import Batches
 from candlemill.session import shuffle_partitions
-from candlemill.sources.scratch import keeping_only_result
+from candlemill.sources.scratch import in_few_files, keeping_only_result
 
 _PROFILES = "doc_id long, text_hash long, size long, n_rare long, digest binary, prefix array<long>"
 _TILE = ("low_family", "high_family", "low_part", "high_part")
@@ -111,7 +119,7 @@ def _surplus(sets: _Sets) -> DataFrame:
     key = F.struct(*DOCUMENT_KEY)
     is_first = key == F.coalesce(F.col("component").dropFields("set_id"), key)
     counted = _connect(sets).groupBy(*DOCUMENT_KEY, is_first.alias("is_first")).count()
-    return counted.where("count > 1 OR NOT is_first")
+    return in_few_files(counted.where("count > 1 OR NOT is_first"), *DOCUMENT_KEY)
 
 
 def _roots(results: DataFrame) -> DataFrame:
@@ -158,9 +166,11 @@ class _Sets:
             .groupBy("digest", "size", "n_rare")
             .agg(F.min(F.struct(*DOCUMENT_KEY)).alias("first"), F.count("*").alias("copies"))
             .select("digest", "size", "n_rare", "copies", "first.*")
-            .withColumn("set_id", F.monotonically_increasing_id())
         )
-        return cls(texts, profiles, stage(distinct), shingling, tile_tokens)
+        # The numbers are given in the tasks that write, so that a retry cannot give one twice.
+        set_id = F.monotonically_increasing_id()
+        distinct = stage(in_few_files(distinct, "digest").withColumn("set_id", set_id))
+        return cls(texts, profiles, distinct, shingling, tile_tokens)
 
     def shared_postings(self) -> DataFrame:
         """The entries of index lists that have several, each with that ``count``."""
@@ -170,15 +180,15 @@ class _Sets:
             .dropDuplicates(["set_id"])
             .select("set_id", "size", F.posexplode("prefix").alias("position", "token"))
         )
-        lists = stage(postings.groupBy("token").count().where(F.col("count") > 1))
-        return stage(postings.join(growing(lists), "token"))
+        lists = stage_narrow(postings.groupBy("token").count().where(F.col("count") > 1), "token")
+        return stage_narrow(postings.join(growing(lists), "token"), "set_id")
 
     def families(self, postings: DataFrame) -> DataFrame:
         """Each set that may link, with its longest list's ``count`` and token, its ``family``."""
         longest = F.max(F.struct("count", F.col("token").alias("family"))).alias("longest")
         sets = postings.groupBy("set_id", "size").agg(longest, self._enough().alias("may_link"))
         chosen = sets.where("may_link").select("set_id", "size", "longest.*")
-        return stage(chosen.withColumn("settled", F.lit(False)))
+        return stage_narrow(chosen.withColumn("settled", F.lit(False)), "set_id")
 
     def texts_of(self, sets: DataFrame) -> DataFrame:
         """One ``text`` for each of some sets, with its number of ``copies``."""
@@ -204,13 +214,11 @@ class _Sets:
         # ``Threshold.reach`` times ``least``.
         reach = size * whole - F.col("position") * (least + whole)
         membership = growing(families.select("set_id", "family", "settled"))
-        postings = stage(postings.drop("count").join(membership, "set_id"))
-        hosts = stage(
-            postings.groupBy("token", F.col("family").alias("host")).agg(
-                F.count("*").alias("n_hosts"),
-                F.min(size).alias("host_size"),
-                F.max(reach).alias("host_reach"),
-            )
+        postings = stage_narrow(postings.drop("count").join(membership, "set_id"), "set_id")
+        hosts = postings.groupBy("token", F.col("family").alias("host")).agg(
+            F.count("*").alias("n_hosts"),
+            F.min(size).alias("host_size"),
+            F.max(reach).alias("host_reach"),
         )
         at_home = (F.col("n_hosts") > 1) & ~F.col("settled")
         early = (F.col("host_size") * least <= reach) & (size * least <= F.col("host_reach"))
@@ -221,7 +229,7 @@ class _Sets:
             .agg((F.bool_or(early) & self._enough()).alias("may_link"))
             .where("may_link")
         )
-        return self._seat(stage(visits))
+        return self._seat(stage_narrow(visits, "set_id", "host"))
 
     def hub_seats(self, postings: DataFrame, families: DataFrame) -> DataFrame:
         """For each part of a family whose list overfills a tile, one tile with that list's hubs.
@@ -230,7 +238,7 @@ class _Sets:
         """
         load = F.col("count") * F.greatest("size", F.lit(_LEAST_LOAD))
         members = families.where(load > self.tile_tokens)
-        large = stage(members.groupBy("family").agg(self._parts()))
+        large = stage_narrow(members.groupBy("family").agg(self._parts()), "family")
         listed = postings.select("set_id", F.col("token").alias("family")).join(large, "family")
         place = F.row_number().over(Window.partitionBy("family").orderBy("n_rare", "set_id"))
         ranked = listed.join(self.distinct, "set_id").withColumn("place", place)
@@ -249,9 +257,9 @@ class _Sets:
     def _seat(self, visits: DataFrame) -> DataFrame:
         """Cut both sides of each meeting into parts, and seat each set against all its host's."""
         sides = visits.groupBy("family", "host").agg(self._parts())
-        meetings = stage(sides.join(sides.toDF("host", "family", "host_parts"), ["family", "host"]))
+        meetings = sides.join(sides.toDF("host", "family", "host_parts"), ["family", "host"])
         seated = (
-            visits.join(meetings, ["family", "host"])
+            visits.join(stage_narrow(meetings, "family", "host"), ["family", "host"])
             .withColumn("part", _own_part())
             .withColumn("host_part", F.explode(F.sequence(F.lit(0), F.col("host_parts") - 1)))
         )
@@ -268,22 +276,24 @@ class _Sets:
 
     def compare(self, seats: DataFrame, texts: DataFrame) -> DataFrame:
         """For each seat with a link: ``set_id``, a ``root`` that it reaches, and ``n_links``."""
-        seats, schema = stage(seats), "set_id long, root long, n_links long"
+        seats = stage_narrow(seats, "set_id", *_TILE)
         if seats.isEmpty():
-            return seats.sparkSession.createDataFrame([], schema).limit(0)
-        return stage(
+            none = F.lit(None).cast("long")
+            return seats.select("set_id", none.alias("root"), none.alias("n_links")).limit(0)
+        results = (
             seats.join(texts, "set_id")
             .repartition(shuffle_partitions(seats.sparkSession), *_TILE)
             .sortWithinPartitions(*_TILE)
-            .mapInArrow(self.shingling.join_tiles, schema)
+            .mapInArrow(self.shingling.join_tiles, "set_id long, root long, n_links long")
         )
+        return stage_narrow(results, "set_id")
 
     def with_components(self, results: DataFrame) -> DataFrame:
         """The distinct sets, with the key and ``set_id`` of the first in their ``component``."""
         sets = self.distinct.join(_roots(results), "set_id", "left")
         sets = sets.withColumn("root", F.coalesce("root", "set_id"))
         first = F.min(F.struct(*DOCUMENT_KEY, "set_id")).alias("component")
-        return sets.join(stage(sets.groupBy("root").agg(first)), "root")
+        return sets.join(stage_narrow(sets.groupBy("root").agg(first), "root"), "root")
 
     def documents(self, facts: DataFrame) -> DataFrame:
         """Every row's profile, with the facts listed under its ``digest`` if it has one."""

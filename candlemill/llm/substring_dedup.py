@@ -29,12 +29,13 @@ from candlemill.llm.frames import (
     keyed_texts,
     merge_spans,
     stage,
+    stage_narrow,
 )
 from candlemill.llm.passages import MergedWindows, Shard, runs_of
 from candlemill.llm.texts import changes, groups, shards
 from candlemill.operators.summing import Batches
 from candlemill.session import shuffle_partitions
-from candlemill.sources.scratch import keeping_only_result
+from candlemill.sources.scratch import in_few_files, keeping_only_result
 
 _SPANS = "doc_id long, text_hash long, start long, end long"
 _PASSAGES = "doc_id long, text_hash long, offset long, text binary"
@@ -88,7 +89,7 @@ def _find_spans(docs: DataFrame, width: int, shard_bytes: int) -> DataFrame:
     indexed = stage(indexed.withColumn("shard", F.monotonically_increasing_id()))
     within = indexed.select(F.inline("spans"))
     across = _across_shards(_possibly_shared(indexed, width), width, shard_bytes)
-    return merge_spans(within.unionByName(across))
+    return in_few_files(merge_spans(within.unionByName(across)), *DOCUMENT_KEY)
 
 
 def _divide(passages: DataFrame, width: int, windows: int) -> DataFrame:
@@ -152,7 +153,7 @@ def _possibly_shared(indexed: DataFrame, width: int) -> DataFrame:
                 yield shard.excerpts(joined).append_column("address", addresses[opens])
 
     survivors = indexed.select("shard", "survivors")
-    replies = stage(
+    replies = (
         survivors.mapInArrow(announce, anchor_census.ANNOUNCEMENTS)
         .repartitionById(n_tasks, (F.col("bucket") % n_tasks).cast("int"))
         .sortWithinPartitions("bucket")
@@ -160,7 +161,8 @@ def _possibly_shared(indexed: DataFrame, width: int) -> DataFrame:
         .groupBy("shard")
         .agg(F.flatten(F.collect_list("replies")).alias("replies"))
     )
-    return stage(survivors.join(replies, "shard").mapInArrow(excerpt, f"{_PASSAGES}, address long"))
+    answered = survivors.join(stage_narrow(replies, "shard"), "shard")
+    return stage(answered.mapInArrow(excerpt, f"{_PASSAGES}, address long"))
 
 
 def _across_shards(passages: DataFrame, width: int, shard_bytes: int) -> DataFrame:
@@ -171,7 +173,7 @@ def _across_shards(passages: DataFrame, width: int, shard_bytes: int) -> DataFra
     """
     is_common = F.col("address") < 0
     n_windows = F.sum(F.length("text") - width + 1).alias("n_windows")
-    loads = stage(passages.where(is_common).groupBy("address").agg(n_windows))
+    loads = stage_narrow(passages.where(is_common).groupBy("address").agg(n_windows), "address")
     total = loads.agg(F.sum("n_windows")).first()[0] or 0
     n_buckets = max(shuffle_partitions(passages.sparkSession), total // _WINDOWS_PER_BUCKET)
     floods = stage(loads.where(F.col("n_windows") > 2 * _WINDOWS_PER_BUCKET))
