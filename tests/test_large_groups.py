@@ -92,6 +92,11 @@ def test_components_of_shuffled_paths_and_a_star(spark):
     assert sorted(found.collect()) == sorted(expected)
 
 
+def test_loops_connect_nothing(spark):
+    found = connected_components(spark.range(3).selectExpr("id AS node", "id AS target"))
+    assert found.columns == ["node", "component"] and found.collect() == []
+
+
 @pytest.fixture(scope="module")
 def planted(spark):
     """Vectors with a market factor, near twins around the threshold and a crowd of copies."""

@@ -14,7 +14,12 @@ from candlemill.schemas import RAW_BARS
 from candlemill.sources.folders import exists, require_apart
 from candlemill.sources.landing import read_landing, replace_tickers
 from candlemill.sources.raw_files import read_raw
-from candlemill.sources.scratch import keeping_only_result, materialize, scratch_folder
+from candlemill.sources.scratch import (
+    in_few_files,
+    keeping_only_result,
+    materialize,
+    scratch_folder,
+)
 from candlemill.sources.text_files import read_lines
 from tests.comparing import assert_same_rows
 from tests.failing import failing_midway, fails
@@ -149,6 +154,22 @@ def test_only_what_was_stored_on_the_way_to_a_result_is_removed(spark):
     assert not any(exists(spark, file) for file in steps[0].inputFiles())
 
 
+@pytest.mark.parametrize("n_rows, n_files", [(1000, range(1, 3)), (3_000_000, range(4, 8))])
+def test_the_files_of_a_narrow_result_follow_the_size_of_its_input(
+    spark, configure, n_rows, n_files
+):
+    configure(
+        {
+            "spark.sql.shuffle.partitions": "40",
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        }
+    )
+    counts = spark.range(n_rows).selectExpr("id % 500 AS key").groupBy("key").count()
+    stored = materialize(in_few_files(counts, "key"))
+    assert len(stored.inputFiles()) in n_files
+    assert sorted(stored.collect()) == [(key, n_rows // 500) for key in range(500)]
+
+
 def stand_in_session(master, checkpoint_dir):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     return SimpleNamespace(conf={"spark.checkpoint.dir": checkpoint_dir}, sparkContext=context)
