@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from candlemill.functions.clock import day_literal
 from candlemill.operators.feed import with_mapped_sector
+from candlemill.operators.keys import broadcast_if_few
 from candlemill.operators.marts import from_staging, to_staging
 from candlemill.operators.ordering import number_rows
 from candlemill.operators.quality import usable
@@ -46,14 +47,15 @@ class GoldLayer:
         rows = to_staging(usable(from_staging(self.spark.table(view)), limits))
         tickers = self._load_tickers(rows.select("ticker").distinct(), sector_map)
         self._publish(_calendar(trading_days, limits), self.calendar)
-        keyed = rows.join(tickers.select("ticker", "ticker_key"), "ticker")
+        keyed = rows.join(broadcast_if_few(tickers.select("ticker", "ticker_key")), "ticker")
         self._publish(keyed.select("ticker_key", "trade_date", *_MEASURES), self.facts)
 
     def read(self) -> DataFrame:
         """Every fact with the columns of both its dimensions."""
         tickers, calendar = self.spark.table(self.tickers), self.spark.table(self.calendar)
         facts = self.spark.table(self.facts)
-        joined = facts.join(tickers, "ticker_key").join(calendar, "trade_date")
+        named = facts.join(broadcast_if_few(tickers), "ticker_key")
+        joined = named.join(F.broadcast(calendar), "trade_date")
         return joined.select(*_TICKERS.names, *calendar.columns, *_MEASURES)
 
     def _load_tickers(self, present: DataFrame, sector_map: DataFrame) -> DataFrame:
