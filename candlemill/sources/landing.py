@@ -4,6 +4,8 @@ There is one subfolder per ticker. It is named after the tidied ticker, so a pad
 replaced together with the plain one, while the files keep every ticker as it was delivered.
 """
 
+import os
+import uuid
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +14,7 @@ from candlemill.errors import FolderConflictError, IncompleteFolderError
 from candlemill.functions.text import tidy_ticker
 from candlemill.schemas import RAW_BARS
 from candlemill.sources import folders
+from candlemill.sources.ticker_folders import fill_with_arrow, suits_arrow
 
 FOLDER_COLUMN = "ticker_key"
 # Emptied when a landing starts and filled in when it ends. Other writers' folders have none.
@@ -35,12 +38,27 @@ def replace_tickers(bars: DataFrame, path: str) -> None:
     spark = bars.sparkSession
     if folders.exists(spark, f"{path}/{_STREAM_LOG}"):
         raise FolderConflictError(f"{path} belongs to a stream, whose log would hide these files")
-    folders.write_text(spark, f"{path}/{_RECEIPT}", "")
     with folders.session_defaults(spark, SMALL_TASKS):
-        folders.write_partitions(by_ticker_folder(bars), path, FOLDER_COLUMN)
+        if suits_arrow(bars, path) and not folders.exists(spark, path):
+            _land_first(bars, folders.absolute(spark, path))
+        else:
+            folders.write_text(spark, f"{path}/{_RECEIPT}", "")
+            folders.write_partitions(by_ticker_folder(bars), path, FOLDER_COLUMN)
     folders.write_text(spark, f"{path}/{_RECEIPT}", datetime.now().astimezone().isoformat())
 
 
+def _land_first(bars: DataFrame, path: str) -> None:
+    """Fill a new folder under another name, so that all its tickers appear in a single move."""
+    spark, draft = bars.sparkSession, f"{path}-{uuid.uuid4().hex}"
+    folders.write_text(spark, f"{draft}/{_RECEIPT}", "")
+    try:
+        clustered = by_ticker_folder(bars).sortWithinPartitions(FOLDER_COLUMN)
+        fill_with_arrow(clustered, draft, FOLDER_COLUMN)
+        os.rename(draft.removeprefix("file:"), path.removeprefix("file:"))
+    finally:
+        folders.remove_own(spark, draft)
+
+
 def require_landed(spark: SparkSession, path: str) -> None:
     """Refuse a folder whose last landing was stopped, as it may mix two downloads."""
     if folders.file_size(spark, f"{path}/{_RECEIPT}") == 0:
@@ -50,4 +68,4 @@ def require_landed(spark: SparkSession, path: str) -> None:
 def read_landing(spark: SparkSession, path: str) -> DataFrame:
     """The raw bars that the landing jobs wrote to ``path``."""
     require_landed(spark, path)
-    return folders.scan(spark, RAW_BARS, path)
+    return folders.scan_files(spark, RAW_BARS, path)
