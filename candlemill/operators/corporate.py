@@ -30,7 +30,7 @@ def standing_actions(actions: DataFrame) -> DataFrame:
 
 def _timeline(bars: DataFrame, actions: DataFrame) -> DataFrame:
     """Closes and actions as the rows of one series. Bars have no ``kind``, actions no ``close``."""
-    events = spread_series(actions.withColumnRenamed("ex_date", "date"))
+    events = spread_series(actions.withColumnRenamed("ex_date", "date"), like=bars)
     return bars.select(*BAR_KEY, "close").unionByName(events, allowMissingColumns=True)
 
 
